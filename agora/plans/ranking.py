@@ -106,10 +106,3 @@ def post_tags(spark: SparkSession, base: str) -> DataFrame:
 
 def user_interests(spark: SparkSession, base: str) -> DataFrame:
     return tags.user_interests(Tables(spark, base).users)
-
-
-def like_counts_only(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    per_post = t.likes.groupBy("post_id").agg(F.count(F.lit(1)).alias("likes"))
-    return (t.posts.select("post_id").join(per_post, "post_id", "left")
-                   .select("post_id", F.coalesce("likes", F.lit(0)).cast("bigint").alias("likes")))
