@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,23 +38,72 @@ def profile_lookup(users: DataFrame, actions: DataFrame) -> DataFrame:
     return rq.join(u, "k").select("seq", *PROFILE_COLUMNS)
 
 
+def _word_hits(posts: DataFrame, words: DataFrame) -> DataFrame | None:
+    """``(post_id, word)`` for every search word occurring in a post's text.
+
+    The distinct words are compiled into one Aho-Corasick automaton, broadcast
+    to the tasks, and each post text is scanned once, so the cost grows with
+    the text length rather than with posts x searches. Returns None when the
+    automaton library is unavailable.
+    """
+    try:
+        import ahocorasick
+    except ImportError:
+        return None
+    vocab = [r[0] for r in words.select("word").distinct().collect()]
+    automaton = ahocorasick.Automaton()
+    for i, word in enumerate(vocab):
+        automaton.add_word(word, i)
+    automaton.make_automaton()
+    bc = posts.sparkSession.sparkContext.broadcast(automaton)
+    vocab_bc = posts.sparkSession.sparkContext.broadcast(vocab)
+
+    def scan(batches):
+        auto, vocab_list = bc.value, vocab_bc.value
+        for b in batches:
+            ids, found = [], []
+            for pid, text in zip(b["post_id"], b["text_content"]):
+                if not isinstance(text, str) or not text:
+                    continue
+                hit = {i for _, i in auto.iter(text)}
+                ids.extend([pid] * len(hit))
+                found.extend(vocab_list[i] for i in hit)
+            yield pd.DataFrame({"post_id": pd.Series(ids, dtype="int64"),
+                                "word": pd.Series(found, dtype="object")})
+
+    return posts.select("post_id", "text_content").mapInPandas(scan, "post_id bigint, word string")
+
+
 def search_posts(posts: DataFrame, actions: DataFrame) -> DataFrame:
     """``(seq, post_id)`` for posts whose text contains every searched word.
 
-    Words are matched as case-sensitive substrings (not tokens), so no
-    equi-join key exists; the searches are broadcast (after a size check) and
-    every post partition is filtered against them in place, reading the post
-    scan once.
+    Words are matched as case-sensitive substrings (not tokens). Each post is
+    scanned once for all search words; the (post, word) hits are equi-joined
+    with the (search, word) rows, and a post matches a search when it holds
+    all of the search's distinct words.
     """
     s = (log_rows(actions, "search")
-         .select("seq", F.filter(F.split(F.coalesce("body", F.lit("")), r"(?U)\s+"),
-                                 lambda w: w != "").alias("words"))
+         .select("seq", F.array_distinct(F.filter(
+             F.split(F.coalesce("body", F.lit("")), r"(?U)\s+"), lambda w: w != "")).alias("words"))
          .where(F.size("words") > 0))
-    p = posts.select("post_id", "text_content")
-    cond = F.forall(F.col("words"), lambda w: F.col("text_content").contains(w))
-    n = s.count()
-    side = F.broadcast(s) if n <= 100_000 else s
-    return p.join(side, cond).select("seq", "post_id")
+    words = s.select("seq", F.size("words").alias("n"), F.explode("words").alias("word"))
+    hits = _word_hits(posts, words)
+    if hits is None:
+        cond = F.forall(F.col("words"), lambda w: F.col("text_content").contains(w))
+        return posts.select("post_id", "text_content").join(F.broadcast(s), cond).select("seq", "post_id")
+    # Anchor each search on its word found in the fewest posts, join on that
+    # word only, then confirm the other words against the post's hit set.
+    hits = hits.persist()
+    freq = hits.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    anchors = (words.join(freq, "word", "left")
+                    .groupBy("seq").agg(F.min_by("word", F.coalesce("df", F.lit(0))).alias("word"),
+                                        F.min(F.coalesce("df", F.lit(0))).alias("df")))
+    anchors = anchors.where(F.col("df") > 0).select("seq", "word")
+    post_words = hits.groupBy("post_id").agg(F.collect_set("word").alias("found"))
+    cands = anchors.join(hits, "word").select("seq", "post_id")
+    return (cands.join(s, "seq").join(post_words, "post_id")
+                 .where(F.forall("words", lambda w: F.array_contains(F.col("found"), w)))
+                 .select("seq", "post_id"))
 
 
 def clean_actor_catalog(actors: DataFrame) -> DataFrame:
