@@ -209,6 +209,127 @@ SELECT face_id, image_path, face_no, confidence, embedding, detected_at FROM (
 WHERE r = 1
 """
 
+POST_COMMENTS_SQL = """
+SELECT p.post_id,
+       coalesce(c.comments, []::STRUCT(comment_id BIGINT, parent_id BIGINT, username VARCHAR,
+                                       text_content VARCHAR)[]) AS comments
+FROM posts p LEFT JOIN (
+  SELECT c.post_id,
+         list({'comment_id': c.comment_id, 'parent_id': c.parent_id, 'username': u.username,
+               'text_content': c.text_content} ORDER BY c.comment_id) AS comments
+  FROM comments c JOIN users u ON u.user_id = c.user_id
+  WHERE u.username IS NOT NULL AND c.text_content IS NOT NULL
+  GROUP BY c.post_id) c ON c.post_id = p.post_id
+"""
+
+INBOXES_SQL = """
+WITH m AS (SELECT cm.room_id, cm.user_id FROM chat_members cm
+           WHERE cm.room_id IN (SELECT room_id FROM chat_rooms)),
+     last AS (SELECT m.room_id, m.message_id, m.sender_id, u.username, m.content, m.sent_at
+              FROM (SELECT *, row_number() OVER (PARTITION BY room_id
+                                                 ORDER BY sent_at DESC, message_id DESC) AS r
+                    FROM chat_messages) m
+              LEFT JOIN users u ON u.user_id = m.sender_id WHERE m.r = 1)
+SELECT m.user_id, m.room_id, r.room_name, coalesce(r.is_group_chat, false) AS is_group_chat,
+       coalesce((SELECT list({'user_id': o.user_id, 'username': u.username} ORDER BY o.user_id)
+                 FROM m o LEFT JOIN users u ON u.user_id = o.user_id
+                 WHERE o.room_id = m.room_id AND o.user_id <> m.user_id),
+                []::STRUCT(user_id BIGINT, username VARCHAR)[]) AS members,
+       CASE WHEN l.message_id IS NOT NULL THEN
+         {'message_id': l.message_id, 'sender_id': l.sender_id, 'username': l.username,
+          'content': l.content, 'sent_at': l.sent_at} END AS last_message
+FROM m JOIN chat_rooms r ON r.room_id = m.room_id LEFT JOIN last l ON l.room_id = m.room_id
+"""
+
+UPDATE_PROFILES_SQL = f"""
+WITH ch AS (SELECT DISTINCT ON (seq) * FROM user_actions
+            WHERE action IN ('update_email', 'save_selfie')),
+     ok AS (SELECT * FROM ch WHERE user_id IN (SELECT user_id FROM users)
+            AND body IS NOT NULL AND {_trim('body')} <> ''),
+     em AS (SELECT user_id, arg_max(body, seq) AS v FROM ok WHERE action = 'update_email' GROUP BY user_id),
+     se AS (SELECT user_id, arg_max(body, seq) AS v FROM ok WHERE action = 'save_selfie' GROUP BY user_id)
+SELECT u.user_id, u.username, u.hashtags, u.linked_nconst, u.profile_photo,
+       coalesce(se.v, u.selfie_photo) AS selfie_photo, u.first_name, u.last_name, u.birthday,
+       coalesce(em.v, u.email) AS email, u.affiliation
+FROM users u LEFT JOIN em ON em.user_id = u.user_id LEFT JOIN se ON se.user_id = u.user_id
+"""
+
+CREATE_POSTS_SQL = f"""
+WITH rq AS (SELECT DISTINCT ON (seq) * FROM user_actions WHERE action = 'create_post'),
+     ok AS (SELECT * FROM rq WHERE user_id IN (SELECT user_id FROM users)
+            AND body IS NOT NULL AND {_trim('body')} <> ''
+            AND regexp_full_match(body, '[A-Za-z0-9 .?,_]*'))
+SELECT seq, (SELECT max(post_id) FROM posts) + row_number() OVER (ORDER BY seq) AS post_id, user_id,
+       CASE WHEN coalesce(json_extract_string(details, '$.image_key'), '') <> ''
+            THEN 'https://media.example.com/' || json_extract_string(details, '$.image_key') END
+         AS image_url,
+       body AS text_content, json_extract_string(details, '$.hashtags') AS hashtags,
+       'local' AS source
+FROM ok
+"""
+
+CREATE_COMMENTS_SQL = f"""
+WITH rq AS (SELECT DISTINCT ON (seq) * FROM user_actions WHERE action = 'comment'),
+     ok AS (SELECT * FROM rq WHERE post_id IN (SELECT post_id FROM posts)
+            AND user_id IN (SELECT user_id FROM users)
+            AND body IS NOT NULL AND {_trim('body')} <> '')
+SELECT seq, (SELECT max(comment_id) FROM comments) + row_number() OVER (ORDER BY seq) AS comment_id,
+       post_id,
+       CASE WHEN json_type(try_cast(details AS JSON), '$.parent_id') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(json_extract(try_cast(details AS JSON), '$.parent_id') AS BIGINT)
+            ELSE -1 END AS parent_id,
+       user_id, body AS text_content
+FROM ok
+"""
+
+STORE_CHAT_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT ON (seq) * FROM user_actions WHERE action = 'send_message'),
+     r AS (SELECT *, try_cast(nullif(regexp_extract(room_ref, '^\\s*([+-]?[0-9]+)', 1), '') AS BIGINT)
+                     AS room_id FROM m)
+SELECT r.seq, r.room_id, r.user_id AS sender_id, coalesce(u.username, 'Unknown User') AS username,
+       r.body AS content, r.ts AS sent_at
+FROM r LEFT JOIN users u ON u.user_id = r.user_id
+WHERE r.room_id IS NOT NULL
+"""
+
+LATEST_MESSAGES_STREAM_SQL = f"""
+SELECT room_id, seq, sender_id, username, content, sent_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY room_id ORDER BY sent_at DESC, seq DESC) AS r
+  FROM ({STORE_CHAT_MESSAGES_SQL}))
+WHERE r = 1
+"""
+
+LEAVE_ROOMS_SQL = """
+WITH l AS (SELECT DISTINCT try_cast(nullif(regexp_extract(room_ref, '^\\s*([+-]?[0-9]+)', 1), '')
+                                    AS BIGINT) AS room_id, user_id
+           FROM user_actions WHERE action = 'leave_chat' AND user_id IS NOT NULL)
+SELECT m.room_id, m.user_id, m.joined_at FROM chat_members m
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.room_id = m.room_id AND l.user_id = m.user_id)
+"""
+
+FACE_INDEX_SQL = f"""
+WITH cat AS (SELECT nconst, primary_name AS name, {_year('birth_year')} AS birth_year,
+                    {_year('death_year')} AS death_year,
+                    CASE WHEN starts_with(path, 'raw/') THEN substr(path, 5) ELSE path END AS path
+             FROM actors WHERE path IS NOT NULL),
+     best AS (SELECT image_path, embedding FROM (
+                SELECT *, row_number() OVER (PARTITION BY image_path
+                                             ORDER BY face_no, face_id, detected_at) AS r
+                FROM face_vectors WHERE confidence >= 0.5 AND embedding IS NOT NULL) WHERE r = 1)
+SELECT (row_number() OVER (ORDER BY cat.nconst) - 1)::BIGINT AS id, cat.nconst, cat.name,
+       cat.birth_year, cat.death_year, cat.path, best.embedding
+FROM cat JOIN best ON best.image_path = cat.path
+"""
+
+EMBEDDINGS_BY_NAME_SQL = f"""
+WITH first AS (SELECT primary_name AS name, min(nconst) AS nconst FROM actors
+               WHERE primary_name IS NOT NULL GROUP BY primary_name)
+SELECT f.name, f.nconst, CASE WHEN i.embedding IS NOT NULL THEN 'ok' ELSE 'no_face' END AS status,
+       i.embedding
+FROM first f LEFT JOIN ({FACE_INDEX_SQL}) i ON i.nconst = f.nconst
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "like_counts": LIKE_COUNTS_SQL,
     "post_tags": POST_TAGS_SQL,
@@ -235,4 +356,14 @@ ORACLE_SQL: dict[str, str] = {
     "visible_posts": VISIBLE_POSTS_SQL,
     "profile_lookup": PROFILE_LOOKUP_SQL,
     "face_collection": FACE_COLLECTION_SQL,
+    "post_comments": POST_COMMENTS_SQL,
+    "inboxes": INBOXES_SQL,
+    "update_profiles": UPDATE_PROFILES_SQL,
+    "create_posts": CREATE_POSTS_SQL,
+    "create_comments": CREATE_COMMENTS_SQL,
+    "store_chat_messages": STORE_CHAT_MESSAGES_SQL,
+    "latest_messages_stream": LATEST_MESSAGES_STREAM_SQL,
+    "leave_rooms": LEAVE_ROOMS_SQL,
+    "build_face_index": FACE_INDEX_SQL,
+    "embeddings_by_name": EMBEDDINGS_BY_NAME_SQL,
 }
