@@ -411,3 +411,113 @@ def knn(vecs: dict, k: int, exclude_self=True) -> dict:
 
 def approx_equal(a: float, b: float, tol: float = 1e-9) -> bool:
     return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+
+
+# Streams -----------------------------------------------------------------------
+
+def _nonempty(d, key) -> bool:
+    return isinstance(d, dict) and isinstance(d.get(key), str) and d.get(key) != ""
+
+
+def parse_posts(stream: pd.DataFrame) -> dict:
+    """Normalised rows keyed by (topic, partition, offset), both topics."""
+    out = {}
+    for r in stream.drop_duplicates(["topic", "kafka_partition", "kafka_offset"]).itertuples():
+        key = (r.topic, int(r.kafka_partition), int(r.kafka_offset))
+        try:
+            v = json.loads(r.value) if isinstance(r.value, str) else None
+        except ValueError:
+            v = None
+        if not isinstance(v, dict):
+            continue
+        if r.topic == "FederatedPosts":
+            pj = v.get("post_json")
+            if not isinstance(pj, dict) or not all(
+                    _nonempty(pj, k) for k in ("username", "post_text", "content_type", "source_site")):
+                continue
+            att = pj.get("attach")
+            image = att if isinstance(att, str) else (
+                att.get("url") if isinstance(att, dict) and isinstance(att.get("url"), str) else None)
+            out[key] = (pj["username"], pj["source_site"],
+                        f"{pj['username']} on {pj['source_site']}: {pj['post_text']}", image,
+                        "FederatedPosts")
+        elif r.topic == "Bluesky-Kafka":
+            if not all(_nonempty(v, k) for k in ("username", "post_text", "content_type", "source_site")):
+                continue
+            if not _nonempty(v.get("author"), "displayName"):
+                continue
+            name = v["author"]["displayName"]
+            image = v["uri"] if _nonempty(v, "uri") else None
+            out[key] = (name, v["source_site"], f"{name} on BlueSky: {v['post_text']}", image, "BlueSky")
+    return out
+
+
+def record_invites(actions, members) -> dict:
+    verdicts = validate_invites(actions, members)
+    pending = {}
+    for seq in sorted(verdicts):
+        s, t, room, ok, _ = verdicts[seq]
+        if ok and (s, t) not in pending:
+            pending[(s, t)] = (room, seq)
+    return pending
+
+
+def link_actors(users, actions, actors) -> dict:
+    known = set(int(u) for u in users["user_id"])
+    nconsts = set(actors["nconst"])
+    out = {}
+    for r in log_rows(actions, "select_photo"):
+        if r["user_id"] is None or int(r["user_id"]) not in known or r["target_name"] not in nconsts:
+            continue
+        out[int(r["user_id"])] = (r["target_name"], r["body"])
+    return out
+
+
+def interest_graph(users, posts, likes, friends) -> dict:
+    edges = defaultdict(float)
+
+    def add(src, targets, total):
+        for t in targets:
+            edges[(src, t)] += total / len(targets)
+
+    eng = set()
+    for df in (posts, likes):
+        for r in df.itertuples():
+            if nn(r.user_id) and nn(r.post_id):
+                eng.add((int(r.user_id), int(r.post_id)))
+    ut = {int(r.user_id): tags(r.hashtags) for r in users.itertuples()}
+    pt = {int(r.post_id): tags(r.hashtags) for r in posts.itertuples()}
+    fr = defaultdict(list)
+    for r in friends.itertuples():
+        if nn(r.follower) and nn(r.followed):
+            fr[int(r.follower)].append(("u", str(int(r.followed))))
+            fr[int(r.followed)].append(("u", str(int(r.follower))))
+    by_user = defaultdict(list)
+    by_post = defaultdict(list)
+    for u, p in eng:
+        by_user[u].append(("p", str(p)))
+        by_post[p].append(("u", str(u)))
+    tag_t = defaultdict(list)
+    for u, ts in ut.items():
+        if ts:
+            add(("u", str(u)), [("t", t) for t in ts], 0.3)
+        for t in ts:
+            tag_t[t].append(("u", str(u)))
+    for p, ts in pt.items():
+        for t in ts:
+            tag_t[t].append(("p", str(p)))
+    for u, ps in by_user.items():
+        add(("u", str(u)), ps, 0.4)
+    for u, fs in fr.items():
+        add(("u", str(u)), fs, 0.3)
+    for t, targets in tag_t.items():
+        add(("t", t), targets, 1.0)
+    post_t = defaultdict(list)
+    for p, us in by_post.items():
+        post_t[p].extend(us)
+    for p, ts in pt.items():
+        post_t[p].extend(("t", t) for t in ts)
+    for p, targets in post_t.items():
+        if targets:
+            add(("p", str(p)), targets, 1.0)
+    return {(a[0], a[1], b[0], b[1]): w for (a, b), w in edges.items()}

@@ -173,3 +173,85 @@ def test_approx_text_neighbours_recall(spark, base):
         total += 1
         hits += r.distance <= fifth + 1e-9
     assert total > 0 and hits / total >= 0.9
+
+
+def test_parse_posts(spark, base):
+    want = brute.parse_posts(brute.load(base, "post_stream"))
+    got = {}
+    for df in (social.parse_federated_posts(spark, base), social.parse_bluesky_posts(spark, base)):
+        for r in df.collect():
+            got[(r.topic, r.kafka_partition, r.kafka_offset)] = (
+                r.username, r.source_site, r.text_content, r.image_url, r.source)
+    assert got == want
+
+
+def test_ingest_post_stream(spark, base):
+    parsed = brute.parse_posts(brute.load(base, "post_stream"))
+    want = {k for k, v in parsed.items() if "pebble-net" not in v[2]}
+    rows = social.ingest_post_stream(spark, base).collect()
+    assert {(r.topic, r.kafka_partition, r.kafka_offset) for r in rows} == want
+    top = int(brute.load(base, "posts")["post_id"].max())
+    ids = [r.post_id for r in rows]
+    assert len(set(ids)) == len(ids) and min(ids) > top
+    assert all(r.hashtags is None for r in rows)
+    users = brute.load(base, "users")
+    for r in rows:
+        named = users[users["username"] == r.source]["user_id"]
+        if len(named):
+            assert r.user_id == int(named.min())
+    again = social.ingest_post_stream(spark, base).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+def test_publish_local_posts(spark, base):
+    import json
+    posts = brute.load(base, "posts")
+    users = brute.load(base, "users")
+    names = dict(zip(users["user_id"], users["username"]))
+    got = {r.post_id: json.loads(r.value) for r in social.publish_local_posts(spark, base).collect()}
+    local = posts[posts["source"].isna() | (posts["source"] == "local")]
+    assert set(got) == set(int(p) for p in local["post_id"])
+    for r in local.itertuples():
+        pj = got[int(r.post_id)]["post_json"]
+        assert pj["post_uuid_within_site"] == int(r.post_id)
+        assert pj["post_text"] == r.text_content and pj["source_site"] == "pebble-net"
+        if brute.nn(names.get(r.user_id)):
+            assert pj["username"] == names[r.user_id]
+        if brute.nn(r.image_url):
+            low = r.image_url.lower()
+            ctype = ("image/jpeg" if low.endswith((".jpg", ".jpeg")) else
+                     "image/png" if low.endswith(".png") else "application/octet-stream")
+            assert pj["attach"] == {"url": r.image_url, "content_type": ctype}
+            assert pj["content_type"] == ctype
+        else:
+            assert "attach" not in pj and pj["content_type"] == "text/html"
+
+
+def test_record_invites(spark, base):
+    want = brute.record_invites(brute.load(base, "user_actions"), brute.load(base, "chat_members"))
+    got = {(r.sender_id, r.receiver_id): (r.room_id, r.seq)
+           for r in social.record_invites(spark, base).collect()}
+    assert got == want
+
+
+def test_link_actors(spark, base):
+    want = brute.link_actors(brute.load(base, "users"), brute.load(base, "user_actions"),
+                             brute.load(base, "actors"))
+    got = {r.user_id: (r.linked_nconst, r.profile_photo) for r in social.link_actors(spark, base).collect()}
+    assert got == want
+
+
+def test_interest_graph(spark, base):
+    want = brute.interest_graph(brute.load(base, "users"), brute.load(base, "posts"),
+                                brute.load(base, "likes"), brute.load(base, "friends"))
+    got = {(r.src_type, r.src_id, r.dst_type, r.dst_id): r.weight
+           for r in ranking.interest_graph(spark, base).collect()}
+    assert set(got) == set(want)
+    assert all(brute.approx_equal(got[k], want[k]) for k in want)
+
+
+def test_top_influencers(spark, base):
+    ranks = brute.social_rank(brute.load(base, "friends"))
+    order = sorted(ranks, key=lambda u: (-round(ranks[u], 9), u))[:10]
+    got = [(r.position, r.user_id) for r in ranking.top_influencers(spark, base).collect()]
+    assert sorted(got) == list(enumerate(order, start=1))
