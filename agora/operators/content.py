@@ -153,3 +153,27 @@ def read_blobs(spark: SparkSession, path: str, glob: str | None = None) -> DataF
 
 def drop_blank(df: DataFrame, col: str) -> DataFrame:
     return df.where(~is_blank(col))
+
+
+def to_documents(records: DataFrame) -> DataFrame:
+    """Delimited records to vector-collection documents ``(id, document, metadata)``.
+
+    id is the first non-empty of the columns named exactly ``id``, ``ID`` or
+    ``title``, else a SHA-256 of the whole record (stable across runs). The
+    document is ``content``, else ``Description``, else all values joined by
+    spaces. metadata holds every field by its header name. Column names are
+    matched exactly (case-sensitively) on the driver, since Spark resolves
+    names without regard to case.
+    """
+    cols = records.columns
+
+    def first_present(names: list[str]):
+        picked = [F.nullif(F.col(f"`{n}`"), F.lit("")) for n in names if n in cols]
+        return F.coalesce(*picked) if picked else F.lit(None).cast("string")
+
+    values = [F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in cols]
+    whole = F.concat_ws("\u0001", *[F.concat(F.lit(c + "="), v) for c, v in zip(cols, values)])
+    doc_id = F.coalesce(first_present(["id", "ID", "title"]), F.sha2(whole, 256))
+    text = F.coalesce(first_present(["content", "Description"]), F.concat_ws(" ", *values))
+    meta = F.create_map(*[x for c, v in zip(cols, values) for x in (F.lit(c), v)])
+    return records.select(doc_id.alias("id"), text.alias("document"), meta.alias("metadata"))

@@ -361,5 +361,23 @@ def approx_text_neighbours(spark: SparkSession, base: str) -> DataFrame:
     return vectors.approx_text_neighbours(Tables(spark, base).embeddings)
 
 
+def embed_documents(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Embed every document (whole text) with the default text model; a failing
+    document gets an error and a null vector. Replaces ``document_vectors``."""
+    from agora.operators.inference import embed_texts
+    docs = Tables(spark, base).documents
+    return write_table(embed_texts(docs, "doc_id", "text"), "document_vectors", target)
+
+
+def retrieval_context(spark: SparkSession, base: str) -> DataFrame:
+    """For every question asked of the chat bot (``ask`` requests), the four
+    nearest documents and the filled prompt."""
+    from agora.operators.inference import retrieval_context as fill
+    t = Tables(spark, base)
+    questions = chat.log_rows(t.user_actions, "ask").select(
+        F.col("seq").alias("question_id"), F.col("body").alias("question"))
+    return fill(questions, t.documents.select("doc_id", "text"))
+
+
 def friend_suggestions_raw(spark: SparkSession, base: str) -> DataFrame:
     return friend_recommendations(Tables(spark, base).friends)
