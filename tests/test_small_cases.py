@@ -160,3 +160,12 @@ def test_retrieval_context_orders_documents(spark):
     assert row.doc_ids == [1, 3]
     assert row.context == "red apple\n\nred red apple pie"
     assert row.prompt.endswith("Question: red apple\nAnswer:")
+
+
+def test_social_rank_split_hot_followers_gives_same_ranks(spark):
+    # One user follows everyone else; splitting their edges must not change ranks.
+    pairs = [(d, 1) for d in range(2, 40)] + [(1, d) for d in range(2, 20)] + [(5, 7), (7, 5)]
+    f = friends(spark, pairs)
+    whole = {r.user_id: r.social_rank for r in graph.social_rank(f).collect()}
+    split = {r.user_id: r.social_rank for r in graph.social_rank(f, edges_per_split=4).collect()}
+    assert split == pytest.approx(whole)
