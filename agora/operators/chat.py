@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.text import leading_int
+from agora.operators.ids import number_within
 
 LAST_MESSAGE = ("struct<message_id:bigint,sender_id:bigint,username:string,"
                 "content:string,sent_at:timestamp>")
@@ -78,11 +79,15 @@ def inboxes(rooms: DataFrame, members: DataFrame, messages: DataFrame,
 
 
 def room_history(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """Messages of known senders per room, oldest first, numbered from 1."""
+    """Messages of known senders per room, oldest first, numbered from 1.
+
+    A busy room (the public lobby holds a large share of all messages) is
+    numbered in range-partitioned pieces, never as one window partition.
+    """
     names = users.select(F.col("user_id").alias("sender_id"), "username")
-    order = Window.partitionBy("room_id").orderBy("sent_at", "message_id")
-    return (messages.join(names, "sender_id")
-                    .withColumn("position", F.row_number().over(order).cast("bigint"))
+    minute = F.floor(F.unix_micros("sent_at") / F.lit(60_000_000))
+    return (number_within(messages.join(names, "sender_id"), "room_id",
+                          ["sent_at", "message_id"], minute, "position")
                     .select("room_id", "position", "message_id", "sender_id", "username",
                             "content", "sent_at"))
 
