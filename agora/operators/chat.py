@@ -21,27 +21,62 @@ def room_rosters(members: DataFrame) -> DataFrame:
                    .select("room_id", "member_ids", F.size("member_ids").cast("int").alias("size")))
 
 
+def _memberships(members: DataFrame) -> DataFrame:
+    return (members.where(F.col("room_id").isNotNull() & F.col("user_id").isNotNull())
+                   .select("room_id", "user_id").distinct())
+
+
 def direct_rooms(members: DataFrame) -> DataFrame:
-    """Rooms with exactly two distinct members: ``(room_id, user_a, user_b)``."""
-    return (room_rosters(members).where(F.col("size") == 2)
-            .select("room_id", F.col("member_ids")[0].alias("user_a"),
-                    F.col("member_ids")[1].alias("user_b")))
+    """Rooms with exactly two distinct members: ``(room_id, user_a, user_b)``.
+
+    Plain per-room count, min and max, computed partially before the shuffle,
+    so a huge room costs no more than a small one.
+    """
+    return (_memberships(members).groupBy("room_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("user_id").alias("user_a"),
+                 F.max("user_id").alias("user_b"))
+            .where(F.col("n") == 2).select("room_id", "user_a", "user_b"))
+
+
+def _h1(c: Column) -> Column:
+    return F.pmod(F.xxhash64(c), F.lit(1 << 31))
+
+
+def _h2(c: Column) -> Column:
+    return F.pmod(F.xxhash64(c, F.lit("set")), F.lit(1 << 31))
+
+
+def set_fingerprints(members: DataFrame) -> DataFrame:
+    """``(room_id, size, f1, f2)``: order-free fingerprint of each room's member set.
+
+    Sums of two independent 31-bit hashes of the members; equal sets always
+    have equal fingerprints, and candidates found by fingerprint are then
+    confirmed member by member.
+    """
+    m = _memberships(members)
+    return m.groupBy("room_id").agg(F.count(F.lit(1)).alias("size"),
+                                    F.sum(_h1(F.col("user_id"))).alias("f1"),
+                                    F.sum(_h2(F.col("user_id"))).alias("f2"))
 
 
 def same_member_rooms(members: DataFrame) -> DataFrame:
     """Pairs of rooms with equal member sets: ``(room_a, room_b, size)``.
 
-    Exact relational division as an equi-join on a fingerprint of the sorted
-    member list (then confirmed on the list itself), instead of NOT EXISTS and
-    distinct counts. Rooms sharing a set are grouped by the fingerprint; pairs
-    are emitted only within such groups, which are as large as the number of
-    copies of one set.
+    Exact relational division without collecting member lists: rooms are
+    paired by an equi-join on (size, fingerprint), then each candidate pair is
+    confirmed by counting shared members, which must equal the size.
     """
-    r = room_rosters(members).withColumn("fp", F.xxhash64("member_ids"))
-    a = r.select(F.col("room_id").alias("room_a"), "fp", F.col("member_ids").alias("ma"), "size")
-    b = r.select(F.col("room_id").alias("room_b"), "fp", F.col("member_ids").alias("mb"))
-    return (a.join(b, "fp").where((F.col("room_a") < F.col("room_b")) & (F.col("ma") == F.col("mb")))
-             .select("room_a", "room_b", "size"))
+    fp = set_fingerprints(members)
+    a = fp.select(F.col("room_id").alias("room_a"), "size", "f1", "f2")
+    b = fp.select(F.col("room_id").alias("room_b"), "size", "f1", "f2")
+    cands = a.join(b, ["size", "f1", "f2"]).where(F.col("room_a") < F.col("room_b"))
+    m = _memberships(members)
+    shared = (cands.join(m.select(F.col("room_id").alias("room_a"), "user_id"), "room_a")
+                   .join(m.select(F.col("room_id").alias("room_b"), "user_id"), ["room_b", "user_id"])
+                   .groupBy("room_a", "room_b").agg(F.count(F.lit(1)).alias("common")))
+    return (cands.join(shared, ["room_a", "room_b"])
+                 .where(F.col("common") == F.col("size"))
+                 .select("room_a", "room_b", F.col("size").cast("int").alias("size")))
 
 
 def latest_messages(messages: DataFrame, users: DataFrame) -> DataFrame:
@@ -157,29 +192,47 @@ def validate_invites(inv: DataFrame, members: DataFrame) -> DataFrame:
     Checks: missing_id, self_invite; without a room chat_exists; with a room
     already_member, not_member, duplicate_group (some room's member set equals
     this room's members plus the receiver).
+
+    Membership tests are equi-joins on (room, user); the duplicate test adds
+    the receiver to the room's set fingerprint, looks the result up among all
+    rooms' fingerprints, and confirms a match member by member. No member
+    list is ever collected, so a room of any size is handled alike.
     """
-    rosters = room_rosters(members)
+    m = _memberships(members)
     direct = direct_rooms(members).select("user_a", "user_b").distinct().withColumn("dm", F.lit(True))
-    a = F.least("sender_id", "receiver_id")
-    b = F.greatest("sender_id", "receiver_id")
-    x = (inv.withColumn("user_a", a).withColumn("user_b", b)
+    fp = set_fingerprints(members)
+    x = (inv.withColumn("user_a", F.least("sender_id", "receiver_id"))
+            .withColumn("user_b", F.greatest("sender_id", "receiver_id"))
             .join(direct, ["user_a", "user_b"], "left")
-            .join(rosters.select("room_id", "member_ids"), "room_id", "left"))
-    members_plus = F.array_sort(F.array_union(F.coalesce("member_ids", F.array().cast("array<bigint>")),
-                                              F.array("receiver_id")))
-    x = x.withColumn("candidate", F.when(F.col("room_id").isNotNull() & F.col("receiver_id").isNotNull(),
-                                         members_plus))
-    sets = rosters.select(F.col("member_ids").alias("candidate")).distinct().withColumn("dup", F.lit(True))
-    x = x.join(sets, "candidate", "left")
-
-    def in_room(c: str) -> Column:
-        return F.coalesce(F.array_contains("member_ids", F.col(c)), F.lit(False))
-
+            .join(m.select("room_id", F.col("user_id").alias("receiver_id"),
+                           F.lit(True).alias("receiver_in")), ["room_id", "receiver_id"], "left")
+            .join(m.select("room_id", F.col("user_id").alias("sender_id"),
+                           F.lit(True).alias("sender_in")), ["room_id", "sender_id"], "left")
+            .join(fp, "room_id", "left"))
+    # Fingerprint of the room's members plus the receiver (receiver not yet in).
+    probe = x.where(F.col("room_id").isNotNull() & F.col("receiver_id").isNotNull()
+                    & F.col("receiver_in").isNull()).select(
+        "seq", "room_id", "receiver_id",
+        (F.coalesce("size", F.lit(0)) + 1).alias("size"),
+        (F.coalesce("f1", F.lit(0)) + _h1(F.col("receiver_id"))).alias("f1"),
+        (F.coalesce("f2", F.lit(0)) + _h2(F.col("receiver_id"))).alias("f2"))
+    cands = probe.join(fp.select(F.col("room_id").alias("other"), "size", "f1", "f2"),
+                       ["size", "f1", "f2"])
+    # Confirm: every member of the other room is the receiver or in the room.
+    confirmed = (cands.join(m.select(F.col("room_id").alias("other"), "user_id"), "other")
+                      .join(m.select("room_id", "user_id", F.lit(True).alias("in_room")),
+                            ["room_id", "user_id"], "left")
+                      .groupBy("seq", "other", "size")
+                      .agg(F.sum(F.when(F.col("in_room") | (F.col("user_id") == F.col("receiver_id")), 1)
+                                 .otherwise(0)).alias("hit"))
+                      .where(F.col("hit") == F.col("size"))
+                      .select("seq").distinct().withColumn("dup", F.lit(True)))
+    x = x.join(confirmed, "seq", "left")
     reason = (F.when(F.col("sender_id").isNull() | F.col("receiver_id").isNull(), "missing_id")
                .when(F.col("sender_id") == F.col("receiver_id"), "self_invite")
                .when(F.col("room_id").isNull() & F.col("dm").isNotNull(), "chat_exists")
-               .when(F.col("room_id").isNotNull() & in_room("receiver_id"), "already_member")
-               .when(F.col("room_id").isNotNull() & ~in_room("sender_id"), "not_member")
+               .when(F.col("room_id").isNotNull() & F.col("receiver_in").isNotNull(), "already_member")
+               .when(F.col("room_id").isNotNull() & F.col("sender_in").isNull(), "not_member")
                .when(F.col("room_id").isNotNull() & F.col("dup").isNotNull(), "duplicate_group"))
     return x.select("seq", "sender_id", "receiver_id", "room_id",
                     reason.isNull().alias("is_valid"), reason.alias("reason"))
