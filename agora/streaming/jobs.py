@@ -25,9 +25,13 @@ from agora.streaming.posts import incoming_posts
 
 
 def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in folder ``base``."""
+    """Stream the Parquet files of table ``name`` in folder ``base``.
+
+    Files named ``<name>.parquet`` or ``<name>*.parquet`` are the table; new
+    files that arrive later are picked up by the next trigger.
+    """
     return (spark.readStream.schema(SCHEMAS[name])
-                 .option("pathGlobFilter", f"{name}.parquet")
+                 .option("pathGlobFilter", f"{name}*.parquet")
                  .option("recursiveFileLookup", "false")
                  .parquet(base))
 
