@@ -151,27 +151,53 @@ def presence(actions: DataFrame) -> DataFrame:
     return conn.join(closed.select("user_id"), "user_id", "left_anti").select("user_id", "socket_id")
 
 
-def presence_at(actions: DataFrame, probes: DataFrame) -> DataFrame:
+def presence_at(actions: DataFrame, probes: DataFrame, buckets: int = 1024) -> DataFrame:
     """Socket of each probe's user just before the probe's seq, or no row if offline.
 
-    probes: (seq, user_id). The user's latest connect with a smaller seq is
-    found as an as-of lookup with a running ``last`` over the user's events in
-    seq order; the probe is dropped if a disconnect of that socket falls in
-    between.
+    probes: (seq, user_id). The user's latest earlier connect is an as-of
+    lookup. The log's seq range is cut into ``buckets`` ranges; within a
+    (user, range) piece a running ``last`` over seq finds an earlier connect in
+    the same range, and otherwise the user's last connect of an earlier range
+    (from a per-(user, range) aggregate) is taken. No window ever spans all of
+    one user's events. A probe is dropped if a disconnect of that socket falls
+    between the connect and the probe.
     """
     ev = log_rows(actions, "connect", "disconnect")
+    bounds = actions.agg(F.min("seq"), F.max("seq")).first()
+    lo = bounds[0] or 0
+    width = max(1, ((bounds[1] or 0) - lo + 1 + buckets - 1) // buckets)
+    piece = F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("bigint")
     conn = (ev.where((F.col("action") == "connect") & F.col("user_id").isNotNull()
                      & F.col("socket_id").isNotNull())
-              .select("user_id", "seq", "socket_id", F.lit(False).alias("probe")))
-    pr = probes.select("user_id", "seq", F.lit(None).cast("string").alias("socket_id"),
-                       F.lit(True).alias("probe"))
-    order = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    asof = (conn.unionByName(pr)
-                .withColumn("last_sock", F.last("socket_id", ignorenulls=True).over(order))
-                .withColumn("last_cseq", F.last(F.when(~F.col("probe"), F.col("seq")),
-                                                ignorenulls=True).over(order))
-                .where(F.col("probe") & F.col("last_sock").isNotNull())
-                .select("user_id", "seq", F.col("last_sock").alias("socket_id"), "last_cseq"))
+              .select("user_id", "seq", "socket_id", F.lit(False).alias("probe"))
+              .withColumn("piece", piece))
+    pr = (probes.select("user_id", "seq", F.lit(None).cast("string").alias("socket_id"),
+                        F.lit(True).alias("probe"))
+                .withColumn("piece", piece))
+    inside = Window.partitionBy("user_id", "piece").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, -1)
+    same = (conn.unionByName(pr)
+                .withColumn("sock_in", F.last("socket_id", ignorenulls=True).over(inside))
+                .withColumn("seq_in", F.last(F.when(~F.col("probe"), F.col("seq")),
+                                             ignorenulls=True).over(inside))
+                .where(F.col("probe")))
+    # For each probe's piece, the user's last connect in any earlier piece: a
+    # window over one row per (user, piece), at most 2 * ``buckets`` per user,
+    # with the probe's row ordered before the connects of its own piece.
+    per_piece = (conn.groupBy("user_id", "piece")
+                     .agg(F.max_by(F.struct("seq", "socket_id"), "seq").alias("c")))
+    probe_pieces = (pr.select("user_id", "piece").distinct()
+                      .withColumn("c", F.lit(None).cast(per_piece.schema["c"].dataType)))
+    upto = Window.partitionBy("user_id").orderBy("piece", F.col("c").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = (per_piece.unionByName(probe_pieces)
+                       .withColumn("prev", F.last("c", ignorenulls=True).over(upto))
+                       .where(F.col("c").isNull()).select("user_id", "piece", "prev"))
+    asof = (same.join(before, ["user_id", "piece"], "left")
+                .select("user_id", "seq",
+                        F.coalesce("sock_in", F.col("prev.socket_id")).alias("socket_id"),
+                        F.coalesce("seq_in", F.col("prev.seq")).alias("last_cseq"))
+                .where(F.col("socket_id").isNotNull()))
     disc = (ev.where((F.col("action") == "disconnect") & F.col("socket_id").isNotNull())
               .select(F.col("socket_id").alias("dsock"), F.col("seq").alias("dseq")))
     cond = ((asof.socket_id == disc.dsock) & (disc.dseq > asof.last_cseq) & (disc.dseq < asof.seq))

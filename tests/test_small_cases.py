@@ -169,3 +169,15 @@ def test_social_rank_split_hot_followers_gives_same_ranks(spark):
     whole = {r.user_id: r.social_rank for r in graph.social_rank(f).collect()}
     split = {r.user_id: r.social_rank for r in graph.social_rank(f, edges_per_split=4).collect()}
     assert split == pytest.approx(whole)
+
+
+def test_presence_at_across_pieces(spark):
+    log = actions(spark, [(1, "connect", 7, "a", None, None), (5, "connect", 8, "x", None, None),
+                          (40, "disconnect", None, "x", None, None),
+                          (90, "connect", 7, "b", None, None), (95, "disconnect", None, "a", None, None)])
+    probes = spark.createDataFrame([(2, 7), (50, 7), (50, 8), (91, 7), (96, 7), (3, 9)],
+                                   "seq bigint, user_id bigint")
+    for buckets in (1, 4, 100):
+        got = sorted((r.seq, r.user_id, r.socket_id)
+                     for r in chat.presence_at(log, probes, buckets=buckets).collect())
+        assert got == [(2, 7, "a"), (50, 7, "a"), (91, 7, "b"), (96, 7, "b")]
