@@ -38,19 +38,26 @@ def profile_lookup(users: DataFrame, actions: DataFrame) -> DataFrame:
     return rq.join(u, "k").select("seq", *PROFILE_COLUMNS)
 
 
+# Largest number of distinct searched words compiled into one broadcast automaton.
+MAX_SEARCH_VOCABULARY = 2_000_000
+
+
 def _word_hits(posts: DataFrame, words: DataFrame) -> DataFrame | None:
     """``(post_id, word)`` for every search word occurring in a post's text.
 
     The distinct words are compiled into one Aho-Corasick automaton, broadcast
     to the tasks, and each post text is scanned once, so the cost grows with
     the text length rather than with posts x searches. Returns None when the
-    automaton library is unavailable.
+    automaton library is unavailable or the vocabulary exceeds its bound.
     """
     try:
         import ahocorasick
     except ImportError:
         return None
-    vocab = [r[0] for r in words.select("word").distinct().collect()]
+    distinct = words.select("word").distinct()
+    if distinct.count() > MAX_SEARCH_VOCABULARY:
+        return None
+    vocab = [r[0] for r in distinct.collect()]
     automaton = ahocorasick.Automaton()
     for i, word in enumerate(vocab):
         automaton.add_word(word, i)
