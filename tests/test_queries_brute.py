@@ -255,3 +255,17 @@ def test_top_influencers(spark, base):
     order = sorted(ranks, key=lambda u: (-round(ranks[u], 9), u))[:10]
     got = [(r.position, r.user_id) for r in ranking.top_influencers(spark, base).collect()]
     assert sorted(got) == list(enumerate(order, start=1))
+
+
+def test_post_weights_node_method_matches_blocks(spark, base):
+    from agora.operators.adsorption import adsorption
+    from agora.sources.tables import Tables
+    t = Tables(spark, base)
+    for min_weight in (0.0, 1e-4):
+        blocks = {(r.post_id, r.user_id): r.weight for r in
+                  adsorption(t.users, t.posts, t.likes, min_weight=min_weight, method="label").collect()}
+        nodes = {(r.post_id, r.user_id): r.weight for r in
+                 adsorption(t.users, t.posts, t.likes, min_weight=min_weight, method="node",
+                            edges_per_split=3).collect()}
+        assert set(blocks) == set(nodes)
+        assert max(abs(blocks[k] - nodes[k]) for k in blocks) < 1e-9
