@@ -330,6 +330,130 @@ FROM first f LEFT JOIN ({FACE_INDEX_SQL}) i ON i.nconst = f.nconst
 """
 
 
+PRESENCE_SQL = """
+WITH ev AS (SELECT DISTINCT ON (seq) * FROM user_actions WHERE action IN ('connect', 'disconnect')),
+     conn AS (SELECT user_id, arg_max(socket_id, seq) AS socket_id, max(seq) AS cseq FROM ev
+              WHERE action = 'connect' AND user_id IS NOT NULL AND socket_id IS NOT NULL
+              GROUP BY user_id)
+SELECT c.user_id, c.socket_id FROM conn c
+WHERE NOT EXISTS (SELECT 1 FROM ev d WHERE d.action = 'disconnect' AND d.socket_id = c.socket_id
+                  AND d.seq > c.cseq)
+"""
+
+ONLINE_FRIENDS_SQL = f"""
+SELECT DISTINCT f.follower AS user_id, f.followed AS friend_id, u.username, o.socket_id
+FROM friends f JOIN users u ON u.user_id = f.followed JOIN ({PRESENCE_SQL}) o ON o.user_id = f.followed
+WHERE f.follower IS NOT NULL
+"""
+
+_INVITES = """
+SELECT seq, user_id AS sender_id, target_id AS receiver_id,
+       try_cast(nullif(regexp_extract(room_ref, '^\\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS room_id
+FROM (SELECT DISTINCT ON (seq) * FROM user_actions WHERE action IN ('send_invite', 'invite_to_group'))
+"""
+
+VALIDATE_INVITES_SQL = f"""
+WITH inv AS ({_INVITES}),
+     sets AS (SELECT room_id, list_sort(list(DISTINCT user_id)) AS m FROM chat_members GROUP BY room_id),
+     judged AS (
+       SELECT i.*, CASE
+         WHEN i.sender_id IS NULL OR i.receiver_id IS NULL THEN 'missing_id'
+         WHEN i.sender_id = i.receiver_id THEN 'self_invite'
+         WHEN i.room_id IS NULL AND EXISTS (
+              SELECT 1 FROM sets s WHERE s.m = list_sort([i.sender_id, i.receiver_id])) THEN 'chat_exists'
+         WHEN i.room_id IS NOT NULL AND EXISTS (
+              SELECT 1 FROM chat_members c WHERE c.room_id = i.room_id AND c.user_id = i.receiver_id)
+           THEN 'already_member'
+         WHEN i.room_id IS NOT NULL AND NOT EXISTS (
+              SELECT 1 FROM chat_members c WHERE c.room_id = i.room_id AND c.user_id = i.sender_id)
+           THEN 'not_member'
+         WHEN i.room_id IS NOT NULL AND EXISTS (
+              SELECT 1 FROM sets s WHERE s.m = list_sort(list_append(
+                  coalesce((SELECT m FROM sets x WHERE x.room_id = i.room_id), []), i.receiver_id)))
+           THEN 'duplicate_group'
+       END AS reason
+       FROM inv i)
+SELECT seq, sender_id, receiver_id, room_id, reason IS NULL AS is_valid, reason FROM judged
+"""
+
+RECORD_INVITES_SQL = f"""
+SELECT sender_id, receiver_id, room_id, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY sender_id, receiver_id ORDER BY seq) AS r
+  FROM ({VALIDATE_INVITES_SQL}) WHERE is_valid)
+WHERE r = 1
+"""
+
+REGISTER_USERS_SQL = f"""
+WITH su AS (SELECT DISTINCT ON (seq) seq, details FROM user_actions WHERE action = 'register'),
+     p AS (SELECT seq, try_cast(details AS JSON) AS j FROM su),
+     ok AS (SELECT seq, j, j->>'$.username' AS username FROM p
+            WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+              AND j->>'$.username' IS NOT NULL AND {_trim("j->>'$.username'")} <> ''
+              AND lower(j->>'$.username') NOT IN
+                  (SELECT lower(username) FROM users WHERE username IS NOT NULL)),
+     firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lower(username) ORDER BY seq) AS r
+                               FROM ok) WHERE r = 1)
+SELECT seq, (SELECT max(user_id) FROM users) + row_number() OVER (ORDER BY seq) AS user_id, username,
+       coalesce(j->>'$.first_name', '') AS first_name, coalesce(j->>'$.last_name', '') AS last_name,
+       coalesce(j->>'$.email', '') AS email,
+       CASE WHEN regexp_full_match(j->>'$.birthday', '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+            THEN try_cast(j->>'$.birthday' AS DATE) END AS birthday,
+       coalesce(j->>'$.affiliation', '') AS affiliation, coalesce(j->>'$.hashtags', '') AS hashtags
+FROM firsts
+"""
+
+TEXT_NEIGHBOURS_SQL = """
+WITH e AS (SELECT vec_id, embedding FROM embeddings WHERE embedding IS NOT NULL),
+     d AS (SELECT a.vec_id, b.vec_id AS neighbour_id,
+                  list_sum(list_transform(list_zip(a.embedding, b.embedding),
+                           lambda x: (x[1]::DOUBLE - x[2]::DOUBLE) * (x[1]::DOUBLE - x[2]::DOUBLE))) AS distance
+           FROM e a JOIN e b ON a.vec_id <> b.vec_id AND len(a.embedding) = len(b.embedding))
+SELECT vec_id, rank::INT AS rank, neighbour_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY distance, neighbour_id) AS rank FROM d)
+WHERE rank <= 5
+"""
+
+
+def _str_field(path: str) -> str:
+    return f"(json_type(j, '{path}') = 'VARCHAR' AND (j->>'{path}') <> '')"
+
+
+PARSE_FEDERATED_POSTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, kafka_partition, kafka_offset,
+                  try_cast(value AS JSON) AS j
+           FROM post_stream WHERE topic = 'FederatedPosts')
+SELECT topic, kafka_partition, kafka_offset, j->>'$.post_json.username' AS username,
+       j->>'$.post_json.source_site' AS source_site,
+       (j->>'$.post_json.username') || ' on ' || (j->>'$.post_json.source_site') || ': '
+         || (j->>'$.post_json.post_text') AS text_content,
+       CASE WHEN json_type(j, '$.post_json.attach') = 'VARCHAR' THEN j->>'$.post_json.attach'
+            WHEN json_type(j, '$.post_json.attach') = 'OBJECT'
+             AND json_type(j, '$.post_json.attach.url') = 'VARCHAR' THEN j->>'$.post_json.attach.url'
+       END AS image_url,
+       'FederatedPosts' AS source
+FROM r
+WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.post_json') = 'OBJECT'
+  AND {_str_field('$.post_json.username')} AND {_str_field('$.post_json.post_text')}
+  AND {_str_field('$.post_json.content_type')} AND {_str_field('$.post_json.source_site')}
+"""
+
+PARSE_BLUESKY_POSTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) topic, kafka_partition, kafka_offset,
+                  try_cast(value AS JSON) AS j
+           FROM post_stream WHERE topic = 'Bluesky-Kafka')
+SELECT topic, kafka_partition, kafka_offset, j->>'$.author.displayName' AS username,
+       j->>'$.source_site' AS source_site,
+       (j->>'$.author.displayName') || ' on BlueSky: ' || (j->>'$.post_text') AS text_content,
+       CASE WHEN {_str_field('$.uri')} THEN j->>'$.uri' END AS image_url,
+       'BlueSky' AS source
+FROM r
+WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+  AND {_str_field('$.username')} AND {_str_field('$.post_text')}
+  AND {_str_field('$.content_type')} AND {_str_field('$.source_site')}
+  AND {_str_field('$.author.displayName')}
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "like_counts": LIKE_COUNTS_SQL,
     "post_tags": POST_TAGS_SQL,
@@ -366,4 +490,12 @@ ORACLE_SQL: dict[str, str] = {
     "leave_rooms": LEAVE_ROOMS_SQL,
     "build_face_index": FACE_INDEX_SQL,
     "embeddings_by_name": EMBEDDINGS_BY_NAME_SQL,
+    "presence": PRESENCE_SQL,
+    "online_friends": ONLINE_FRIENDS_SQL,
+    "validate_invites": VALIDATE_INVITES_SQL,
+    "record_invites": RECORD_INVITES_SQL,
+    "register_users": REGISTER_USERS_SQL,
+    "text_neighbours": TEXT_NEIGHBOURS_SQL,
+    "parse_federated_posts": PARSE_FEDERATED_POSTS_SQL,
+    "parse_bluesky_posts": PARSE_BLUESKY_POSTS_SQL,
 }

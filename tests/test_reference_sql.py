@@ -1,6 +1,8 @@
-"""Every query that has reference SQL must equal it row for row at sf0.01."""
+"""Every query that has reference SQL must equal it row for row, on the regular
+small tables and on the copy with nulls and repeated rows and keys."""
 
 import importlib
+import os
 
 import pytest
 
@@ -16,14 +18,16 @@ def _job(name):
     raise KeyError(name)
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    base = os.path.join(data_dir, request.param)
+    return base, duck(base)
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, sf001, con, name):
-    got = rows_of_spark(_job(name)(spark, sf001))
+def test_query_matches_reference_sql(spark, tables, name):
+    base, con = tables
+    got = rows_of_spark(_job(name)(spark, base))
     want = rows_of_sql(con, ORACLE_SQL[name])
     assert len(got) == len(want)
     assert got == want
