@@ -38,79 +38,72 @@ def profile_lookup(users: DataFrame, actions: DataFrame) -> DataFrame:
     return rq.join(u, "k").select("seq", *PROFILE_COLUMNS)
 
 
-# Largest number of distinct searched words compiled into one broadcast automaton.
+# Largest number of searches compiled into one broadcast automaton and index.
 MAX_SEARCH_VOCABULARY = 2_000_000
 
 
-def _word_hits(posts: DataFrame, words: DataFrame) -> DataFrame | None:
-    """``(post_id, word)`` for every search word occurring in a post's text.
+def _scan_searches(posts: DataFrame, searches: DataFrame) -> DataFrame | None:
+    """``(seq, post_id)`` matches, scanning each post once for anchor words.
 
-    The distinct words are compiled into one Aho-Corasick automaton, broadcast
-    to the tasks, and each post text is scanned once, so the cost grows with
-    the text length rather than with posts x searches. Returns None when the
-    automaton library is unavailable or the vocabulary exceeds its bound.
+    Each search is anchored on its longest word (the rarest in practice). The
+    distinct anchors form one Aho-Corasick automaton; a post found to contain
+    an anchor is checked for the other words of the searches using it, inside
+    the same task. Both the automaton and the search index are broadcast, so
+    None is returned (and a join is used instead) when the searches exceed
+    ``MAX_SEARCH_VOCABULARY``.
     """
     try:
         import ahocorasick
     except ImportError:
         return None
-    distinct = words.select("word").distinct()
-    if distinct.count() > MAX_SEARCH_VOCABULARY:
+    if searches.count() > MAX_SEARCH_VOCABULARY:
         return None
-    vocab = [r[0] for r in distinct.collect()]
+    index: dict[str, list] = {}
+    for row in searches.collect():
+        words = sorted(row["words"], key=lambda w: (-len(w), w))
+        index.setdefault(words[0], []).append((row["seq"], words[1:]))
     automaton = ahocorasick.Automaton()
-    for i, word in enumerate(vocab):
-        automaton.add_word(word, i)
+    for anchor in index:
+        automaton.add_word(anchor, anchor)
     automaton.make_automaton()
-    bc = posts.sparkSession.sparkContext.broadcast(automaton)
-    vocab_bc = posts.sparkSession.sparkContext.broadcast(vocab)
+    sc = posts.sparkSession.sparkContext
+    auto_bc, index_bc = sc.broadcast(automaton), sc.broadcast(index)
 
     def scan(batches):
-        auto, vocab_list = bc.value, vocab_bc.value
+        auto, idx = auto_bc.value, index_bc.value
         for b in batches:
-            ids, found = [], []
+            seqs, ids = [], []
             for pid, text in zip(b["post_id"], b["text_content"]):
                 if not isinstance(text, str) or not text:
                     continue
-                hit = {i for _, i in auto.iter(text)}
-                ids.extend([pid] * len(hit))
-                found.extend(vocab_list[i] for i in hit)
-            yield pd.DataFrame({"post_id": pd.Series(ids, dtype="int64"),
-                                "word": pd.Series(found, dtype="object")})
+                for anchor in {a for _, a in auto.iter(text)}:
+                    for seq, rest in idx[anchor]:
+                        if all(w in text for w in rest):
+                            seqs.append(seq)
+                            ids.append(pid)
+            yield pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"),
+                                "post_id": pd.Series(ids, dtype="int64")})
 
-    return posts.select("post_id", "text_content").mapInPandas(scan, "post_id bigint, word string")
+    return posts.select("post_id", "text_content").mapInPandas(scan, "seq bigint, post_id bigint")
 
 
 def search_posts(posts: DataFrame, actions: DataFrame) -> DataFrame:
     """``(seq, post_id)`` for posts whose text contains every searched word.
 
-    Words are matched as case-sensitive substrings (not tokens). Each post is
-    scanned once for all search words; the (post, word) hits are equi-joined
-    with the (search, word) rows, and a post matches a search when it holds
-    all of the search's distinct words.
+    Words are matched as case-sensitive substrings (not tokens). Posts are
+    scanned once each against all searches (see ``_scan_searches``); without
+    the automaton library, or for very many searches, the searches are
+    joined to the posts with the substring test as the join condition.
     """
     s = (log_rows(actions, "search")
          .select("seq", F.array_distinct(F.filter(
              F.split(F.coalesce("body", F.lit("")), r"(?U)\s+"), lambda w: w != "")).alias("words"))
          .where(F.size("words") > 0))
-    words = s.select("seq", F.size("words").alias("n"), F.explode("words").alias("word"))
-    hits = _word_hits(posts, words)
-    if hits is None:
-        cond = F.forall(F.col("words"), lambda w: F.col("text_content").contains(w))
-        return posts.select("post_id", "text_content").join(F.broadcast(s), cond).select("seq", "post_id")
-    # Anchor each search on its word found in the fewest posts, join on that
-    # word only, then confirm the other words against the post's hit set.
-    hits = hits.persist()
-    freq = hits.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    anchors = (words.join(freq, "word", "left")
-                    .groupBy("seq").agg(F.min_by("word", F.coalesce("df", F.lit(0))).alias("word"),
-                                        F.min(F.coalesce("df", F.lit(0))).alias("df")))
-    anchors = anchors.where(F.col("df") > 0).select("seq", "word")
-    post_words = hits.groupBy("post_id").agg(F.collect_set("word").alias("found"))
-    cands = anchors.join(hits, "word").select("seq", "post_id")
-    return (cands.join(s, "seq").join(post_words, "post_id")
-                 .where(F.forall("words", lambda w: F.array_contains(F.col("found"), w)))
-                 .select("seq", "post_id"))
+    found = _scan_searches(posts, s)
+    if found is not None:
+        return found
+    cond = F.forall(F.col("words"), lambda w: F.col("text_content").contains(w))
+    return posts.select("post_id", "text_content").join(s, cond).select("seq", "post_id")
 
 
 def clean_actor_catalog(actors: DataFrame) -> DataFrame:
