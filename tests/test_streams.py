@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from agora.operators import chat
 from agora.sources.tables import load_table
 from agora.streaming import jobs
+from agora.streaming.posts import incoming_posts
 
 
 def _split_folder(src: str) -> tuple[str, str, str]:
@@ -48,3 +49,27 @@ def test_presence_across_restart(spark, sf001):
     got = jobs.presence_stream(spark, folder, target=out, checkpoint=os.path.join(ckpt, "p"))
     want = chat.presence(load_table(spark, sf001, "user_actions"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_ingested_posts_across_restart(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="agora-stream-in-")
+    for name in ("users", "posts"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    topic = pq.read_table(os.path.join(sf001, "post_stream.parquet"))
+    half = topic.num_rows // 2
+    pq.write_table(topic.slice(0, half), os.path.join(folder, "post_stream-1.parquet"))
+    ckpt = os.path.join(tempfile.mkdtemp(prefix="agora-stream-ck-"), "posts")
+    out = tempfile.mkdtemp(prefix="agora-stream-out-")
+    first = jobs.ingest_post_stream(spark, folder, target=out, checkpoint=ckpt).count()
+    # The second part starts with records already delivered in the first.
+    pq.write_table(pa.concat_tables([topic.slice(max(half - 10, 0), 10), topic.slice(half)]),
+                   os.path.join(folder, "post_stream-2.parquet"))
+    rows = jobs.ingest_post_stream(spark, folder, target=out, checkpoint=ckpt).collect()
+    keys = [(r.topic, r.kafka_partition, r.kafka_offset) for r in rows]
+    good, _ = incoming_posts(load_table(spark, sf001, "post_stream"))
+    want = {(r.topic, r.kafka_partition, r.kafka_offset) for r in good.collect()}
+    assert len(keys) == len(set(keys)) and set(keys) == want and first <= len(rows)
+    ids = [r.post_id for r in rows]
+    top = pq.read_table(os.path.join(sf001, "posts.parquet")).column("post_id").to_pylist()
+    assert len(set(ids)) == len(ids) and min(ids) > max(top)
+    assert len({r.user_id for r in rows if r.source == "BlueSky"}) == 1
