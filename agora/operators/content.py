@@ -117,8 +117,8 @@ def clean_actor_catalog(actors: DataFrame) -> DataFrame:
 def actors_in_years(actors: DataFrame, born_from: int = 1950, died_by: int = 2000) -> DataFrame:
     """Actors with birth_year >= ``born_from`` and death_year <= ``died_by``."""
     c = clean_actor_catalog(actors)
-    return (c.where((F.col("birth_year") >= born_from) & (F.col("death_year") <= died_by))
-             .select("nconst", "name", "birth_year", "death_year"))
+    return (within_bounds(c, "birth_year", born_from, "death_year", died_by)
+            .select("nconst", "name", "birth_year", "death_year"))
 
 
 def write_tsv(df: DataFrame, path: str) -> None:
@@ -177,3 +177,25 @@ def to_documents(records: DataFrame) -> DataFrame:
     text = F.coalesce(first_present(["content", "Description"]), F.concat_ws(" ", *values))
     meta = F.create_map(*[x for c, v in zip(cols, values) for x in (F.lit(c), v)])
     return records.select(doc_id.alias("id"), text.alias("document"), meta.alias("metadata"))
+
+
+def read_actor_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Actor catalog from positional CSV files (header skipped, first column a
+    row number): ``(nconst, name, birth_year, death_year, path)`` typed as in
+    ``clean_actor_catalog``."""
+    raw = (spark.read.option("header", True)
+           .schema("row_no string, nconst string, name string, birth_year string, "
+                   "death_year string, path string")
+           .csv(path))
+    return clean_actor_catalog(raw.select("nconst", F.col("name").alias("primary_name"),
+                                          "birth_year", "death_year", "path"))
+
+
+def lookup(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``on`` columns match some row of ``keys`` (semi join)."""
+    return df.join(keys.select(*on).distinct(), on, "left_semi")
+
+
+def within_bounds(df: DataFrame, lo_col: str, lo, hi_col: str, hi) -> DataFrame:
+    """Rows with ``lo_col >= lo`` and ``hi_col <= hi``: inclusive, over two columns."""
+    return df.where((F.col(lo_col) >= F.lit(lo)) & (F.col(hi_col) <= F.lit(hi)))

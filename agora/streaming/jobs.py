@@ -36,6 +36,21 @@ def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
                  .parquet(base))
 
 
+def read_post_stream(spark: SparkSession, bootstrap_servers: str,
+                     topics: tuple[str, ...] = ("FederatedPosts", "Bluesky-Kafka")) -> DataFrame:
+    """Both post topics from Kafka, from the earliest offset, with the columns
+    of the stored topic log (topic, kafka_partition, kafka_offset, kafka_ts,
+    value). Needs the Spark Kafka connector on the classpath."""
+    raw = (spark.readStream.format("kafka")
+                .option("kafka.bootstrap.servers", bootstrap_servers)
+                .option("subscribe", ",".join(topics))
+                .option("startingOffsets", "earliest")
+                .load())
+    return raw.select("topic", F.col("partition").alias("kafka_partition"),
+                      F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("kafka_ts"),
+                      F.col("value").cast("string").alias("value"))
+
+
 def scoped(name: str, base: str) -> str:
     """Name of a job's output or state tied to one source folder, so that jobs
     reading different snapshots never share a stream checkpoint or sink."""

@@ -163,16 +163,22 @@ def test_text_neighbours(spark, base):
         assert all(brute.approx_equal(d, w) for (_, _, d), (w, _) in zip(rows, cands))
 
 
-def test_approx_text_neighbours_recall(spark, base):
+@pytest.mark.parametrize("method", ["ivf", "auto"])
+def test_approx_text_neighbours_recall(spark, base, method):
+    from agora.operators.vectors import approx_text_neighbours
+    from agora.sources.tables import load_table
     e = brute.load(base, "embeddings")
     vecs = {int(i): v for i, v in zip(e["vec_id"], e["embedding"]) if v is not None}
     exact = brute.knn(vecs, 5)
     hits = total = 0
-    for r in social.approx_text_neighbours(spark, base).collect():
+    counts = {}
+    for r in approx_text_neighbours(load_table(spark, base, "embeddings"), method=method).collect():
+        counts[r.vec_id] = counts.get(r.vec_id, 0) + 1
         fifth = exact[r.vec_id][-1][0]
         total += 1
         hits += r.distance <= fifth + 1e-9
     assert total > 0 and hits / total >= 0.9
+    assert all(counts.get(q, 0) == len(c) for q, c in exact.items())
 
 
 def test_parse_posts(spark, base):

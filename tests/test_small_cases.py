@@ -181,3 +181,33 @@ def test_presence_at_across_pieces(spark):
         got = sorted((r.seq, r.user_id, r.socket_id)
                      for r in chat.presence_at(log, probes, buckets=buckets).collect())
         assert got == [(2, 7, "a"), (50, 7, "a"), (91, 7, "b"), (96, 7, "b")]
+
+
+def test_update_collection_first_add_wins_and_deletes(spark):
+    from agora.operators.vectors import update_collection
+    coll = spark.createDataFrame([("a", [1.0]), ("b", [2.0])], "id string, embedding array<double>")
+    adds = spark.createDataFrame([("a", [9.0], 1), ("c", [3.0], 2), ("c", [4.0], 1)],
+                                 "id string, embedding array<double>, added_at int")
+    dels = spark.createDataFrame([("b",)], "id string")
+    got = {r.id: r.embedding for r in update_collection(coll, adds, dels).collect()}
+    assert got == {"a": [1.0], "c": [4.0]}
+    cleared = {r.id for r in update_collection(coll, adds, clear=True).collect()}
+    assert cleared == {"a", "c"}
+
+
+def test_lookup_and_bounds(spark):
+    df = spark.createDataFrame([(1, 1950, 2000), (2, 1949, 1990), (3, 1960, None)],
+                               "k int, born int, died int")
+    keys = spark.createDataFrame([(1,), (3,), (3,)], "k int")
+    assert sorted(r.k for r in content.lookup(df, keys, ["k"]).collect()) == [1, 3]
+    assert [r.k for r in content.within_bounds(df, "born", 1950, "died", 2000).collect()] == [1]
+
+
+def test_read_actor_catalog(spark, tmp_path):
+    path = tmp_path / "actors.csv"
+    # Made-up catalog rows for the test.
+    path.write_text('row,nconst,name,birth,death,path\n'
+                    '0,nx1,Ann, 1950 ,"",raw/faces/nx1.jpg\n'
+                    '1,nx2,Bo,c.1940,,faces/nx2.jpg\n')
+    got = [tuple(r) for r in content.read_actor_catalog(spark, str(path)).orderBy("nconst").collect()]
+    assert got == [("nx1", "Ann", 1950, None, "faces/nx1.jpg"), ("nx2", "Bo", None, None, "faces/nx2.jpg")]
