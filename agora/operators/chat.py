@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 from agora.functions.text import leading_int
 from agora.operators.ids import number_within
 
-LAST_MESSAGE = ("struct<message_id:bigint,sender_id:bigint,username:string,"
-                "content:string,sent_at:timestamp>")
-
-
 def room_rosters(members: DataFrame) -> DataFrame:
     """``(room_id, member_ids, size)``: sorted distinct members of every room."""
     return (members.where(F.col("room_id").isNotNull() & F.col("user_id").isNotNull())

@@ -151,10 +151,6 @@ def read_blobs(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     return df.select(F.col("path").alias("key"), "length", "content")
 
 
-def drop_blank(df: DataFrame, col: str) -> DataFrame:
-    return df.where(~is_blank(col))
-
-
 def to_documents(records: DataFrame) -> DataFrame:
     """Delimited records to vector-collection documents ``(id, document, metadata)``.
 

@@ -8,7 +8,6 @@ returns the result DataFrame. Jobs that own a result table replace it (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from agora.operators import adsorption as ads
 from agora.operators import graph

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.functions.text import leading_int
 from agora.operators import changes, chat, content, feed, vectors
-from agora.operators.graph import friend_recommendations
+from agora.operators.ids import assign_ids
+from agora.operators.inference import embed_texts
+from agora.operators.inference import retrieval_context as fill_prompts
 from agora.operators.adsorption import adsorption
 from agora.sources.sinks import result_location, write_table
 from agora.sources.tables import Tables
@@ -136,7 +139,6 @@ def accept_invites(spark: SparkSession, base: str, target: str | None = None) ->
         F.min_by(F.struct("accept_seq", "room_id"), "accept_seq").alias("a"))
     first = first.select("sender_id", "receiver_id", "a.accept_seq", "a.room_id")
     top_room = t.chat_rooms.agg(F.max("room_id")).first()[0] or 0
-    from agora.operators.ids import assign_ids
     fresh = assign_ids(first.where(F.col("room_id").isNull()), "accept_seq", top_room, "new_room")
     names = t.users.select(F.col("user_id").alias("sender_id"), F.col("username").alias("sender_name"))
     new_rooms = (fresh.join(names, "sender_id", "left")
@@ -168,7 +170,6 @@ def leave_rooms(spark: SparkSession, base: str, target: str | None = None) -> Da
     """Memberships after the log's leave actions; emptied rooms are deleted with
     their messages and pending invites."""
     t = Tables(spark, base)
-    from agora.functions.text import leading_int
     leaves = (chat.log_rows(t.user_actions, "leave_chat")
               .select(leading_int("room_ref").alias("room_id"), "user_id")
               .where(F.col("room_id").isNotNull() & F.col("user_id").isNotNull()).distinct())
@@ -364,7 +365,6 @@ def approx_text_neighbours(spark: SparkSession, base: str) -> DataFrame:
 def embed_documents(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Embed every document (whole text) with the default text model; a failing
     document gets an error and a null vector. Replaces ``document_vectors``."""
-    from agora.operators.inference import embed_texts
     docs = Tables(spark, base).documents
     return write_table(embed_texts(docs, "doc_id", "text"), "document_vectors", target)
 
@@ -372,12 +372,7 @@ def embed_documents(spark: SparkSession, base: str, target: str | None = None) -
 def retrieval_context(spark: SparkSession, base: str) -> DataFrame:
     """For every question asked of the chat bot (``ask`` requests), the four
     nearest documents and the filled prompt."""
-    from agora.operators.inference import retrieval_context as fill
     t = Tables(spark, base)
     questions = chat.log_rows(t.user_actions, "ask").select(
         F.col("seq").alias("question_id"), F.col("body").alias("question"))
-    return fill(questions, t.documents.select("doc_id", "text"))
-
-
-def friend_suggestions_raw(spark: SparkSession, base: str) -> DataFrame:
-    return friend_recommendations(Tables(spark, base).friends)
+    return fill_prompts(questions, t.documents.select("doc_id", "text"))

@@ -29,7 +29,3 @@ def write_table(df: DataFrame, name: str, target: str | None = None,
     path = result_location(spark, name, target)
     df.write.mode(mode).parquet(path)
     return spark.read.parquet(path)
-
-
-def read_result(spark: SparkSession, name: str, target: str | None = None) -> DataFrame:
-    return spark.read.parquet(result_location(spark, name, target))

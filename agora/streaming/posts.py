@@ -9,14 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.text import is_blank
-
 FEDERATED_TOPIC = "FederatedPosts"
 BLUESKY_TOPIC = "Bluesky-Kafka"
 # Our own site id; posts carrying it are echoes of what we published.
 OWN_SITE = "pebble-net"
-POST_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "username", "source_site",
-                "text_content", "image_url", "source"]
 _KEYS = ["topic", "kafka_partition", "kafka_offset"]
 
 
@@ -117,7 +113,3 @@ def publish_posts(posts: DataFrame, users: DataFrame, own_site: str = OWN_SITE)
                              attach.alias("attach")).alias("post_json"))
     return named.select("post_id", F.lit(FEDERATED_TOPIC).alias("topic"),
                         F.to_json(body).alias("value"))
-
-
-def not_blank(df: DataFrame, col: str) -> DataFrame:
-    return df.where(~is_blank(col))
