@@ -129,17 +129,22 @@ def write_tsv(df: DataFrame, path: str) -> None:
     (df.select(*cols).write.mode("overwrite")
        .option("sep", "\t").option("header", True).option("quote", "")
        .option("escape", "").option("emptyValue", "").option("nullValue", "")
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
-def read_tsv(spark: SparkSession, path: str) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, trim: bool = True) -> DataFrame:
     """Read delimited text with a header: all columns strings, names and values
-    trimmed, blank lines skipped, missing fields as '' and no quoting."""
+    trimmed (unless ``trim`` is off), blank lines skipped, missing fields as ''
+    and no quoting."""
     raw = (spark.read.option("sep", "\t").option("header", True).option("quote", "")
            .option("escape", "").option("mode", "PERMISSIVE").option("emptyValue", "")
            .csv(path))
-    return raw.select(*[F.coalesce(ws_trim(F.col(f"`{c}`")), F.lit("")).alias(c.strip())
-                        for c in raw.columns])
+    def value(c: str):
+        v = F.col(f"`{c}`")
+        return F.coalesce(ws_trim(v) if trim else v, F.lit(""))
+
+    return raw.select(*[value(c).alias(c.strip() if trim else c) for c in raw.columns])
 
 
 def read_blobs(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:

@@ -303,7 +303,7 @@ def export_posts_tsv(spark: SparkSession, base: str, target: str | None = None)
     """Write the post table as tab-separated files with a header; return it read back."""
     path = result_location(spark, "posts_tsv", target)
     content.write_tsv(Tables(spark, base).posts, path)
-    return content.read_tsv(spark, path)
+    return content.read_tsv(spark, path, trim=False)
 
 
 # Streams ------------------------------------------------------------------------

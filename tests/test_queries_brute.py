@@ -275,3 +275,18 @@ def test_post_weights_node_method_matches_blocks(spark, base):
                             edges_per_split=3).collect()}
         assert set(blocks) == set(nodes)
         assert max(abs(blocks[k] - nodes[k]) for k in blocks) < 1e-9
+
+
+def test_export_posts_tsv(spark, base):
+    posts = brute.load(base, "posts")
+
+    def text(v):
+        if not brute.nn(v):
+            return ""
+        s = str(int(v)) if isinstance(v, (int, float)) and not isinstance(v, bool) else str(v)
+        return s.replace("\t", " ").replace("\r", " ").replace("\n", " ")
+
+    want = sorted(tuple(text(r[c]) for c in ["post_id", "user_id", "image_url", "text_content",
+                                             "hashtags", "source"]) for _, r in posts.iterrows())
+    got = sorted(tuple(r) for r in social.export_posts_tsv(spark, base).collect())
+    assert got == want
