@@ -290,3 +290,31 @@ def test_export_posts_tsv(spark, base):
                                              "hashtags", "source"]) for _, r in posts.iterrows())
     got = sorted(tuple(r) for r in social.export_posts_tsv(spark, base).collect())
     assert got == want
+
+
+def test_match_selfies(spark, base):
+    import numpy as np
+    from agora.plans.reference_sql import FACE_INDEX_SQL
+    from tests.compare import duck
+    index = duck(base).sql(FACE_INDEX_SQL).fetchall()
+    faces = brute.load(base, "face_vectors")
+    good = faces[(faces["confidence"] >= 0.5) & faces["embedding"].notna()]
+    best = {}
+    for r in good.sort_values(["face_no", "face_id", "detected_at"]).itertuples():
+        best.setdefault(r.image_path, r.embedding)
+    users = brute.load(base, "users")
+    want = {}
+    for u in users.itertuples():
+        if not brute.nn(u.selfie_photo) or u.selfie_photo == "" or u.selfie_photo not in best:
+            continue
+        q = np.asarray(best[u.selfie_photo], dtype=np.float64)
+        scored = sorted((float(((q - np.asarray(row[6], dtype=np.float64)) ** 2).sum()), row[0], row)
+                        for row in index if len(row[6]) == len(q))[:5]
+        for rank, (d, _, row) in enumerate(scored, start=1):
+            want[(int(u.user_id), rank)] = (row[0], row[1], "" if row[3] is None else str(row[3]),
+                                            "" if row[4] is None else str(row[4]), d)
+    got = {(r.user_id, r.rank): (r.id, r.nconst, r.birth_year, r.death_year, r.distance)
+           for r in social.match_selfies(spark, base).collect()}
+    assert set(got) == set(want)
+    for key, w in want.items():
+        assert got[key][:4] == w[:4] and brute.approx_equal(got[key][4], w[4])
