@@ -163,6 +163,29 @@ def test_text_neighbours(spark, base):
         assert all(brute.approx_equal(d, w) for (_, _, d), (w, _) in zip(rows, cands))
 
 
+@pytest.mark.parametrize("block_values", [10 ** 9, 4000])
+def test_exact_neighbours_in_block_pairs(spark, base, monkeypatch, block_values):
+    from pyspark.sql import functions as F
+
+    from agora.operators import vectors
+    from agora.sources.tables import load_table
+    monkeypatch.setattr(vectors, "BLOCK_VALUES", block_values)
+    e = brute.load(base, "embeddings")
+    want = brute.knn({int(i): v for i, v in zip(e["vec_id"], e["embedding"]) if v is not None}, 5)
+    t = load_table(spark, base, "embeddings").where(F.col("embedding").isNotNull())
+    res = vectors.knn(t.select(F.col("vec_id").alias("query_id"), "embedding"),
+                      t.select(F.col("vec_id").alias("id"), "embedding"), 5,
+                      exclude_same_id=True, method="blocks")
+    got = {}
+    for r in res.collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.id, r.distance))
+    assert set(got) == {q for q, c in want.items() if c}
+    for q, cands in want.items():
+        rows = sorted(got.get(q, []))
+        assert [n for _, n, _ in rows] == [c for _, c in cands]
+        assert all(brute.approx_equal(d, w) for (_, _, d), (w, _) in zip(rows, cands))
+
+
 @pytest.mark.parametrize("method", ["ivf", "auto"])
 def test_approx_text_neighbours_recall(spark, base, method):
     from agora.operators.vectors import approx_text_neighbours
