@@ -25,15 +25,17 @@ from agora.streaming.posts import bluesky_posts, federated_posts, publish_posts
 
 # Feed and posts -------------------------------------------------------------
 
-def home_feed(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """First feed page of every user, ranked by the post weights table.
+def home_feed(spark: SparkSession, base: str, target: str | None = None, limit: int = 10,
+              offset: int = 0) -> DataFrame:
+    """A feed page of every user (the first by default), ranked by the post weights table.
 
     The weights are recomputed and written as the ``post_weights`` table first,
     then read back, so the feed plan scans a materialised table.
     """
     t = Tables(spark, base)
     weights = write_table(adsorption(t.users, t.posts, t.likes), "post_weights", target)
-    return feed.home_feed(t.users, t.posts, t.likes, t.friends, t.comments, weights)
+    return feed.home_feed(t.users, t.posts, t.likes, t.friends, t.comments, weights,
+                          limit=limit, offset=offset)
 
 
 def visible_posts(spark: SparkSession, base: str) -> DataFrame:

@@ -206,7 +206,7 @@ def visible(users, posts, friends) -> set:
     return out
 
 
-def home_feed(users, posts, likes, friends, comments, weights: dict, limit=10) -> list:
+def home_feed(users, posts, likes, friends, comments, weights: dict, limit=10, offset=0) -> list:
     vis = visible(users, posts, friends)
     weighted = {p for p, _ in weights}
     per_viewer = defaultdict(list)
@@ -216,7 +216,7 @@ def home_feed(users, posts, likes, friends, comments, weights: dict, limit=10) -
     out = []
     for v, lst in per_viewer.items():
         lst.sort()
-        page = lst[:limit]
+        page = lst[offset:offset + limit]
         for i, (nw, p) in enumerate(page, start=1):
             out.append((v, i, p, -nw + 0.0, len(page) == limit))
     return out

@@ -76,6 +76,22 @@ def test_home_feed(spark, base):
         assert ids == sorted(ids)
 
 
+@pytest.mark.parametrize("limit, offset", [(10, 10), (3, 7)])
+def test_later_feed_pages(spark, base, limit, offset):
+    from agora.operators import feed
+    from agora.sources.tables import Tables
+    t = Tables(spark, base)
+    weights_df = ranking.post_weights(spark, base)
+    weights = {(r.post_id, r.user_id): r.weight for r in weights_df.collect()}
+    got = sorted((r.viewer_id, r.position, r.post_id, r.weight, r.has_more) for r in
+                 feed.home_feed(t.users, t.posts, t.likes, t.friends, t.comments, weights_df,
+                                limit=limit, offset=offset).collect())
+    want = brute.home_feed(brute.load(base, "users"), brute.load(base, "posts"),
+                           brute.load(base, "likes"), brute.load(base, "friends"),
+                           brute.load(base, "comments"), weights, limit=limit, offset=offset)
+    assert got == sorted(want)
+
+
 def test_visible_posts(spark, base):
     want = brute.visible(brute.load(base, "users"), brute.load(base, "posts"),
                          brute.load(base, "friends"))

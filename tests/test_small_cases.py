@@ -211,3 +211,19 @@ def test_read_actor_catalog(spark, tmp_path):
                     '1,nx2,Bo,c.1940,,faces/nx2.jpg\n')
     got = [tuple(r) for r in content.read_actor_catalog(spark, str(path)).orderBy("nconst").collect()]
     assert got == [("nx1", "Ann", 1950, None, "faces/nx1.jpg"), ("nx2", "Bo", None, None, "faces/nx2.jpg")]
+
+
+def test_paginate_pages_and_full_last_page(spark):
+    df = spark.createDataFrame([(1, 10), (1, 11), (1, 12), (1, 13), (2, 20), (2, 21), (3, None)],
+                               "k bigint, v bigint")
+    order = [F.col("v").asc_nulls_last()]
+    first = {(r.k, r.position, r.v, r.has_more) for r in feed.paginate(df, ["k"], order, 2).collect()}
+    assert first == {(1, 1, 10, True), (1, 2, 11, True), (2, 1, 20, True), (2, 2, 21, True),
+                     (3, 1, None, False)}
+    second = {(r.k, r.position, r.v, r.has_more)
+              for r in feed.paginate(df, ["k"], order, 2, offset=2).collect()}
+    assert second == {(1, 1, 12, True), (1, 2, 13, True)}
+    whole = [(r.position, r.v, r.has_more)
+             for r in feed.paginate(df, [], [F.col("v").asc_nulls_last(), F.col("k")], 3, offset=5)
+                          .orderBy("position").collect()]
+    assert whole == [(1, 21, False), (2, None, False)]
