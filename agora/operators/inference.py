@@ -6,7 +6,8 @@ batch call fails, its rows are retried one by one so that a single bad input
 yields an error on its own row and never stops the rest.
 
 ``HashingEmbedder`` is a small self-contained text model (signed feature
-hashing of word tokens, L2-normalised) used when no other model is supplied.
+hashing of word tokens, L2-normalised) used when no other model is supplied;
+``ExtractiveAnswerer`` plays the same part for answering filled prompts.
 """
 
 from __future__ import annotations
@@ -120,3 +121,57 @@ def retrieval_context(questions: DataFrame, documents: DataFrame, k: int = 4,
                              F.concat(F.lit(head), F.coalesce("context", F.lit("")), F.lit(mid),
                                       F.coalesce("question", F.lit("")), F.lit(tail))
                              .alias("prompt")))
+
+
+_SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
+
+
+class ExtractiveAnswerer:
+    """Answers a filled prompt with the context sentence sharing most words with the question.
+
+    A small self-contained answering model for when no generative model is
+    supplied. It reads the context and the question back out of prompts made
+    from ``template``; ties go to the earlier sentence, and a question sharing
+    no word with the context gets an empty answer. A prompt that is missing or
+    does not follow the template is an error for that row.
+    """
+
+    def __init__(self, template: str = PROMPT_TEMPLATE):
+        self.head, rest = template.split("{context}", 1)
+        self.mid, self.tail = rest.split("{question}", 1)
+
+    def _parts(self, prompt: str) -> tuple[str, str]:
+        if not (prompt.startswith(self.head) and prompt.endswith(self.tail)):
+            raise ValueError("prompt does not follow the template")
+        body = prompt[len(self.head):len(prompt) - len(self.tail)]
+        cut = body.rfind(self.mid)
+        if cut < 0:
+            raise ValueError("prompt has no question")
+        return body[:cut], body[cut + len(self.mid):]
+
+    def __call__(self, prompts: list[str]) -> list[str]:
+        out = []
+        for prompt in prompts:
+            if not isinstance(prompt, str):
+                raise ValueError("prompt is missing")
+            context, question = self._parts(prompt)
+            asked = set(_TOKEN.findall(question.lower()))
+            best, score = "", 0
+            for sentence in _SENTENCE.findall(context):
+                shared = len(asked & set(_TOKEN.findall(sentence.lower())))
+                if shared > score:
+                    best, score = sentence.strip(), shared
+            out.append(best)
+        return out
+
+
+def answer_questions(prompts: DataFrame, model_factory: Callable[[], Callable] = ExtractiveAnswerer,
+                     id_col: str = "question_id", prompt_col: str = "prompt",
+                     keep: list[str] | None = None) -> DataFrame:
+    """``(id_col, *keep, answer, error)``: each prompt sent to the text model.
+
+    The model is built once per task and called on Arrow batches through
+    ``run_model``, so one failing prompt leaves an error on its own row only.
+    """
+    return run_model(prompts, prompt_col, model_factory, "answer", "string",
+                     [id_col, *(keep or [])])

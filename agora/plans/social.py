@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from agora.functions.text import leading_int
 from agora.operators import changes, chat, content, feed, vectors
 from agora.operators.ids import assign_ids
+from agora.operators.inference import answer_questions as answer_prompts
 from agora.operators.inference import embed_texts
 from agora.operators.inference import retrieval_context as fill_prompts
 from agora.operators.adsorption import adsorption
@@ -378,3 +379,9 @@ def retrieval_context(spark: SparkSession, base: str) -> DataFrame:
     questions = chat.log_rows(t.user_actions, "ask").select(
         F.col("seq").alias("question_id"), F.col("body").alias("question"))
     return fill_prompts(questions, t.documents.select("doc_id", "text"))
+
+
+def answer_questions(spark: SparkSession, base: str) -> DataFrame:
+    """Every chat-bot question answered from its filled prompt by the default
+    text model (``ExtractiveAnswerer``): ``(question_id, question, answer, error)``."""
+    return answer_prompts(retrieval_context(spark, base), keep=["question"])

@@ -162,6 +162,22 @@ def test_retrieval_context_orders_documents(spark):
     assert row.prompt.endswith("Question: red apple\nAnswer:")
 
 
+def test_answer_questions_picks_the_best_sentence_and_isolates_bad_prompts(spark):
+    docs = spark.createDataFrame(
+        [(1, "The bridge opened in 1937. It is painted orange."), (2, "Pears grow on trees.")],
+        "doc_id bigint, text string")
+    qs = spark.createDataFrame([(10, "Which colour is it painted?"), (11, "zzz")],
+                               "question_id bigint, question string")
+    prompts = inference.retrieval_context(qs, docs, k=2).select("question_id", "prompt")
+    odd = spark.createDataFrame([(12, None), (13, "not a prompt")], "question_id bigint, prompt string")
+    got = {r.question_id: (r.answer, r.error)
+           for r in inference.answer_questions(prompts.unionByName(odd)).collect()}
+    assert got[10] == ("It is painted orange.", None)
+    assert got[11] == ("", None)
+    assert got[12][0] is None and "missing" in got[12][1]
+    assert got[13][0] is None and "template" in got[13][1]
+
+
 def test_social_rank_split_hot_followers_gives_same_ranks(spark):
     # One user follows everyone else; splitting their edges must not change ranks.
     pairs = [(d, 1) for d in range(2, 40)] + [(1, d) for d in range(2, 20)] + [(5, 7), (7, 5)]
