@@ -175,3 +175,39 @@ def answer_questions(prompts: DataFrame, model_factory: Callable[[], Callable] =
     """
     return run_model(prompts, prompt_col, model_factory, "answer", "string",
                      [id_col, *(keep or [])])
+
+
+FACE_SCHEMA = ("image_path string, face_id string, face_no int, confidence double, "
+               "embedding array<float>, error string")
+
+
+def embed_faces(images: DataFrame, detector_factory: Callable[[], Callable],
+                path_col: str = "path", content_col: str = "content",
+                min_confidence: float = 0.5, max_faces: int = 1) -> DataFrame:
+    """One row per detected face: ``(image_path, face_id, face_no, confidence, embedding, error)``.
+
+    images: one row per image with its bytes (``content.read_blobs`` gives
+    this layout). The detector is built once per task; called on one image's
+    bytes it returns ``(confidence, embedding)`` pairs in its own order. Faces
+    below ``min_confidence`` are dropped, the first ``max_faces`` kept and
+    numbered from 1 (``face_id`` is ``<image_path>-<n>``); an image without a
+    face gives no row. An image the detector fails on gives one row with the
+    error and no face, and the other images go on.
+    """
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        detect = detector_factory()
+        for b in batches:
+            rows = []
+            for path, data in zip(b[path_col], b[content_col]):
+                try:
+                    faces = [(float(c), e) for c, e in detect(data) if float(c) >= min_confidence]
+                except Exception as exc:
+                    rows.append((path, None, None, None, None, f"{type(exc).__name__}: {exc}"))
+                    continue
+                for n, (conf, emb) in enumerate(faces[:max_faces], start=1):
+                    rows.append((path, f"{path}-{n}", n, conf,
+                                 [float(v) for v in emb], None))
+            yield pd.DataFrame(rows, columns=["image_path", "face_id", "face_no", "confidence",
+                                              "embedding", "error"])
+
+    return images.select(path_col, content_col).mapInPandas(apply, FACE_SCHEMA)

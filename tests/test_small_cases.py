@@ -178,6 +178,27 @@ def test_answer_questions_picks_the_best_sentence_and_isolates_bad_prompts(spark
     assert got[13][0] is None and "template" in got[13][1]
 
 
+def test_embed_faces_keeps_confident_faces_and_isolates_failures(spark):
+    # Made-up image bytes and a stand-in detector for the test: each byte
+    # value b becomes a face with confidence b / 10; an empty image fails.
+    def detector():
+        def detect(data):
+            if not data:
+                raise ValueError("empty image")
+            return [(b / 10, [float(b), 0.0]) for b in data]
+        return detect
+
+    images = spark.createDataFrame(
+        [("a.jpg", bytearray([9, 3, 7])), ("b.jpg", bytearray([2])), ("c.jpg", bytearray())],
+        "path string, content binary")
+    got = sorted((r.image_path, r.face_id, r.face_no, r.confidence, r.embedding, r.error)
+                 for r in inference.embed_faces(images, detector, max_faces=2).collect())
+    assert got[:2] == [("a.jpg", "a.jpg-1", 1, 0.9, [9.0, 0.0], None),
+                       ("a.jpg", "a.jpg-2", 2, 0.7, [7.0, 0.0], None)]
+    assert len(got) == 3 and got[2][0] == "c.jpg" and got[2][1] is None
+    assert "empty image" in got[2][5]
+
+
 def test_social_rank_split_hot_followers_gives_same_ranks(spark):
     # One user follows everyone else; splitting their edges must not change ranks.
     pairs = [(d, 1) for d in range(2, 40)] + [(1, d) for d in range(2, 20)] + [(5, 7), (7, 5)]
