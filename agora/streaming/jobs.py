@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.text import leading_int
+from agora.operators.changes import ensure_users
 from agora.operators.ids import assign_ids
 from agora.session import ensure_checkpoint_dir
 from agora.sources.sinks import result_location
@@ -103,17 +104,10 @@ def ingest_post_stream(spark: SparkSession, base: str, target: str | None = None
         fresh = good.join(stored.select(*keys), keys, "left_anti").persist()
         bad.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
         accounts = _stored(spark, created, "user_id bigint, username string")
-        known = (users.select("user_id", "username").unionByName(accounts)
-                 .where(F.col("username").isin("FederatedPosts", "BlueSky"))
-                 .groupBy("username").agg(F.min("user_id").alias("user_id")))
-        needed = fresh.select(F.col("source").alias("username")).distinct()
-        missing = needed.join(known, "username", "left_anti")
-        if not missing.isEmpty():
-            top = users.select("user_id").unionByName(accounts.select("user_id")) \
-                .agg(F.max("user_id")).first()[0] or 0
-            new = assign_ids(missing, "username", top, "user_id").select("user_id", "username")
+        new, known = ensure_users(users.select("user_id", "username").unionByName(accounts),
+                                  fresh.select(F.col("source").alias("username")))
+        if not new.isEmpty():
             new.write.mode("append").parquet(created)
-            known = known.unionByName(new.select("username", "user_id"))
         top_post = (posts.select("post_id").unionByName(stored.select("post_id"))
                     .agg(F.max("post_id")).first()[0] or 0)
         ordered = fresh.withColumn("_k", F.concat_ws("/", "topic", F.lpad(

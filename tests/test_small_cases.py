@@ -264,3 +264,13 @@ def test_paginate_pages_and_full_last_page(spark):
              for r in feed.paginate(df, [], [F.col("v").asc_nulls_last(), F.col("k")], 3, offset=5)
                           .orderBy("position").collect()]
     assert whole == [(1, 21, False), (2, None, False)]
+
+
+def test_ensure_users_gets_or_creates(spark):
+    from agora.operators.changes import ensure_users
+    users = spark.createDataFrame([(1, "a"), (5, "b"), (3, "b"), (4, None)],
+                                  "user_id bigint, username string")
+    names = spark.createDataFrame([("b",), ("d",), ("c",), (None,), ("c",)], "username string")
+    created, ids = ensure_users(users, names)
+    assert sorted(tuple(r) for r in created.collect()) == [(6, "c"), (7, "d")]
+    assert {r.username: r.user_id for r in ids.collect()} == {"b": 3, "c": 6, "d": 7}
