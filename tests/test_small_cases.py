@@ -274,3 +274,19 @@ def test_ensure_users_gets_or_creates(spark):
     created, ids = ensure_users(users, names)
     assert sorted(tuple(r) for r in created.collect()) == [(6, "c"), (7, "d")]
     assert {r.username: r.user_id for r in ids.collect()} == {"b": 3, "c": 6, "d": 7}
+
+
+@pytest.mark.parametrize("step", [4_000_000, 7, 1])
+def test_numpy_top_k_steps_and_ties(monkeypatch, step):
+    import numpy as np
+
+    from agora.operators import vectors
+    monkeypatch.setattr(vectors, "STEP_VALUES", step)
+    cand = np.array([[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [3.0, 3.0]])
+    ids = np.array([40, 30, 20, 10, 50])
+    q = np.array([[0.0, 0.0], [3.0, 3.0]])
+    got = vectors._topk_numpy(q, cand, ids, 3, np.array([40, 99]))
+    # Query 40 excludes itself; three candidates tie at distance 1 and go by id.
+    assert [ids[j] for j in got[0][0]] == [10, 20, 30] and list(got[0][1]) == [1.0, 1.0, 1.0]
+    assert [ids[j] for j in got[1][0]] == [50, 20, 30]
+    assert list(got[1][1]) == [0.0, 13.0, 13.0]
