@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import quality, secrets, templates
+from agora.llm import bpe, packing, quality, secrets, simhash, templates
 from agora.llm.words import read_documents
 
 
@@ -43,3 +43,19 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return templates.drop_recurring_lines(read_documents(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    return packing.pack(read_documents(spark, folder))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return bpe.decode(bpe.encode(read_documents(spark, folder))).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near duplicates it belongs to."""
+    return simhash.groups(read_documents(spark, folder), shingle=4, radius=4)
