@@ -42,7 +42,9 @@ def recurring_lines(leaves: DataFrame, id_col: str = "doc_id", min_docs: int = 3
     templates = (per_document.groupBy(*path)
                  .agg(F.count(F.lit(1)).alias("n_docs"), F.min(F.struct(id_col, "line_no")).alias("first"))
                  .where(F.col("n_docs") >= min_docs))
-    return (long_enough.join(templates, path)
+    # Stored templates leave both join sides freshly shuffled, which lets Spark split the
+    # lines of a very common template over several tasks.
+    return (long_enough.join(cut_lineage(templates), path)
             .where(~F.struct(id_col, "line_no").eqNullSafe(F.col("first")))
             .select(id_col, "line_no"))
 
