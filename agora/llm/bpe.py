@@ -43,15 +43,15 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
-class Codec(dict):
-    """Encoder and decoder for one byte-level BPE vocabulary file.
+class Encoder(dict):
+    """Encoder for one byte-level BPE vocabulary file.
 
     As a dictionary it maps a piece of text that follows a space to the bytes of its
     32-bit ids, or to None if the piece has white space at an end, so that cutting there
     was wrong. At most ``cache_size`` pieces are remembered.
     """
 
-    def __init__(self, path: str, cache_size: int = 700_000):
+    def __init__(self, path: str, cache_size: int = 400_000):
         super().__init__()
         with open(path, encoding="utf-8") as f:
             data = json.load(f)
@@ -60,7 +60,6 @@ class Codec(dict):
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._to_chars = dict(enumerate(byte_characters()))
-        to_byte = {c: b for b, c in self._to_chars.items()}
         self.pair_rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(merges):
@@ -79,14 +78,6 @@ class Codec(dict):
                         for t in vocab}
         self._ends, self._begins = ({i: self._growth(i, side) for i in self.length} for side in (1, 0))
         self._fits: dict[tuple[int, int], bool] = {}
-        size = max([*vocab.values(), *self.special.values()]) + 1
-        entries = [b""] * size
-        for token, i in vocab.items():
-            entries[i] = token.encode() if token in self.special else bytes(to_byte[c] for c in token)
-        for token, i in self.special.items():
-            entries[i] = token.encode()
-        self.text_table = _offset_table(entries)
-        self.number_table = _offset_table([b"%d," % i for i in range(size)])
 
     def fits(self, left: int, right: int) -> bool:
         """Whether ``left`` and ``right`` stay apart when their joint text is merged.
@@ -189,16 +180,29 @@ class Codec(dict):
             ids = b"".join([self._encode_piece(first), *(self._encode_piece(" " + p) for p in rest)])
         return np.frombuffer(ids, np.uint32)
 
-    def decode_bytes(self, ids: np.ndarray) -> bytes:
-        """UTF-8 bytes of the text that ``ids`` stand for."""
-        return _expand(self.text_table, ids)
+
+class Decoder:
+    """Decoder for one byte-level BPE vocabulary file: a buffer of all entries and their offsets."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            data = json.load(f)
+        vocab = data["model"]["vocab"]
+        special = {t["content"]: t["id"] for t in data["added_tokens"]}
+        to_byte = {c: b for b, c in enumerate(byte_characters())}
+        entries = [b""] * (max([*vocab.values(), *special.values()]) + 1)
+        for token, i in (vocab | special).items():
+            entries[i] = token.encode() if token in special else bytes(to_byte[c] for c in token)
+        self.text_table = _offset_table(entries)
+        self.number_table = _offset_table([b"%d," % i for i in range(len(entries))])
 
     def decode(self, ids: np.ndarray) -> str:
-        return self.decode_bytes(ids).decode("utf-8", "replace")
+        """The text that ``ids`` stand for; bytes that are no UTF-8 become U+FFFD."""
+        return _expand(self.text_table, ids).decode("utf-8", "replace")
 
-    def decimal(self, ids: np.ndarray) -> bytes:
+    def decimal(self, ids: np.ndarray) -> str:
         """The ids as decimal numbers joined by commas."""
-        return _expand(self.number_table, ids)[:-1]
+        return _expand(self.number_table, ids)[:-1].decode()
 
 
 _NEVER = float("inf")
@@ -223,18 +227,18 @@ def _expand(table: tuple[np.ndarray, np.ndarray], ids: np.ndarray, step: int = 1
     return b"".join(out)
 
 
-_codecs: dict[str, Codec] = {}
+_made: dict[tuple[type, str], Encoder | Decoder] = {}
 
 
-def codec(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Codec:
-    """The codec of a vocabulary file, made once per Python process.
+def coder(kind: type, name: str = "byte_bpe_50k.json", folder: str | None = None):
+    """The encoder or decoder of a vocabulary file, made once per Python process.
 
     ``folder`` defaults to the environment variable TOKENIZER_DIR.
     """
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-    if path not in _codecs:
-        _codecs[path] = Codec(path)
-    return _codecs[path]
+    if (kind, path) not in _made:
+        _made[kind, path] = kind(path)
+    return _made[kind, path]
 
 
 def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -244,10 +248,10 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Null and empty texts have no ids. Rows keep their number; other columns are not read.
     """
     def build():
-        coder = codec(vocabulary, folder)
+        encoder = coder(Encoder, vocabulary, folder)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ids = [coder.encode(t.as_py() or "").tobytes() for t in batch[1]]
+            ids = [encoder.encode(t.as_py() or "").tobytes() for t in batch[1]]
             return pa.record_batch([batch[0], pa.array(ids, pa.binary())], ["doc_id", "ids"])
         return step
 
@@ -261,14 +265,14 @@ def decode(encoded: DataFrame, vocabulary: str = "byte_bpe_50k.json", folder: st
     Null ids give null texts.
     """
     def build():
-        coder = codec(vocabulary, folder)
+        decoder = coder(Decoder, vocabulary, folder)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             ids = [None if x.as_py() is None else np.frombuffer(x.as_py(), np.uint32) for x in batch[1]]
             return pa.record_batch([
                 batch[0], pa.array([None if i is None else len(i) for i in ids], pa.int64()),
-                pa.array([None if i is None else coder.decimal(i).decode() for i in ids], pa.string()),
-                pa.array([None if i is None else coder.decode(i) for i in ids], pa.string())],
+                pa.array([None if i is None else decoder.decimal(i) for i in ids], pa.string()),
+                pa.array([None if i is None else decoder.decode(i) for i in ids], pa.string())],
                 ["doc_id", "n_tokens", "ids", "text"])
         return step
 

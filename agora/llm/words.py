@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # A word is a run of characters other than the space and the ASCII control blanks
 # \t \n \v \f \r: exactly what Python's ``bytes.split()`` gives for UTF-8 text.
 BLANKS = r"[\x20\x09-\x0D]+"
+ROWS = 500
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,13 +38,14 @@ def map_columns(df: DataFrame, build: Callable[[], Callable[[pa.RecordBatch], pa
     """Apply a function to every Arrow batch of ``df``.
 
     ``build`` runs once per task and returns the batch function, so that models and
-    caches are made once. The function may return None for "no rows".
+    caches are made once. It gets at most ``ROWS`` rows at a time, which bounds memory
+    when texts are long, and may return None for "no rows".
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = build()
         for batch in batches:
-            if batch.num_rows:
-                out = step(batch)
+            for k in range(0, batch.num_rows, ROWS):
+                out = step(batch.slice(k, ROWS))
                 if out is not None and out.num_rows:
                     yield out
 
