@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, packing, quality, secrets, simhash, templates
+from agora.llm import bpe, packing, quality, repeats, secrets, simhash, templates, toxicity
 from agora.llm.words import read_documents
 
 
@@ -59,3 +59,19 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near duplicates it belongs to."""
     return simhash.groups(read_documents(spark, folder), shingle=4, radius=4)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. One fifth of the ids is held out from learning."""
+    docs = read_documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts and digest of every document after passages of 20 repeated words are removed."""
+    return repeats.remove(read_documents(spark, folder), length=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

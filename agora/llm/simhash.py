@@ -156,3 +156,11 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shin
              .select("bits", F.coalesce("root", "node").alias("component_id")))
     return (prints.join(named, "bits", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
+                         radius: int = 4) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, that of the smallest id."""
+    later = (groups(docs, id_col, text_col, shingle, radius).where("doc_id <> component_id")
+             .select(F.col("doc_id").alias("_id")).distinct())
+    return docs.join(later, docs[id_col] == later["_id"], "left_anti")

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # A word is a run of characters other than the space and the ASCII control blanks
 # \t \n \v \f \r: exactly what Python's ``bytes.split()`` gives for UTF-8 text.
@@ -34,7 +35,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def map_columns(df: DataFrame, build: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | None]],
-                schema: str) -> DataFrame:
+                schema: StructType | str) -> DataFrame:
     """Apply a function to every Arrow batch of ``df``.
 
     ``build`` runs once per task and returns the batch function, so that models and
