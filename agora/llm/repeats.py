@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.words import map_columns
-from agora.operators.iterate import shuffle_partitions
+from agora.operators.iterate import cut_lineage, shuffle_partitions
 
 PREFIX = 6
 COMMON = 20_000
@@ -238,7 +238,9 @@ def remove(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", leng
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     rows = anchor_rows(docs, length)
-    repeated = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored counts leave both sides of the join freshly shuffled, which lets Spark split
+    # the documents of a very common anchor over several tasks.
+    repeated = cut_lineage(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     anchors_of = (rows.join(repeated, "anchor").groupBy(F.col("doc_id").alias("_id"))
                   .agg(F.collect_list("anchor").alias("anchors"), F.collect_list("n").alias("counts")))
     # Both joins shuffle the texts the same way, so Spark does it once.
