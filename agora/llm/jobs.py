@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, packing, quality, repeats, secrets, simhash, templates, toxicity
+from agora.llm import attention, bpe, neighbours, packing, quality, repeats, secrets, simhash, templates, toxicity
 from agora.llm.words import read_documents
 
 
@@ -75,3 +75,16 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts and digest of every document after passages of 20 repeated words are removed."""
     return repeats.remove(read_documents(spark, folder), length=20).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by word frequency and by the attention model."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scored = attention.score(read_documents(spark, folder), held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

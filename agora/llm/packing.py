@@ -147,6 +147,17 @@ _MARKS = frozenset(".,;:!?")
 _tokens: dict[str, WordTokens] = {}
 
 
+def word_tokens(name: str = "word_bpe_49k.json", folder: str | None = None) -> WordTokens:
+    """The word cache of a tokenizer file, made once per Python process.
+
+    ``folder`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    if path not in _tokens:
+        _tokens[path] = WordTokens(path)
+    return _tokens[path]
+
+
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 2048,
          tokenizer: str = "word_bpe_49k.json", folder: str | None = None, end_id: int = 1) -> DataFrame:
     """Tokenise every document, append ``end_id`` and pack all tokens into sequences.
@@ -158,10 +169,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size:
     token. Repeated rows are packed as often as they occur, null ids stay null.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path = os.path.join(folder or os.environ["TOKENIZER_DIR"], tokenizer)
-        if path not in _tokens:
-            _tokens[path] = WordTokens(path)
-        tokens = _tokens[path]
+        tokens = word_tokens(tokenizer, folder)
         packer = Packer(size)
         first = TaskContext.get().partitionId() << 40
         end = np.array([end_id], np.uint32).tobytes()
