@@ -119,7 +119,7 @@ def frequency_biases(counts: np.ndarray) -> Params:
             "bias3": np.log(counts.reshape(-1, RADIX))}
 
 
-def fit(passages: Iterator[np.ndarray], start: Params, window: int, rate: float = 0.01, batch: int = 64) -> tuple[Params, int]:
+def fit(passages: Iterator[np.ndarray], start: Params, window: int, rate: float = 0.01, batch: int = 256) -> tuple[Params, int]:
     """Train on passages of ids in one pass (Adam); returns the parameters and the batches seen."""
     p = {k: v.copy() for k, v in start.items()}
     first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
@@ -228,13 +228,15 @@ def log_probabilities(p: Params, texts: list[np.ndarray], window: int, context:
 
 def _words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a block and their numbers by text. Hash zero is the end."""
-    words = Words([(t.as_py() or "").encode().lower() for t in rows["text"]])
-    return words.hash.view(np.int64), np.diff(words.first)
+    parts = [Words([(t.as_py() or "").encode().lower() for t in rows["text"][k:k + 200]])
+             for k in range(0, rows.num_rows, 200)]
+    return (np.concatenate([w.hash.view(np.int64) for w in parts]),
+            np.concatenate([np.diff(w.first) for w in parts]))
 
 
 def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
           tokenizer: str = "word_bpe_49k.json", folder: str | None = None, window: int = 32, context: int = 8,
-          block_chars: int = 12_000_000) -> DataFrame:
+          block_chars: int = 6_000_000) -> DataFrame:
     """Score every text by word frequency and by the attention model; only documents not ``held_out`` teach.
 
     Words count in lower case, each text ends with one end token, and a word never seen in
