@@ -58,3 +58,15 @@ def strip_prefix(col: Column | str, prefix: str) -> Column:
     """Remove one leading ``prefix``; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.startswith(prefix), F.substring(c, len(prefix) + 1, 1 << 30)).otherwise(c)
+
+
+def strict_json(value: str) -> Column:
+    """The JSON value of a text as a variant; null if the text is anything more or less.
+
+    The parser stops after the first value, so it reads the text as the first item of a
+    list whose second and last one is known.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(',"end"]')))
+    whole = ((F.try_variant_get(items, "$[1]", "string") == "end")
+             & F.variant_get(items, "$[2]", "variant").isNull())
+    return F.when(whole, F.variant_get(items, "$[0]", "variant"))

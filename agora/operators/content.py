@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.text import four_digit_year, is_blank, strip_prefix, ws_trim
-from agora.operators.changes import POST_TEXT_PATTERN
+from agora.operators.changes import BARRED_FROM_POSTS
 from agora.operators.chat import log_rows
 
 PROFILE_COLUMNS = ["user_id", "username", "hashtags", "linked_nconst", "profile_photo",
@@ -17,7 +17,7 @@ PROFILE_COLUMNS = ["user_id", "username", "hashtags", "linked_nconst", "profile_
 def validate_posts(posts: DataFrame) -> DataFrame:
     """``(post_id, is_valid, reject_reason)`` under the posting rule."""
     reason = (F.when(is_blank("text_content"), "blank")
-               .when(~F.col("text_content").rlike(POST_TEXT_PATTERN), "bad_characters"))
+               .when(F.col("text_content").rlike(BARRED_FROM_POSTS), "bad_characters"))
     return posts.select("post_id", reason.isNull().alias("is_valid"), reason.alias("reject_reason"))
 
 

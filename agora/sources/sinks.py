@@ -1,13 +1,15 @@
 """Result-table sinks.
 
-Jobs replace whole result tables (or append to them). A table lives in a
-folder of Parquet files; the folder is the ``target`` argument when given,
-otherwise ``<spark.sql.warehouse.dir>/<name>``, the session's shared output
-location.
+Every write goes to a new folder of Parquet files, ``<target>/<name>-<run>``, so that no
+job changes what an earlier result still reads. ``target`` defaults to
+``spark.sql.warehouse.dir``, the session's shared output location. Run names sort by time.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,10 +24,10 @@ def result_location(spark: SparkSession, name: str, target: str | None = None) -
     return f"{_strip_scheme(warehouse).rstrip('/')}/{name}"
 
 
-def write_table(df: DataFrame, name: str, target: str | None = None,
-                mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as table ``name`` (replace or append) and return it re-read."""
+def write_table(df: DataFrame, name: str, target: str | None = None) -> DataFrame:
+    """Write ``df`` as a new version of table ``name`` and return it re-read."""
     spark = df.sparkSession
-    path = result_location(spark, name, target)
-    df.write.mode(mode).parquet(path)
-    return spark.read.parquet(path)
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    path = f"{result_location(spark, name, target)}-{run}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

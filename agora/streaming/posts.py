@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.text import strict_json
+
 FEDERATED_TOPIC = "FederatedPosts"
 BLUESKY_TOPIC = "Bluesky-Kafka"
 # Our own site id; posts carrying it are echoes of what we published.
@@ -32,7 +34,7 @@ def federated_posts(raw: DataFrame, with_rejects: bool = False):
     ``attach`` may be a URL string or an object with a ``url``.
     """
     r = raw.where(F.col("topic") == FEDERATED_TOPIC).dropDuplicates(_KEYS)
-    v = F.try_parse_json("value")
+    v = strict_json("value")
     x = r.select(*_KEYS, v.alias("v"))
     pj = "$.post_json"
     required = [f"{pj}.{f}" for f in ("username", "post_text", "content_type", "source_site")]
@@ -65,7 +67,7 @@ def federated_posts(raw: DataFrame, with_rejects: bool = False):
 def bluesky_posts(raw: DataFrame, with_rejects: bool = False):
     """Normalise the second topic: flat record with ``author.displayName``."""
     r = raw.where(F.col("topic") == BLUESKY_TOPIC).dropDuplicates(_KEYS)
-    x = r.select(*_KEYS, F.try_parse_json("value").alias("v"))
+    x = r.select(*_KEYS, strict_json("value").alias("v"))
     is_obj = F.schema_of_variant(F.col("v")).startswith("OBJECT")
     complete = F.lit(True)
     for path in ("$.username", "$.post_text", "$.content_type", "$.source_site",

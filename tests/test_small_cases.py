@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from agora.functions.text import strict_json
 from agora.operators import chat, content, feed, graph, inference, tags
 from agora.operators.changes import toggle_likes
+from agora.sources.sinks import write_table
 from agora.sources.tables import SCHEMAS, conform
 
 
@@ -290,3 +292,21 @@ def test_numpy_top_k_steps_and_ties(monkeypatch, step):
     assert [ids[j] for j in got[0][0]] == [10, 20, 30] and list(got[0][1]) == [1.0, 1.0, 1.0]
     assert [ids[j] for j in got[1][0]] == [50, 20, 30]
     assert list(got[1][1]) == [0.0, 13.0, 13.0]
+
+
+def test_json_with_anything_after_it_is_rejected(spark):
+    # Deliberately damaged texts.
+    texts = ['{"a": 1}', '{"a": 1} junk', '{"a": 1', '1,"end"', "[1]", "", None, ' {"a": [2, "end"]} ']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.i for r in rows.where(strict_json("t").isNotNull()).orderBy("i").collect()] == [0, 4, 7]
+
+
+def test_post_ending_in_a_newline_is_invalid(spark):
+    posts = spark.createDataFrame([(1, "hello\n"), (2, "hello"), (3, "a\tb")], "post_id bigint, text_content string")
+    assert [r.post_id for r in content.validate_posts(posts).where("is_valid").collect()] == [2]
+
+
+def test_results_outlive_later_writes(spark, tmp_path):
+    first = write_table(spark.range(3), "numbers", str(tmp_path))
+    second = write_table(spark.range(5), "numbers", str(tmp_path))
+    assert (first.count(), second.count()) == (3, 5)
