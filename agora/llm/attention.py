@@ -1,10 +1,15 @@
 """Language-model scores from a small causal self-attention model, next to word frequencies.
 
-The model is plain numpy: one attention layer over subword ids and an output that spells
-the next id as three digits, so that a softmax over 37 values three times replaces one
-over the whole vocabulary. It is trained on a passage of every training document by a
-fixed number of workers whose parameters are averaged. Long texts are scored in windows
-that overlap: the first tokens of a window only give context, so each token counts once.
+The model is plain numpy: one attention layer over subword ids. Ids are numbered by their
+frequency in the corpus. The output first chooses one of 32 groups of 32 frequent ids, or
+the rest, and then an id within it; ids of the rest share what is left by frequency. So an
+id costs 65 outputs instead of the whole vocabulary.
+
+Every text of the training documents is tokenised and counted, and one window in five is
+trained on. A first worker finds a common starting point; then workers with a fixed share
+of the windows each go on from there and their parameters are averaged. Long texts are
+scored in windows that overlap: the first ids of a window only give context, so each id
+counts once.
 
 The frequency score needs the count of every word. Documents are dealt to blocks of a few
 million characters; only a block's distinct words travel, and return with their totals.
@@ -12,217 +17,281 @@ million characters; only a block's distinct words travel, and return with their
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.packing import word_tokens
 from agora.llm.repeats import Words
 from agora.operators.iterate import cut_lineage
 
-RADIX = 37
-WIDTH, HIDDEN = 16, 32
-END = 1  # id that begins and ends every text
+GROUP = 32
+COMMON = GROUP ** 2  # ids with an output of their own
+WIDTH, HIDDEN = 32, 64
+SHARE = 5  # one window in so many is trained on
+WORKER_WINDOWS = 20_000
+SLICE = 4096
 SCORES = ("doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 Params = dict[str, np.ndarray]
 
 
-def initial_params(window: int) -> Params:
-    """Random attention weights; outputs start at zero, as a uniform guess."""
+@lru_cache
+def _encoding(path: str):
+    """A byte-level BPE tokenizer from a file of ranks; its words begin with their blank."""
+    import tiktoken
+
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=r" ?\p{L}+| ?[^\p{L} ]+| ", mergeable_ranks=ranks, special_tokens={})
+
+
+class Subwords:
+    """Subword ids of texts in lower case, whatever blanks lie between their words.
+
+    The first id after those of the file begins and ends every text.
+    """
+
+    def __init__(self, name: str, folder: str | None):
+        self.encoding = _encoding(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+        self.end = self.encoding.n_vocab
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        words = b" ".join((text or "").encode().lower().split()).decode()
+        ids = self.encoding.encode_to_numpy(f" {words}") if words else []
+        return np.concatenate([[self.end], ids, [self.end]]).astype(np.int32)
+
+
+def numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place of every id by frequency, and the log frequencies by place: of groups and within them."""
+    order = np.argsort(-counts, kind="stable")
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order))
+    n = counts[order] + 0.02
+    groups = np.append(n[:COMMON].reshape(GROUP, GROUP).sum(axis=1), n[COMMON:].sum())
+    within = n / groups[np.minimum(np.arange(len(n)) // GROUP, GROUP)]
+    return places, np.log(groups / groups.sum()).astype(np.float32), np.log(within).astype(np.float32)
+
+
+def initial_params(window: int, groups: np.ndarray, within: np.ndarray) -> Params:
+    """Random attention weights; every id has its relative frequency, whatever the context."""
     rng = np.random.default_rng(5)
 
     def normal(*shape: int, scale: float = 0.3) -> np.ndarray:
         return (rng.standard_normal(shape) * scale).astype(np.float32)
 
-    zeros = {"out": (HIDDEN, 3 * RADIX), "bias1": (1, RADIX), "bias2": (RADIX, RADIX), "bias3": (RADIX ** 2, RADIX)}
-    return {"embed": normal(RADIX ** 3, WIDTH), "place": normal(window, WIDTH, scale=0.1),
+    return {"embed": normal(2 * COMMON, WIDTH), "place": normal(window, WIDTH, scale=0.1),
             "query": normal(WIDTH, WIDTH), "key": normal(WIDTH, WIDTH), "value": normal(WIDTH, WIDTH),
-            "hidden": normal(WIDTH, HIDDEN)} | {k: np.zeros(s, np.float32) for k, s in zeros.items()}
+            "hidden": normal(WIDTH, HIDDEN),
+            "group": np.zeros((HIDDEN, GROUP + 1), np.float32), "group_bias": groups,
+            "member": np.zeros((GROUP, HIDDEN, GROUP), np.float32), "member_bias": within[:COMMON].reshape(GROUP, GROUP)}
 
 
-def _digits(ids: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
-    """For each digit of the ids: the digits before it as one number, and the digit."""
-    high, middle = ids // RADIX ** 2, ids // RADIX
-    return (np.zeros_like(ids), high), (high, middle % RADIX), (middle, ids % RADIX)
+def _inputs(ids: np.ndarray) -> np.ndarray:
+    """Embedding rows: frequent ids have their own, the others share as many."""
+    return np.where(ids < COMMON, ids, COMMON + ids % COMMON)
 
 
 def _attend(p: Params, ids: np.ndarray) -> dict[str, np.ndarray]:
     """Masked self-attention over a batch of windows of ids."""
-    x = p["embed"][ids] + p["place"][:ids.shape[1]]
-    q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
-    s = q @ k.transpose(0, 2, 1) / np.float32(WIDTH ** 0.5)
-    s += np.triu(np.full(s.shape[1:], -1e9, np.float32), 1)
-    s -= s.max(axis=2, keepdims=True)
-    np.exp(s, out=s)
-    s /= s.sum(axis=2, keepdims=True)
-    return {"x": x, "q": q, "k": k, "v": v, "a": s, "h": x + s @ v}
-
-
-def _outputs(p: Params, g: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Natural log probability of each target, and the three softmaxes."""
-    logits = g @ p["out"]
-    total, soft = np.zeros(len(g)), []
-    row = np.arange(len(g))
-    for i, (before, digit) in enumerate(_digits(targets)):
-        z = logits[:, i * RADIX:(i + 1) * RADIX] + p[f"bias{i + 1}"][before]
-        z -= z.max(axis=1, keepdims=True)
-        e = np.exp(z)
-        norm = e.sum(axis=1, keepdims=True)
-        total += z[row, digit] - np.log(norm[:, 0])
-        soft.append(e / norm)
-    return total, soft
-
-
-def gradients(p: Params, ids: np.ndarray, targets: np.ndarray, mask: np.ndarray) -> tuple[float, Params]:
-    """Mean log probability of the unmasked targets and its gradient."""
+    size = ids.shape[1]
+    x = p["embed"][_inputs(ids)] + p["place"][:size]
+    flat = x.reshape(-1, WIDTH)
+    q, k, v = ((flat @ p[name]).reshape(x.shape) for name in ("query", "key", "value"))
+    a = q @ (k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5))
+    np.exp(np.minimum(a, 60, out=a), out=a)
+    a *= np.tri(size, dtype=np.float32)
+    a /= a @ np.ones((size, 1), np.float32)
+    return {"x": x, "q": q, "k": k, "v": v, "a": a, "h": x + a @ v}
+
+
+def _choose(z: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the chosen column of each row, and the softmax; overwrites ``z``."""
+    picked = z[np.arange(len(z)), chosen]
+    np.exp(np.minimum(z, 60, out=z), out=z)
+    norm = z @ np.ones((z.shape[1], 1), np.float32)
+    z /= norm
+    return np.minimum(picked, 60) - np.log(norm[:, 0]), z
+
+
+def _members(targets: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]:
+    """Group of every target, and the rows of each group of frequent ids."""
+    group = np.minimum(targets // GROUP, GROUP)
+    order = np.argsort(group, kind="stable")
+    bounds = np.searchsorted(group[order], np.arange(GROUP + 1))
+    return group, ((c, order[bounds[c]:bounds[c + 1]]) for c in range(GROUP) if bounds[c] < bounds[c + 1])
+
+
+def _outputs(p: Params, g: np.ndarray, targets: np.ndarray, within: np.ndarray) -> np.ndarray:
+    """Natural log probability of each target."""
+    group, members = _members(targets)
+    total, _ = _choose(g @ p["group"] + p["group_bias"], group)
+    rest = group == GROUP
+    total[rest] += within[targets[rest]]
+    for c, rows in members:
+        total[rows] += _choose(g[rows] @ p["member"][c] + p["member_bias"][c], targets[rows] % GROUP)[0]
+    return total
+
+
+def gradients(p: Params, ids: np.ndarray, targets: np.ndarray) -> Params:
+    """Gradient of the mean log probability of the targets."""
     t = _attend(p, ids)
-    h = t["h"].reshape(-1, WIDTH)
+    h, y = t["h"].reshape(-1, WIDTH), targets.ravel()
     z = h @ p["hidden"]
     g = np.maximum(z, 0)
-    y, weight = targets.ravel(), (mask.ravel() / mask.sum()).astype(np.float32)
-    total, soft = _outputs(p, g, y)
-    d: Params = {}
-    row = np.arange(len(y))
-    for i, (before, digit) in enumerate(_digits(y)):
-        s = -soft[i]
-        s[row, digit] += 1
-        soft[i] = s * weight[:, None]
-        d[f"bias{i + 1}"] = np.zeros_like(p[f"bias{i + 1}"])
-        np.add.at(d[f"bias{i + 1}"], before, soft[i])
-    dz = np.concatenate(soft, axis=1)
-    d["out"] = g.T @ dz
-    dg = (dz @ p["out"].T) * (z > 0)
+    d = {name: np.zeros_like(p[name]) for name in ("embed", "place", "member", "member_bias")}
+
+    def error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        _, soft = _choose(logits, chosen)
+        soft[np.arange(len(soft)), chosen] -= 1
+        soft *= np.float32(-1 / len(y))
+        return soft
+
+    group, members = _members(y)
+    e = error(g @ p["group"] + p["group_bias"], group)
+    d["group"], d["group_bias"], dg = g.T @ e, e.sum(axis=0), e @ p["group"].T
+    for c, rows in members:
+        own = g[rows]
+        e = error(own @ p["member"][c] + p["member_bias"][c], y[rows] % GROUP)
+        d["member"][c], d["member_bias"][c] = own.T @ e, e.sum(axis=0)
+        dg[rows] += e @ p["member"][c].T
+    dg *= z > 0
     d["hidden"] = h.T @ dg
     dh = (dg @ p["hidden"].T).reshape(t["h"].shape)
     da = dh @ t["v"].transpose(0, 2, 1)
-    ds = t["a"] * (da - (da * t["a"]).sum(axis=2, keepdims=True)) / np.float32(WIDTH ** 0.5)
+    ds = t["a"] * (da - (da * t["a"]).sum(axis=2, keepdims=True)) * np.float32(WIDTH ** -0.5)
     parts = {"query": ds @ t["k"], "key": ds.transpose(0, 2, 1) @ t["q"], "value": t["a"].transpose(0, 2, 1) @ dh}
-    dx = dh.copy()
+    dx = dh.reshape(-1, WIDTH).copy()
     for name, part in parts.items():
-        d[name] = np.einsum("btd,bte->de", t["x"], part)
+        part = part.reshape(-1, WIDTH)
+        d[name] = t["x"].reshape(-1, WIDTH).T @ part
         dx += part @ p[name].T
-    d["place"] = np.zeros_like(p["place"])
-    d["place"][:ids.shape[1]] = dx.sum(axis=0)
-    d["embed"] = np.zeros_like(p["embed"])
-    np.add.at(d["embed"], ids.ravel(), dx.reshape(-1, WIDTH))
-    return float(total @ weight), d
+    d["place"][:ids.shape[1]] = dx.reshape(t["x"].shape).sum(axis=0)
+    np.add.at(d["embed"], _inputs(ids).ravel(), dx)
+    return d
 
 
-def frequency_biases(counts: np.ndarray) -> Params:
-    """Output biases that give every id its relative frequency, whatever the context."""
-    counts = counts.reshape(RADIX, RADIX, RADIX) + 0.02
-    return {"bias1": np.log(counts.sum(axis=(1, 2)))[None], "bias2": np.log(counts.sum(axis=2)),
-            "bias3": np.log(counts.reshape(-1, RADIX))}
-
-
-def fit(passages: Iterator[np.ndarray], start: Params, window: int, rate: float = 0.01, batch: int = 256) -> tuple[Params, int]:
-    """Train on passages of ids in one pass (Adam); returns the parameters and the batches seen."""
+def fit(windows: np.ndarray, start: Params, rate: float = 0.01, batch: int = 64) -> Params:
+    """Train on windows of ids in one pass (Adam, with a rate that falls to zero)."""
     p = {k: v.copy() for k, v in start.items()}
     first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    steps, rows = 0, []
-
-    def learn() -> None:
-        nonlocal steps
-        steps += 1
-        size = max(map(len, rows))
-        grid = np.zeros((len(rows), size), np.int64)
-        mask = np.zeros((len(rows), size))
-        for i, r in enumerate(rows):
-            grid[i, :len(r)], mask[i, :len(r)] = r, 1
-        _, d = gradients(p, grid[:, :-1], grid[:, 1:], mask[:, 1:])
-        for k, g in d.items():
+    steps = -(-len(windows) // batch)
+    for step in range(steps):
+        rows = windows[step * batch:(step + 1) * batch]
+        now = rate * min(1.0, 2 - 2 * step / steps)
+        for k, g in gradients(p, rows[:, :-1], rows[:, 1:]).items():
             first[k] += 0.1 * (g - first[k])
             second[k] += 0.01 * (g * g - second[k])
-            p[k] += rate * (first[k] / (1 - 0.9 ** steps)) / (np.sqrt(second[k] / (1 - 0.99 ** steps)) + 1e-8)
-        rows.clear()
-
-    for ids in passages:
-        for k in range(0, len(ids) - 1, window):
-            rows.append(ids[k:k + window + 1])
-            if len(rows) == batch:
-                learn()
-    if rows:
-        learn()
-    return p, steps
-
-
-def train(docs: DataFrame, tokenizer: str, folder: str | None, window: int, workers: int = 12,
-          passage: int = 500) -> Params:
-    """Average the parameters of ``workers`` models, each trained on its share of the documents.
-
-    From every document comes one passage of ``passage`` characters at a place chosen by
-    hash, so what is learned from grows with the corpus. The models start from the
-    frequencies of all ids in these passages, of which the driver gets one row per id.
+            p[k] += np.float32(now / (1 - 0.9 ** (step + 1))) * first[k] / (
+                np.sqrt(second[k] / np.float32(1 - 0.99 ** (step + 1))) + np.float32(1e-8))
+    return p
+
+
+def windows_and_counts(docs: DataFrame, tokenizer: str, folder: str | None, window: int) -> DataFrame:
+    """Tokenise whole texts: training windows (``mark``, ``ids``) and counts (``id``, ``n``), stored in one pass.
+
+    The texts of a task make one stream of ids, cut into windows of ``window`` + 1. Of these
+    every fifth is kept for training; all ids are counted.
     """
-    room = F.greatest(F.length("text") - passage, F.lit(0)) + 1
-    part = F.substring("text", F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1, F.lit(passage))
-    chosen = (docs.where("text <> ''").select(part.alias("text"),
-                                              F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(workers)).alias("worker")))
-
-    def passages(texts: pa.ChunkedArray | pa.Array) -> Iterator[np.ndarray]:
-        tokens = word_tokens(tokenizer, folder)
-        return (np.concatenate([[END], np.frombuffer(tokens.encode(t.as_py()), np.uint32), [END]]).astype(np.int64)
-                for t in texts)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(RADIX ** 3, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                counts += np.bincount(np.concatenate([ids[1:] for ids in passages(batch["text"])]),
-                                      minlength=len(counts))
+    names = ["mark", "ids", "id", "n"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords(tokenizer, folder)
+        counts = np.zeros(subwords.end + 1, np.int64)
+        left = np.zeros(0, np.int32)
+        cut, mark = 0, TaskContext.get().partitionId() << 32
+        for whole in batches:
+            for k in range(0, whole.num_rows, 200):
+                ids = np.concatenate([subwords(t.as_py())[1:] for t in whole["text"][k:k + 200]])
+                counts += np.bincount(ids, minlength=len(counts))
+                stream = np.concatenate([left, ids])
+                full = len(stream) - len(stream) % (window + 1)
+                left = stream[full:]
+                grid = stream[:full].reshape(-1, window + 1)
+                chosen = grid[-cut % SHARE::SHARE]
+                cut += len(grid)
+                yield pa.record_batch([pa.array(mark + np.arange(len(chosen))), pa.array([r.tobytes() for r in chosen], pa.binary()),
+                                       pa.nulls(len(chosen), pa.int64()), pa.nulls(len(chosen), pa.int64())], names)
+                mark += len(chosen)
         seen = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
+        yield pa.record_batch([pa.nulls(len(seen), pa.int64()), pa.nulls(len(seen), pa.binary()),
+                               pa.array(seen), pa.array(counts[seen])], names)
 
-    counts = np.zeros(RADIX ** 3)
-    for row in chosen.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect():
-        counts[row.id] = row.n
-    start = initial_params(window) | {k: v.astype(np.float32) for k, v in frequency_biases(counts).items()}
+    return cut_lineage(docs.select("text").mapInArrow(run, "mark bigint, ids binary, id bigint, n bigint"))
 
-    def run(rows: pa.Table) -> pa.Table:
-        p, steps = fit(passages(rows["text"]), start, window)
-        names = [*p]
-        return pa.table([names, [p[n].ravel().astype("<f4").tobytes() for n in names], [steps] * len(names)],
-                        ["name", "data", "steps"])
 
-    def mean(rows: pa.Table) -> pa.Table:
-        weights = rows["steps"].to_numpy().astype(float)
-        total = sum(w * np.frombuffer(x.as_py(), "<f4") for w, x in zip(weights, rows["data"], strict=True))
-        return pa.table([rows["name"][:1], [(total / weights.sum()).astype("<f4").tobytes()]], ["name", "data"])
+def learn(rows: DataFrame, start: Params, places: np.ndarray, window: int) -> Params:
+    """Go on from ``start`` with every worker's windows (``worker``, ``mark``, ``ids``); the average of all."""
+    def run(own: pa.Table) -> pa.Table:
+        ids = b"".join(own.sort_by("mark")["ids"].to_pylist())
+        windows = places[np.frombuffer(ids, np.int32).reshape(-1, window + 1)]
+        p = fit(np.random.default_rng(7).permutation(windows), start)
+        flat = np.concatenate([p[name].ravel() for name in start])
+        cuts = np.arange(0, len(flat), SLICE)
+        return pa.table([pa.array(cuts), [flat[k:k + SLICE].tobytes() for k in cuts]], ["slice", "data"])
 
-    fitted = (chosen.groupBy("worker").applyInArrow(run, "name string, data binary, steps bigint")
-              .groupBy("name").applyInArrow(mean, "name string, data binary").collect())
-    return start | {r.name: np.frombuffer(r.data, "<f4").reshape(start[r.name].shape) for r in fitted}
+    def mean(parts: pa.Table) -> pa.Table:
+        data = np.mean([np.frombuffer(d, np.float32) for d in parts["data"].to_pylist()], axis=0, dtype=float)
+        return pa.table([parts["slice"][:1], [data.astype(np.float32).tobytes()]], ["slice", "data"])
+
+    slices = (rows.groupBy("worker").applyInArrow(run, "slice bigint, data binary")
+              .groupBy("slice").applyInArrow(mean, "slice bigint, data binary").collect())
+    if not slices:
+        return start
+    flat = np.frombuffer(b"".join(r.data for r in sorted(slices, key=lambda r: r.slice)), np.float32)
+    ends = np.cumsum([v.size for v in start.values()])[:-1]
+    return {k: x.reshape(start[k].shape) for k, x in zip(start, np.split(flat, ends), strict=True)}
+
+
+def train(docs: DataFrame, tokenizer: str, folder: str | None, window: int) -> tuple[Params, np.ndarray, np.ndarray]:
+    """Parameters, place of every id by frequency and log frequencies within groups, from ``docs``.
+
+    The driver gets one count for each id of the tokenizer and one set of parameters,
+    whatever the size of the corpus. Without a single full window the model stays at the
+    frequencies.
+    """
+    stored = windows_and_counts(docs, tokenizer, folder, window)
+    counts = np.zeros(Subwords(tokenizer, folder).end + 1)
+    for row in stored.where("id is not null").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        counts[row.id] = row.n
+    places, groups, within = numbered(counts)
+    params = initial_params(window, groups, within)
+    rows = stored.where("mark is not null")
+    workers = rows.count() // WORKER_WINDOWS + 1
+    rows = rows.select(F.pmod(F.xxhash64("mark"), F.lit(workers)).alias("worker"), "mark", "ids")
+    for part in (rows.where("worker = 0"), rows):
+        params = learn(part, params, places, window)
+    return params, places, within
 
 
-def log_probabilities(p: Params, texts: list[np.ndarray], window: int, context: int) -> np.ndarray:
-    """Log10 probability of each id sequence, end included.
+def log_probabilities(p: Params, within: np.ndarray, texts: list[np.ndarray], window: int, context: int) -> np.ndarray:
+    """Log10 probability of each sequence of ids after its first one.
 
-    Inputs are cut every ``window - context`` ids. From the second window on the first
+    Windows begin every ``window - context`` ids. From the second window on the first
     ``context`` places are only attended to.
     """
-    step = window - context
     rows, owners, skips = [], [], []
     for i, ids in enumerate(texts):
-        ids = np.concatenate([[END], ids, [END]]).astype(np.int64)
-        for at in range(0, max(1, len(ids) - 1 - context), step):
+        for at in range(0, max(1, len(ids) - 1 - context), window - context):
             rows.append(ids[at:at + window + 1])
             owners.append(i)
             skips.append(context if at else 0)
     out = np.zeros(len(texts))
-    for k in range(0, len(rows), 256):
-        part = rows[k:k + 256]
+    for k in range(0, len(rows), 512):
+        part = rows[k:k + 512]
         sizes = np.array([len(r) for r in part])
-        grid = np.zeros((len(part), sizes.max()), np.int64)
+        grid = np.zeros((len(part), sizes.max()), np.int32)
         place = np.arange(grid.shape[1])
         grid[place < sizes[:, None]] = np.concatenate(part)
-        wanted = (place[:-1] >= np.array(skips[k:k + 256])[:, None]) & (place[:-1] < sizes[:, None] - 1)
+        wanted = (place[:-1] >= np.array(skips[k:k + 512])[:, None]) & (place[:-1] < sizes[:, None] - 1)
         hidden = np.maximum(_attend(p, grid[:, :-1])["h"][wanted] @ p["hidden"], 0)
-        total, _ = _outputs(p, hidden, grid[:, 1:][wanted])
-        out += np.bincount(np.array(owners[k:k + 256])[np.nonzero(wanted)[0]], total, len(texts))
+        total = _outputs(p, hidden, grid[:, 1:][wanted], within)
+        out += np.bincount(np.array(owners[k:k + 512])[np.nonzero(wanted)[0]], total, len(texts))
     return out / np.log(10)
 
 
@@ -235,7 +304,7 @@ def _words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-          tokenizer: str = "word_bpe_49k.json", folder: str | None = None, window: int = 32, context: int = 8,
+          tokenizer: str = "byte_bpe_50k.tiktoken", folder: str | None = None, window: int = 32, context: int = 4,
           block_chars: int = 6_000_000) -> DataFrame:
     """Score every text by word frequency and by the attention model; only documents not ``held_out`` teach.
 
@@ -246,7 +315,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                        held_out.alias("held_out"))
-    params = train(docs.where(~F.col("held_out")), tokenizer, folder, window)
+    params, places, within = train(docs.where(~F.col("held_out")), tokenizer, folder, window)
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(chars // block_chars + 1)).cast("int"))
 
@@ -279,10 +348,10 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         owner = np.repeat(np.arange(len(sizes)), sizes)
         scale = n_train + 0.5 * (n_distinct + 1)
         base = np.bincount(owner, np.log10((n + 0.5) / scale), len(sizes)) + np.log10((end + 0.5) / scale)
-        tokens = word_tokens(tokenizer, folder)
+        subwords = Subwords(tokenizer, folder)
         own = np.concatenate([log_probabilities(
-            params, [np.frombuffer(tokens.encode(t.as_py() or ""), np.uint32) for t in rows["text"][k:k + 200]],
-            window, context) for k in range(0, len(sizes), 200)])
+            params, within, [places[subwords(t.as_py())] for t in rows["text"][k:k + 200]], window, context)
+            for k in range(0, len(sizes), 200)])
         return pa.table([rows["doc_id"], pa.array(sizes + 1), pa.array(
             np.bincount(owner, n > 0, len(sizes)).astype(np.int64) + int(end > 0)),
             pa.array(np.full(len(sizes), n_train, np.int64)), pa.array(base), pa.array(own)], names)
