@@ -183,14 +183,14 @@ FACE_SCHEMA = ("image_path string, face_id string, face_no int, confidence doubl
 
 def embed_faces(images: DataFrame, detector_factory: Callable[[], Callable],
                 path_col: str = "path", content_col: str = "content",
-                min_confidence: float = 0.5, max_faces: int = 1) -> DataFrame:
+                min_confidence: float = 0.5, max_faces: int | None = None) -> DataFrame:
     """One row per detected face: ``(image_path, face_id, face_no, confidence, embedding, error)``.
 
     images: one row per image with its bytes (``content.read_blobs`` gives
     this layout). The detector is built once per task; called on one image's
     bytes it returns ``(confidence, embedding)`` pairs in its own order. Faces
-    below ``min_confidence`` are dropped, the first ``max_faces`` kept and
-    numbered from 1 (``face_id`` is ``<image_path>-<n>``); an image without a
+    below ``min_confidence`` are dropped, the others (at most ``max_faces``, if
+    given) numbered from 1 (``face_id`` is ``<image_path>-<n>``); an image without a
     face gives no row. An image the detector fails on gives one row with the
     error and no face, and the other images go on.
     """

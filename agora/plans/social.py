@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.text import leading_int
-from agora.operators import changes, chat, content, feed, vectors
+from agora.operators import changes, chat, content, feed, graph, vectors
 from agora.operators.ids import assign_ids
 from agora.operators.inference import answer_questions as answer_prompts
 from agora.operators.inference import embed_texts
@@ -73,6 +73,13 @@ def online_friends(spark: SparkSession, base: str) -> DataFrame:
     return feed.online_friends(t.friends, t.users, chat.presence(t.user_actions))
 
 
+def friends_page(spark: SparkSession, base: str) -> DataFrame:
+    """All friends and suggested friends of every user, each marked online or offline."""
+    t = Tables(spark, base)
+    suggestions = graph.named_recommendations(graph.friend_recommendations(t.friends), t.users)
+    return feed.friends_page(feed.friend_lists(t.friends, t.users), suggestions, chat.presence(t.user_actions))
+
+
 # Chat -------------------------------------------------------------------------
 
 def room_rosters(spark: SparkSession, base: str) -> DataFrame:
@@ -357,6 +364,12 @@ def face_collection(spark: SparkSession, base: str) -> DataFrame:
     return vectors.face_collection(Tables(spark, base).face_vectors)
 
 
+def scan_photo_objects(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored photo object with its key, length and bytes."""
+    return Tables(spark, base).photo_objects.select(
+        F.col("object_key").alias("key"), F.length("content").cast("bigint").alias("length"), "content")
+
+
 def text_neighbours(spark: SparkSession, base: str) -> DataFrame:
     return vectors.text_neighbours(Tables(spark, base).embeddings)
 

@@ -59,6 +59,8 @@ def scoped(name: str, base: str) -> str:
 
 
 def checkpoint_location(spark: SparkSession, job: str, checkpoint: str | None) -> str:
+    """Where a job keeps its progress: by default one place for each pair of input and output,
+    so that a new output folder starts from the first record."""
     if checkpoint:
         return checkpoint
     return os.path.join(ensure_checkpoint_dir(spark), "streams", job)
@@ -102,7 +104,7 @@ def ingest_post_stream(spark: SparkSession, base: str, target: str | None = None
         stored = _stored(spark, out, STORED_POST)
         keys = ["topic", "kafka_partition", "kafka_offset"]
         fresh = good.join(stored.select(*keys), keys, "left_anti").persist()
-        bad.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
+        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         accounts = _stored(spark, created, "user_id bigint, username string")
         new, known = ensure_users(users.select("user_id", "username").unionByName(accounts),
                                   fresh.select(F.col("source").alias("username")))
@@ -121,7 +123,7 @@ def ingest_post_stream(spark: SparkSession, base: str, target: str | None = None
         fresh.unpersist()
 
     _run(table_stream(spark, base, "post_stream").writeStream.foreachBatch(batch),
-         checkpoint_location(spark, scoped("ingest_post_stream", base), checkpoint))
+         checkpoint_location(spark, scoped("ingest_post_stream", f"{base} {out}"), checkpoint))
     return _stored(spark, out, STORED_POST)
 
 
@@ -157,10 +159,10 @@ def store_chat_messages(spark: SparkSession, base: str, target: str | None = Non
         good, bad = chat_messages(df, users)
         stored = _stored(spark, out, STORED_MESSAGE)
         good.join(stored.select("seq"), "seq", "left_anti").write.mode("append").parquet(out)
-        bad.write.mode("append").parquet(quarantine)
+        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
 
     _run(table_stream(spark, base, "user_actions").writeStream.foreachBatch(batch),
-         checkpoint_location(spark, scoped("store_chat_messages", base), checkpoint))
+         checkpoint_location(spark, scoped("store_chat_messages", f"{base} {out}"), checkpoint))
     return _stored(spark, out, STORED_MESSAGE)
 
 
@@ -202,7 +204,7 @@ def presence_stream(spark: SparkSession, base: str, target: str | None = None,
 
     state = presence_state(table_stream(spark, base, "user_actions"))
     _run(state.writeStream.outputMode("complete").foreachBatch(batch),
-         checkpoint_location(spark, scoped("presence", base), checkpoint))
+         checkpoint_location(spark, scoped("presence", f"{base} {out}"), checkpoint))
     return _stored(spark, out, "user_id bigint, socket_id string")
 
 
@@ -223,5 +225,5 @@ def latest_messages_stream(spark: SparkSession, base: str, target: str | None =
         df.write.mode("overwrite").parquet(out)
 
     _run(latest.writeStream.outputMode("complete").foreachBatch(batch),
-         checkpoint_location(spark, scoped("latest_messages", base), checkpoint))
+         checkpoint_location(spark, scoped("latest_messages", f"{base} {out}"), checkpoint))
     return _stored(spark, out, "room_id bigint, " + STORED_MESSAGE.replace("room_id bigint, ", ""))

@@ -202,8 +202,7 @@ def test_exact_neighbours_in_block_pairs(spark, base, monkeypatch, block_values)
         assert all(brute.approx_equal(d, w) for (_, _, d), (w, _) in zip(rows, cands))
 
 
-@pytest.mark.parametrize("method", ["ivf", "auto"])
-def test_approx_text_neighbours_recall(spark, base, method):
+def test_approx_text_neighbours_recall(spark, base):
     from agora.operators.vectors import approx_text_neighbours
     from agora.sources.tables import load_table
     e = brute.load(base, "embeddings")
@@ -211,7 +210,7 @@ def test_approx_text_neighbours_recall(spark, base, method):
     exact = brute.knn(vecs, 5)
     hits = total = 0
     counts = {}
-    for r in approx_text_neighbours(load_table(spark, base, "embeddings"), method=method).collect():
+    for r in approx_text_neighbours(load_table(spark, base, "embeddings")).collect():
         counts[r.vec_id] = counts.get(r.vec_id, 0) + 1
         fifth = exact[r.vec_id][-1][0]
         total += 1

@@ -310,3 +310,20 @@ def test_results_outlive_later_writes(spark, tmp_path):
     first = write_table(spark.range(3), "numbers", str(tmp_path))
     second = write_table(spark.range(5), "numbers", str(tmp_path))
     assert (first.count(), second.count()) == (3, 5)
+
+
+def test_friends_page_keeps_offline_people(spark):
+    from agora.operators import feed
+    friends = spark.createDataFrame([(1, 2, "bo"), (1, 3, None)], "user_id long, friend_id long, username string")
+    suggested = spark.createDataFrame([(1, 4, "di", 2)], "user_id long, recommendation long, username string, strength long")
+    online = spark.createDataFrame([(3, "s1"), (9, "s2")], "user_id long, socket_id string")
+    assert sorted(map(tuple, feed.friends_page(friends, suggested, online).collect())) == [
+        (1, "friend", 2, "bo", False), (1, "friend", 3, None, True), (1, "suggestion", 4, "di", False)]
+
+
+def test_photo_objects_are_read_whole(spark, tmp_path):
+    from agora.plans import social
+    spark.createDataFrame([("a b.png", bytearray(b"xyz")), ("_c", bytearray())],
+                          "object_key string, content binary").write.parquet(f"{tmp_path}/photo_objects.parquet")
+    assert sorted((r.key, r.length, bytes(r.content)) for r in social.scan_photo_objects(spark, str(tmp_path)).collect()) == [
+        ("_c", 0, b""), ("a b.png", 3, b"xyz")]

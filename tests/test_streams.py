@@ -73,3 +73,9 @@ def test_ingested_posts_across_restart(spark, sf001):
     top = pq.read_table(os.path.join(sf001, "posts.parquet")).column("post_id").to_pylist()
     assert len(set(ids)) == len(ids) and min(ids) > max(top)
     assert len({r.user_id for r in rows if r.source == "BlueSky"}) == 1
+
+
+def test_second_output_folder_starts_from_the_first_record(spark, sf001):
+    counts = {job(spark, sf001, target=tempfile.mkdtemp(prefix="agora-stream-out-")).count()
+              for job in (jobs.presence_stream,) for _ in range(2)}
+    assert len(counts) == 1 and counts.pop() > 0
