@@ -272,6 +272,31 @@ def record_invites(verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pending, rejected
 
 
+def answer_invites(verdicts: DataFrame, accepts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted invites and those still pending, with invites and answers taken in log order.
+
+    ``accepts`` has ``seq``, ``sender_id`` and ``receiver_id``. For each sender and receiver
+    one invite is pending at a time: the earliest valid one since the last accept. An accept
+    uses it up, which leaves room for the next invite; without a pending invite it does
+    nothing. Accepted: (``seq`` of the accept, both users, ``room_id``).
+    """
+    users = ["sender_id", "receiver_id"]
+    events = (verdicts.where("is_valid").select("seq", *users, "room_id", F.lit(True).alias("invite"))
+              .unionByName(accepts.select("seq", *users, F.lit(None).cast("bigint").alias("room_id"),
+                                          F.lit(False).alias("invite"))))
+    pair = Window.partitionBy(*users)
+    order = pair.orderBy("seq")
+    told = events.withColumn("waiting", F.coalesce(F.lag("invite").over(order), F.lit(False)))
+    opened = F.when(F.col("invite") & ~F.col("waiting"), F.struct("seq", "room_id"))
+    told = (told.withColumn("opened", opened)
+            .withColumn("current", F.last("opened", ignorenulls=True).over(order))
+            .withColumn("answered", F.max(F.when(~F.col("invite"), F.col("seq"))).over(pair)))
+    accepted = told.where(~F.col("invite") & F.col("waiting")).select("seq", *users, "current.room_id")
+    pending = (told.where(F.col("opened").isNotNull() & (F.coalesce("answered", F.lit(-1)) < F.col("seq")))
+               .select(*users, "room_id", "seq"))
+    return accepted, pending
+
+
 def mark_group_rooms(rooms: DataFrame, pending: DataFrame) -> DataFrame:
     """Rooms named by a pending invite become group chats."""
     named = pending.where(F.col("room_id").isNotNull()).select("room_id").distinct() \

@@ -134,20 +134,15 @@ def accept_invites(spark: SparkSession, base: str, target: str | None = None) ->
     """Accepted invitations: new two-person rooms or receivers added to rooms.
 
     An accept_invite request (receiver = user_id, inviter = target_id) needs a
-    pending invite recorded earlier in the log; the earliest accept consumes it.
-    Returns one row per accepted request with the room it joined.
+    pending invite recorded earlier in the log and uses it up, so the same user can
+    be invited again. Returns one row per accepted request with the room it joined.
     """
     t = Tables(spark, base)
     verdicts = chat.validate_invites(chat.invites(t.user_actions), t.chat_members)
-    pending, _ = chat.record_invites(verdicts)
     acc = (chat.log_rows(t.user_actions, "accept_invite")
-           .select(F.col("seq").alias("accept_seq"), F.col("user_id").alias("receiver_id"),
-                   F.col("target_id").alias("sender_id")))
-    matched = (acc.join(pending, ["sender_id", "receiver_id"])
-                  .where(F.col("accept_seq") > F.col("seq")))
-    first = matched.groupBy("sender_id", "receiver_id").agg(
-        F.min_by(F.struct("accept_seq", "room_id"), "accept_seq").alias("a"))
-    first = first.select("sender_id", "receiver_id", "a.accept_seq", "a.room_id")
+           .select("seq", F.col("user_id").alias("receiver_id"), F.col("target_id").alias("sender_id")))
+    accepted, pending = chat.answer_invites(verdicts, acc)
+    first = accepted.withColumnRenamed("seq", "accept_seq")
     top_room = t.chat_rooms.agg(F.max("room_id")).first()[0] or 0
     fresh = assign_ids(first.where(F.col("room_id").isNull()), "accept_seq", top_room, "new_room")
     names = t.users.select(F.col("user_id").alias("sender_id"), F.col("username").alias("sender_name"))
@@ -170,8 +165,7 @@ def accept_invites(spark: SparkSession, base: str, target: str | None = None) ->
                    .dropDuplicates(["room_id", "user_id"]))
     write_table(t.chat_rooms.unionByName(new_rooms), "chat_rooms", target)
     write_table(t.chat_members.unionByName(new_members), "chat_members", target)
-    write_table(pending.join(first.select("sender_id", "receiver_id"), ["sender_id", "receiver_id"],
-                             "left_anti"), "chat_invites", target)
+    write_table(pending, "chat_invites", target)
     return joined.select(F.col("accept_seq").alias("seq"), "sender_id", "receiver_id", "room_id",
                          "created")
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from agora.functions.text import strict_json
 from agora.operators import chat, content, feed, graph, inference, tags
 from agora.operators.changes import toggle_likes
+from agora.operators.pairs import join_in_blocks
+from agora.plans import social
 from agora.sources.sinks import write_table
 from agora.sources.tables import SCHEMAS, conform
 
@@ -327,3 +329,37 @@ def test_photo_objects_are_read_whole(spark, tmp_path):
                           "object_key string, content binary").write.parquet(f"{tmp_path}/photo_objects.parquet")
     assert sorted((r.key, r.length, bytes(r.content)) for r in social.scan_photo_objects(spark, str(tmp_path)).collect()) == [
         ("_c", 0, b""), ("a b.png", 3, b"xyz")]
+
+
+def test_join_in_blocks_equals_plain_join(spark):
+    # Key 1 is popular on both sides, key 2 on one, key 3 on neither; repeated rows and null keys too.
+    left = [(1, i) for i in range(25)] + [(2, 1), (3, 1), (3, 1), (None, 1), (4, 1)]
+    right = [(1, i) for i in range(17)] + [(2, i) for i in range(12)] + [(3, 5), (None, 5), (5, 5)]
+    a, b = spark.createDataFrame(left, "k bigint, x bigint"), spark.createDataFrame(right, "k bigint, y bigint")
+    want = sorted((k, x, y) for k, x in left for j, y in right if k is not None and k == j)
+    for rows in (1, 4, 1000):
+        assert sorted(map(tuple, join_in_blocks(a, b, "k", rows).collect())) == want
+
+
+def test_an_answered_invite_leaves_room_for_the_next(spark):
+    # (seq, sender, receiver, room); the second invite comes while the first is pending.
+    verdicts = spark.createDataFrame(
+        [(1, 5, 6, None, True, None), (2, 5, 6, 7, True, None), (4, 5, 6, 8, True, None), (7, 5, 6, 9, True, None),
+         (1, 6, 5, None, False, "chat_exists"), (9, 1, 2, None, True, None)],
+        "seq bigint, sender_id bigint, receiver_id bigint, room_id bigint, is_valid boolean, reason string")
+    accepts = spark.createDataFrame([(3, 5, 6), (5, 5, 6), (6, 5, 6), (2, 6, 5), (8, 1, 2)],
+                                    "seq bigint, sender_id bigint, receiver_id bigint")
+    accepted, pending = chat.answer_invites(verdicts, accepts)
+    assert sorted(map(tuple, accepted.collect())) == [(3, 5, 6, None), (5, 5, 6, 8)]
+    assert sorted(map(tuple, pending.collect())) == [(1, 2, None, 9), (5, 6, 9, 7)]
+
+
+def test_accept_invites_joins_rooms_in_log_order(spark, tmp_path):
+    log = actions(spark, [(1, "send_invite", 1, None, None, 2), (2, "accept_invite", 2, None, None, 1),
+                          (3, "invite_to_group", 1, None, "10", 2), (4, "accept_invite", 2, None, None, 1)])
+    log.write.parquet(f"{tmp_path}/user_actions.parquet")
+    for name, rows in {"users": [], "chat_rooms": [(10, "Hiking", True)],
+                       "chat_members": [(10, 1, None), (10, 3, None)]}.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = social.accept_invites(spark, str(tmp_path), target=f"{tmp_path}/out")
+    assert sorted(map(tuple, got.collect())) == [(2, 1, 2, 11, True), (4, 1, 2, 10, False)]
