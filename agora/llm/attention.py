@@ -111,30 +111,35 @@ def _attend(p: Params, ids: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _choose(z: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of the chosen column of each row, and the softmax; overwrites ``z``."""
+    """Log probability of the chosen column of each row, and the sum of each row; ``z`` becomes its exponential."""
+    np.minimum(z, 60, out=z)
     picked = z[np.arange(len(z)), chosen]
-    np.exp(np.minimum(z, 60, out=z), out=z)
-    norm = z @ np.ones((z.shape[1], 1), np.float32)
-    z /= norm
-    return np.minimum(picked, 60) - np.log(norm[:, 0]), z
+    np.exp(z, out=z)
+    total = z @ np.ones((z.shape[1], 1), np.float32)
+    return picked - np.log(total[:, 0]), total
 
 
-def _members(targets: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]:
-    """Group of every target, and the rows of each group of frequent ids."""
-    group = np.minimum(targets // GROUP, GROUP)
-    order = np.argsort(group, kind="stable")
-    bounds = np.searchsorted(group[order], np.arange(GROUP + 1))
-    return group, ((c, order[bounds[c]:bounds[c + 1]]) for c in range(GROUP) if bounds[c] < bounds[c + 1])
+def _members(p: Params, g: np.ndarray, targets: np.ndarray):
+    """Group of every target and, for targets with an output of their own, sorted by group: their rows,
+    the bounds of the groups, what the outputs see, and the outputs."""
+    group = np.minimum(targets // GROUP, GROUP).astype(np.uint8)
+    bounds = np.append(0, np.cumsum(np.bincount(group, minlength=GROUP + 1)[:GROUP]))
+    rows = np.argsort(group, kind="stable")[:bounds[-1]]
+    own = g[rows]
+    z = np.empty((len(rows), GROUP), g.dtype)
+    for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        np.matmul(own[a:b], p["member"][c], out=z[a:b])
+        z[a:b] += p["member_bias"][c]
+    return group, rows, bounds, own, z
 
 
 def _outputs(p: Params, g: np.ndarray, targets: np.ndarray, within: np.ndarray) -> np.ndarray:
     """Natural log probability of each target."""
-    group, members = _members(targets)
+    group, rows, _, _, z = _members(p, g, targets)
     total, _ = _choose(g @ p["group"] + p["group_bias"], group)
     rest = group == GROUP
     total[rest] += within[targets[rest]]
-    for c, rows in members:
-        total[rows] += _choose(g[rows] @ p["member"][c] + p["member_bias"][c], targets[rows] % GROUP)[0]
+    total[rows] += _choose(z, targets[rows] % GROUP)[0]
     return total
 
 
@@ -142,25 +147,27 @@ def gradients(p: Params, ids: np.ndarray, targets: np.ndarray) -> Params:
     """Gradient of the mean log probability of the targets."""
     t = _attend(p, ids)
     h, y = t["h"].reshape(-1, WIDTH), targets.ravel()
-    z = h @ p["hidden"]
-    g = np.maximum(z, 0)
+    hidden = h @ p["hidden"]
+    g = np.maximum(hidden, 0)
     d = {name: np.zeros_like(p[name]) for name in ("embed", "place", "member", "member_bias")}
 
     def error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        _, soft = _choose(logits, chosen)
-        soft[np.arange(len(soft)), chosen] -= 1
-        soft *= np.float32(-1 / len(y))
-        return soft
+        _, total = _choose(logits, chosen)
+        logits /= total
+        logits[np.arange(len(logits)), chosen] -= 1
+        logits *= np.float32(-1 / len(y))
+        return logits
 
-    group, members = _members(y)
+    group, rows, bounds, own, z = _members(p, g, y)
     e = error(g @ p["group"] + p["group_bias"], group)
     d["group"], d["group_bias"], dg = g.T @ e, e.sum(axis=0), e @ p["group"].T
-    for c, rows in members:
-        own = g[rows]
-        e = error(own @ p["member"][c] + p["member_bias"][c], y[rows] % GROUP)
-        d["member"][c], d["member_bias"][c] = own.T @ e, e.sum(axis=0)
-        dg[rows] += e @ p["member"][c].T
-    dg *= z > 0
+    e = error(z, y[rows] % GROUP)
+    back = np.empty_like(own)
+    for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        d["member"][c], d["member_bias"][c] = own[a:b].T @ e[a:b], e[a:b].sum(axis=0)
+        np.matmul(e[a:b], p["member"][c].T, out=back[a:b])
+    dg[rows] += back
+    dg *= hidden > 0
     d["hidden"] = h.T @ dg
     dh = (dg @ p["hidden"].T).reshape(t["h"].shape)
     da = dh @ t["v"].transpose(0, 2, 1)
@@ -172,7 +179,10 @@ def gradients(p: Params, ids: np.ndarray, targets: np.ndarray) -> Params:
         d[name] = t["x"].reshape(-1, WIDTH).T @ part
         dx += part @ p[name].T
     d["place"][:ids.shape[1]] = dx.reshape(t["x"].shape).sum(axis=0)
-    np.add.at(d["embed"], _inputs(ids).ravel(), dx)
+    used = _inputs(ids).ravel()
+    order = np.argsort(used, kind="stable")
+    which, first = np.unique(used[order], return_index=True)
+    d["embed"][which] = np.add.reduceat(dx[order], first, axis=0)
     return d
 
 
