@@ -5,8 +5,7 @@ frequency in the corpus. The output first chooses one of 32 groups of 32 frequen
 the rest, and then an id within it; ids of the rest share what is left by frequency. So an
 id costs 65 outputs instead of the whole vocabulary.
 
-Every text of the training documents is tokenised and counted, and one window in five is
-trained on. A first worker finds a common starting point; then workers with a fixed share
+Every text of the training documents is tokenised, counted and trained on. A first worker finds a common starting point; then workers with a fixed share
 of the windows each go on from there and their parameters are averaged. Long texts are
 scored in windows that overlap: the first ids of a window only give context, so each id
 counts once.
@@ -34,7 +33,6 @@ from agora.operators.iterate import cut_lineage
 GROUP = 32
 COMMON = GROUP ** 2  # ids with an output of their own
 WIDTH, HIDDEN = 32, 64
-SHARE = 5  # one window in so many is trained on
 WORKER_WINDOWS = 20_000
 SLICE = 4096
 SCORES = ("doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
@@ -205,29 +203,36 @@ def fit(windows: np.ndarray, start: Params, rate: float = 0.01, batch: int = 64)
 def windows_and_counts(docs: DataFrame, tokenizer: str, folder: str | None, window: int) -> DataFrame:
     """Tokenise whole texts: training windows (``mark``, ``ids``) and counts (``id``, ``n``), stored in one pass.
 
-    The texts of a task make one stream of ids, cut into windows of ``window`` + 1. Of these
-    every fifth is kept for training; all ids are counted.
+    The texts of a task make one stream of ids. Each window of ``window`` + 1 begins with the
+    last id of the one before, so that every id is predicted; the last window reaches back
+    as far as it needs to be full. Windows are stored in the smallest type that holds every id.
     """
     names = ["mark", "ids", "id", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(tokenizer, folder)
         counts = np.zeros(subwords.end + 1, np.int64)
-        left = np.zeros(0, np.int32)
-        cut, mark = 0, TaskContext.get().partitionId() << 32
+        stream = np.zeros(0, np.min_scalar_type(subwords.end))
+        at, mark = 0, TaskContext.get().partitionId() << 32
+
+        def cut(starts: np.ndarray) -> pa.RecordBatch:
+            grid = stream[starts[:, None] + np.arange(window + 1)]
+            return pa.record_batch([pa.array(mark + np.arange(len(grid))), pa.array([r.tobytes() for r in grid], pa.binary()),
+                                    pa.nulls(len(grid), pa.int64()), pa.nulls(len(grid), pa.int64())], names)
+
         for whole in batches:
             for k in range(0, whole.num_rows, 200):
                 ids = np.concatenate([subwords(t.as_py())[1:] for t in whole["text"][k:k + 200]])
                 counts += np.bincount(ids, minlength=len(counts))
-                stream = np.concatenate([left, ids])
-                full = len(stream) - len(stream) % (window + 1)
-                left = stream[full:]
-                grid = stream[:full].reshape(-1, window + 1)
-                chosen = grid[-cut % SHARE::SHARE]
-                cut += len(grid)
-                yield pa.record_batch([pa.array(mark + np.arange(len(chosen))), pa.array([r.tobytes() for r in chosen], pa.binary()),
-                                       pa.nulls(len(chosen), pa.int64()), pa.nulls(len(chosen), pa.int64())], names)
-                mark += len(chosen)
+                # What is cut already stays for one window, in case the last one reaches back.
+                stream = np.concatenate([stream[max(0, at - window):], ids.astype(stream.dtype)])
+                at = min(at, window)
+                starts = np.arange(at, len(stream) - window, window)
+                yield cut(starts)
+                at += window * len(starts)
+                mark += len(starts)
+        if at + 1 < len(stream) and len(stream) > window:
+            yield cut(np.array([len(stream) - window - 1]))
         seen = np.flatnonzero(counts)
         yield pa.record_batch([pa.nulls(len(seen), pa.int64()), pa.nulls(len(seen), pa.binary()),
                                pa.array(seen), pa.array(counts[seen])], names)
@@ -239,7 +244,7 @@ def learn(rows: DataFrame, start: Params, places: np.ndarray, window: int) -> Pa
     """Go on from ``start`` with every worker's windows (``worker``, ``mark``, ``ids``); the average of all."""
     def run(own: pa.Table) -> pa.Table:
         ids = b"".join(own.sort_by("mark")["ids"].to_pylist())
-        windows = places[np.frombuffer(ids, np.int32).reshape(-1, window + 1)]
+        windows = places[np.frombuffer(ids, np.min_scalar_type(len(places) - 1)).reshape(-1, window + 1)]
         p = fit(np.random.default_rng(7).permutation(windows), start)
         flat = np.concatenate([p[name].ravel() for name in start])
         cuts = np.arange(0, len(flat), SLICE)
