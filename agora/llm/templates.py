@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.llm.words import BLANKS
 from agora.operators.iterate import cut_lineage
 
 
@@ -21,7 +22,8 @@ def line_leaves(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     the whole generalised line).
     """
     lines = docs.select(F.col(id_col), F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line"))
-    general = F.btrim(F.regexp_replace("line", r"[0-9][^\x20\x09-\x0D]*", "<*>"), F.lit(" \t\r"))
+    spaced = F.btrim(F.regexp_replace("line", BLANKS, " "))
+    general = F.regexp_replace(spaced, "[0-9][^ ]*", "<*>")
     return (lines.select(id_col, "line_no", general.alias("line"))
             .where("line <> ''")
             .select(id_col, "line_no",
@@ -29,28 +31,26 @@ def line_leaves(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     F.substring_index("line", " ", depth).alias("lead"), F.xxhash64("line").alias("rest")))
 
 
-def recurring_lines(leaves: DataFrame, id_col: str = "doc_id", min_docs: int = 3, min_words: int = 3) -> DataFrame:
+def recurring_lines(leaves: DataFrame, id_col: str = "doc_id", min_docs: int = 3) -> DataFrame:
     """Lines to drop: (id, ``line_no``) of every line of a recurring template but its first.
 
     Templates are counted with partial aggregation, so one found in a third of all
-    documents costs no task more than the others. Shorter lines than ``min_words`` say
-    too little to be boilerplate.
+    documents costs no task more than the others.
     """
     path = ["n_words", "lead", "rest"]
-    long_enough = leaves.where(F.col("n_words") >= min_words)
-    per_document = long_enough.groupBy(*path, id_col).agg(F.min("line_no").alias("line_no"))
+    per_document = leaves.groupBy(*path, id_col).agg(F.min("line_no").alias("line_no"))
     templates = (per_document.groupBy(*path)
                  .agg(F.count(F.lit(1)).alias("n_docs"), F.min(F.struct(id_col, "line_no")).alias("first"))
                  .where(F.col("n_docs") >= min_docs))
     # Stored templates leave both join sides freshly shuffled, which lets Spark split the
     # lines of a very common template over several tasks.
-    return (long_enough.join(cut_lineage(templates), path)
+    return (leaves.join(cut_lineage(templates), path)
             .where(~F.struct(id_col, "line_no").eqNullSafe(F.col("first")))
             .select(id_col, "line_no"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 3,
-                         min_docs: int = 3, min_words: int = 3) -> DataFrame:
+                         min_docs: int = 3) -> DataFrame:
     """``docs`` without lines whose template recurs in at least ``min_docs`` documents.
 
     The first such line (smallest id, then line) stays, so no content is lost. Adds
@@ -60,7 +60,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     parsed once.
     """
     leaves = cut_lineage(line_leaves(docs, id_col, text_col, depth))
-    drops = (recurring_lines(leaves, id_col, min_docs, min_words)
+    drops = (recurring_lines(leaves, id_col, min_docs)
              .groupBy(F.col(id_col).alias("_id")).agg(F.collect_set("line_no").alias("_drop")))
     lines = F.split(text_col, "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_drop"))
