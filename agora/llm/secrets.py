@@ -48,7 +48,7 @@ PARTS = [
          value_group=1, min_length=3, completed_by=("secret",)),
     Part("endpoint", "endpoint", r"""(?i:https?|ftp|jdbc:[a-z]+|postgres|mysql|redis|amqp)://[^\s"'<>]+""",
          completed_by=("secret",)),
-    Part("opaque", "secret", r"(?<![A-Za-z0-9+/_])[A-Za-z0-9+/_]{32,128}+(?![A-Za-z0-9+/_])",
+    Part("opaque", "secret", r"(?<![A-Za-z0-9+/_])[A-Za-z0-9+/_]{32,}+(?![A-Za-z0-9+/_])",
          needs=("[0-9]", "[A-Z]", "[a-z]"), completed_by=("identifier", "endpoint")),
 ]
 KINDS = [p.kind for p in PARTS]
