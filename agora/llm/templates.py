@@ -1,34 +1,68 @@
 """Line dedup with a log-template tree: boilerplate lines that recur across documents go.
 
 A line is parsed to a fixed depth: first by its number of words, then by its leading
-words, then by the rest. Variable fields, words holding a digit such as page numbers,
-dates or ids, are generalised to ``<*>``, so "Page 3 of 17" and "Page 4 of 20" reach the
-same leaf. A leaf met in several documents is a recurring template.
+words. Words holding a digit, such as page numbers, dates or ids, are ``<*>`` from the
+start, so "Page 3 of 17" and "Page 4 of 20" are one template. Within a leaf of the tree,
+places where many different words stand, such as names or months, become ``<*>`` too. A
+template met in several documents recurs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.words import BLANKS
 from agora.operators.iterate import cut_lineage
 
+PLACES = 8  # places of a line, after its leading words, that are compared one by one
+
 
 def line_leaves(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 3) -> DataFrame:
-    """Every line with a word: (id, ``line_no``) and its path in the tree.
+    """Every line with a word: (id, ``line_no``) and its template.
 
-    The path is ``n_words``, ``lead`` (the first ``depth`` words) and ``rest`` (a hash of
-    the whole generalised line).
+    That is ``n_words`` and ``lead`` (the first ``depth`` words), which make a leaf, and
+    ``rest``: a hash for each of the other words or, in longer lines, for each of
+    ``PLACES`` runs of them.
     """
     lines = docs.select(F.col(id_col), F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line"))
     spaced = F.btrim(F.regexp_replace("line", BLANKS, " "))
-    general = F.regexp_replace(spaced, "[0-9][^ ]*", "<*>")
+    general = F.regexp_replace(spaced, "(^| )[^ 0-9]*+[0-9][^ ]*", "$1<*>")
+    words, n = F.col("words"), F.size("words")
+    rest = F.transform(F.sequence(F.lit(0), F.least(n - depth, F.lit(PLACES)) - 1), lambda i: F.xxhash64(F.slice(
+        words, _run_start(n, i, depth) + 1, _run_start(n, i + 1, depth) - _run_start(n, i, depth))))
     return (lines.select(id_col, "line_no", general.alias("line"))
             .where("line <> ''")
-            .select(id_col, "line_no",
-                    (F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1).alias("n_words"),
-                    F.substring_index("line", " ", depth).alias("lead"), F.xxhash64("line").alias("rest")))
+            .select(id_col, "line_no", F.split("line", " ").alias("words"))
+            .select(id_col, "line_no", n.alias("n_words"), F.array_join(F.slice(words, 1, depth), " ").alias("lead"),
+                    F.when(n > depth, rest).otherwise(F.array().cast("array<bigint>")).alias("rest")))
+
+
+def _run_start(n_words: Column, i: Column, depth: int) -> Column:
+    """Number of words before the run ``i`` of a line's ``rest``."""
+    runs = F.least(n_words - depth, F.lit(PLACES))
+    return (depth + F.floor(i * (n_words - depth) / runs)).cast("int")
+
+
+def with_open_places(leaves: DataFrame, depth: int = 3, min_docs: int = 3) -> DataFrame:
+    """Lines of leaves with open places: those where many different words stand. These become zero in ``rest``.
+
+    A place is open if at least ``min_docs`` different words, or runs of words, stand there.
+    Lines of a leaf whose open places hold over a third of the words have too little in
+    common to be one template; they are left out, as are leaves without an open place.
+    """
+    leaf = ["n_words", "lead"]
+    lines = leaves.where(F.size("rest") > 0).select(*leaf, "rest").distinct()
+    mixed = lines.groupBy(*leaf).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs).select(leaf)
+    n = F.col("n_words")
+    open_words = F.aggregate("open", F.lit(0), lambda a, i: a + _run_start(n, i + 1, depth) - _run_start(n, i, depth))
+    places = cut_lineage(
+        lines.join(mixed, leaf, "left_semi").select(*leaf, F.posexplode("rest").alias("place", "word")).distinct()
+        .groupBy(*leaf, "place").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs)
+        .groupBy(*leaf).agg(F.collect_set("place").alias("open")).where(3 * open_words <= n))
+    return (leaves.join(places, leaf)
+            .withColumn("rest", F.transform("rest", lambda x, i: F.when(F.array_contains("open", i), 0).otherwise(x)))
+            .drop("open"))
 
 
 def recurring_lines(leaves: DataFrame, id_col: str = "doc_id", min_docs: int = 3) -> DataFrame:
@@ -61,6 +95,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     leaves = cut_lineage(line_leaves(docs, id_col, text_col, depth))
     drops = (recurring_lines(leaves, id_col, min_docs)
+             .unionByName(recurring_lines(with_open_places(leaves, depth, min_docs), id_col, min_docs))
              .groupBy(F.col(id_col).alias("_id")).agg(F.collect_set("line_no").alias("_drop")))
     lines = F.split(text_col, "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_drop"))
