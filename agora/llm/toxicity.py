@@ -2,8 +2,9 @@
 
 Writers hide insults behind digits and signs ("1d!0t"), spaced letters ("i d i o t") and
 drawn-out ones ("idiooot"). Such words are read as the output of a noisy channel: every
-character may stand for several letters or for none, and a Viterbi search finds the
-reading that a character language model of the corpus likes best. The restored words are
+character may stand for several letters or for none, a space between single letters for a
+word's end or for nothing, and a Viterbi search finds the reading that a character
+language model of the corpus likes best. The restored words are
 then scored by how much more often they, or their beginnings, occur in toxic documents.
 """
 
@@ -29,7 +30,7 @@ READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b
 SEPARATORS = frozenset(".-_'~")
 _ENDS = " .,;:!?\"'()[]{}<>#*$%&|-_=+~"
 _DISGUISED = re.compile(r"[^\W\d_][.\-_~][^\W\d_]|[0-9@$!|+€*(]|(.)\1\1")
-_SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+_SPACED = re.compile(r"""(?<!\S)["'(\[]*\S(?: \S){2,}[.,;:!?"')\]]*(?!\S)""")
 
 _SIZE = len(LETTERS) + 1
 _CODES = np.zeros(0x180, np.int64)
@@ -70,28 +71,35 @@ class Restorer:
         second = pairs / pairs.sum(axis=1, keepdims=True)
         third = (counts + 20 * second[None]) / (counts.sum(axis=2, keepdims=True) + 20)
         self.cost = (bonus + np.log(third)).astype(np.float32)
+        self.bonus = bonus
 
     def restore(self, word: str) -> str:
-        """The likeliest reading of a word."""
-        paths = {(0, 0): (0.0, "")}
+        """The likeliest reading of a word, or of several words whose letters are spaced out."""
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for char, run in groupby(word):
             n = len([*run])
             if char in SEPARATORS:
                 continue
             letters = READINGS.get(char, char)
-            options = [c * k for c in letters for k in ((n,) if n < 3 else (1, 2))]
-            following: dict[tuple[int, int], tuple[float, str]] = {}
+            options = ["", " "] if char == " " else [c * k for c in letters for k in ((n,) if n < 3 else (1, 2))]
+            following: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (value, text) in paths.items():
                 for option in options:
-                    x, y, total = a, b, value
+                    # All readings have the same letters, so a word's end earns no bonus.
+                    x, y, total = a, b, value - self.bonus * (option == " ")
                     for c in option:
                         z = int(_CODES[ord(c)]) if ord(c) < len(_CODES) else 0
                         total += self.cost[x, y, z]
                         x, y = y, z
                     if (x, y) not in following or following[x, y][0] < total:
-                        following[x, y] = (total, text + option)
+                        following[x, y] = (total, (text, option))
             paths = following
-        return max((value + self.cost[a, b, 0], text) for (a, b), (value, text) in paths.items())[1]
+        _, (_, text) = max(paths.items(), key=lambda p: p[1][0] + self.cost[*p[0], 0])
+        parts = []
+        while text:
+            text, option = text
+            parts.append(option)
+        return "".join(reversed(parts))
 
 
 def features(word: str) -> list[str]:
@@ -122,9 +130,14 @@ class WordScores(dict):
         return value
 
     def words(self, text: str) -> set[str]:
-        """Distinct words of a text, with spaced-out letters also joined."""
+        """Distinct words of a text, with spaced-out letters also joined: all of them, and as the words they make up."""
         text = text.lower()
-        return {*text.split(), *(m.replace(" ", "") for m in _SPACED.findall(text))}
+        found = {*text.split()}
+        for run in _SPACED.findall(text):
+            found.add(run.replace(" ", ""))
+            for letters in {run.rstrip(".,;:!? "), run.strip(_ENDS)}:
+                found.update(self.restorer.restore(letters).split())
+        return found
 
     def evidence(self, text: str) -> list[float]:
         """The three highest word scores of a text, and their sum."""
