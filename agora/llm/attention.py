@@ -2,8 +2,9 @@
 
 The model is plain numpy: one attention layer over subword ids. Ids are numbered by their
 frequency in the corpus. The output first chooses one of 32 groups of 32 frequent ids, or
-the rest, and then an id within it; ids of the rest share what is left by frequency. So an
-id costs 65 outputs instead of the whole vocabulary.
+the rest, and then an id within it. The rest has groups of its own, chosen from a narrower
+view of the context. So an id costs a few hundred outputs at most instead of the whole
+vocabulary.
 
 Every text of the training documents is tokenised, counted and trained on. A first worker finds a common starting point; then workers with a fixed share
 of the windows each go on from there and their parameters are averaged. Long texts are
@@ -31,8 +32,8 @@ from agora.llm.repeats import Words
 from agora.operators.iterate import cut_lineage
 
 GROUP = 32
-COMMON = GROUP ** 2  # ids with an output of their own
-WIDTH, HIDDEN = 32, 64
+COMMON = GROUP ** 2  # frequent ids
+WIDTH, HIDDEN, NARROW = 32, 64, 8
 WORKER_WINDOWS = 20_000
 SLICE = 4096
 SCORES = ("doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
@@ -83,11 +84,19 @@ def initial_params(window: int, groups: np.ndarray, within: np.ndarray) -> Param
     def normal(*shape: int, scale: float = 0.3) -> np.ndarray:
         return (rng.standard_normal(shape) * scale).astype(np.float32)
 
+    side = max(1, int(np.ceil(np.sqrt(len(within) - COMMON))))
+    rare = np.full(side ** 2, -60, np.float32)
+    rare[:len(within) - COMMON] = within[COMMON:]
+    rare = rare.reshape(side, side)
+    rare_groups = np.log(np.exp(rare).sum(axis=1))
     return {"embed": normal(2 * COMMON, WIDTH), "place": normal(window, WIDTH, scale=0.1),
             "query": normal(WIDTH, WIDTH), "key": normal(WIDTH, WIDTH), "value": normal(WIDTH, WIDTH),
             "hidden": normal(WIDTH, HIDDEN),
             "group": np.zeros((HIDDEN, GROUP + 1), np.float32), "group_bias": groups,
-            "member": np.zeros((GROUP, HIDDEN, GROUP), np.float32), "member_bias": within[:COMMON].reshape(GROUP, GROUP)}
+            "member": np.zeros((GROUP, HIDDEN, GROUP), np.float32), "member_bias": within[:COMMON].reshape(GROUP, GROUP),
+            "narrow": normal(HIDDEN, NARROW, scale=0.1),
+            "rare_group": np.zeros((NARROW, side), np.float32), "rare_group_bias": rare_groups,
+            "rare": np.zeros((side, NARROW, side), np.float32), "rare_bias": rare - rare_groups[:, None]}
 
 
 def _inputs(ids: np.ndarray) -> np.ndarray:
@@ -117,27 +126,40 @@ def _choose(z: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return picked - np.log(total[:, 0]), total
 
 
-def _members(p: Params, g: np.ndarray, targets: np.ndarray):
-    """Group of every target and, for targets with an output of their own, sorted by group: their rows,
-    the bounds of the groups, what the outputs see, and the outputs."""
-    group = np.minimum(targets // GROUP, GROUP).astype(np.uint8)
-    bounds = np.append(0, np.cumsum(np.bincount(group, minlength=GROUP + 1)[:GROUP]))
+def _members(weights: np.ndarray, biases: np.ndarray, g: np.ndarray, group: np.ndarray):
+    """Outputs within the group of each row of ``g``; rows beyond the last group have none.
+
+    Returns the rows sorted by group, the bounds of the groups, what the outputs see, and the outputs.
+    """
+    bounds = np.append(0, np.cumsum(np.bincount(group, minlength=len(weights) + 1)[:len(weights)]))
     rows = np.argsort(group, kind="stable")[:bounds[-1]]
     own = g[rows]
-    z = np.empty((len(rows), GROUP), g.dtype)
-    for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-        np.matmul(own[a:b], p["member"][c], out=z[a:b])
-        z[a:b] += p["member_bias"][c]
-    return group, rows, bounds, own, z
+    z = np.empty((len(rows), weights.shape[2]), g.dtype)
+    for c in np.flatnonzero(np.diff(bounds)):
+        a, b = bounds[c:c + 2]
+        np.matmul(own[a:b], weights[c], out=z[a:b])
+        z[a:b] += biases[c]
+    return rows, bounds, own, z
+
+
+def _paths(p: Params, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Group of every target; which targets are rare, their groups and their places in these."""
+    group = np.minimum(targets // GROUP, GROUP).astype(np.uint8)
+    rare = np.flatnonzero(group == GROUP)
+    rare_group, place = np.divmod(targets[rare] - COMMON, len(p["rare"]))
+    return group, rare, rare_group.astype(np.uint16), place
 
 
-def _outputs(p: Params, g: np.ndarray, targets: np.ndarray, within: np.ndarray) -> np.ndarray:
+def _outputs(p: Params, g: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log probability of each target."""
-    group, rows, _, _, z = _members(p, g, targets)
+    group, rare, rare_group, place = _paths(p, targets)
     total, _ = _choose(g @ p["group"] + p["group_bias"], group)
-    rest = group == GROUP
-    total[rest] += within[targets[rest]]
+    rows, _, _, z = _members(p["member"], p["member_bias"], g, group)
     total[rows] += _choose(z, targets[rows] % GROUP)[0]
+    narrow = g[rare] @ p["narrow"]
+    total[rare] += _choose(narrow @ p["rare_group"] + p["rare_group_bias"], rare_group)[0]
+    rows, _, _, z = _members(p["rare"], p["rare_bias"], narrow, rare_group)
+    total[rare[rows]] += _choose(z, place[rows])[0]
     return total
 
 
@@ -147,7 +169,7 @@ def gradients(p: Params, ids: np.ndarray, targets: np.ndarray) -> Params:
     h, y = t["h"].reshape(-1, WIDTH), targets.ravel()
     hidden = h @ p["hidden"]
     g = np.maximum(hidden, 0)
-    d = {name: np.zeros_like(p[name]) for name in ("embed", "place", "member", "member_bias")}
+    d = {name: np.zeros_like(p[name]) for name in ("embed", "place", "member", "member_bias", "rare", "rare_bias")}
 
     def error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         _, total = _choose(logits, chosen)
@@ -156,15 +178,27 @@ def gradients(p: Params, ids: np.ndarray, targets: np.ndarray) -> Params:
         logits *= np.float32(-1 / len(y))
         return logits
 
-    group, rows, bounds, own, z = _members(p, g, y)
-    e = error(g @ p["group"] + p["group_bias"], group)
-    d["group"], d["group_bias"], dg = g.T @ e, e.sum(axis=0), e @ p["group"].T
-    e = error(z, y[rows] % GROUP)
-    back = np.empty_like(own)
-    for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-        d["member"][c], d["member_bias"][c] = own[a:b].T @ e[a:b], e[a:b].sum(axis=0)
-        np.matmul(e[a:b], p["member"][c].T, out=back[a:b])
-    dg[rows] += back
+    def choose_group(g: np.ndarray, name: str, group: np.ndarray) -> np.ndarray:
+        e = error(g @ p[name] + p[f"{name}_bias"], group)
+        d[name], d[f"{name}_bias"] = g.T @ e, e.sum(axis=0)
+        return e @ p[name].T
+
+    def choose_member(g: np.ndarray, name: str, group: np.ndarray, place: np.ndarray) -> np.ndarray:
+        rows, bounds, own, z = _members(p[name], p[f"{name}_bias"], g, group)
+        e = error(z, place[rows])
+        back = np.zeros_like(g)
+        for c in np.flatnonzero(np.diff(bounds)):
+            a, b = bounds[c:c + 2]
+            d[name][c], d[f"{name}_bias"][c] = own[a:b].T @ e[a:b], e[a:b].sum(axis=0)
+            back[rows[a:b]] = e[a:b] @ p[name][c].T
+        return back
+
+    group, rare, rare_group, place = _paths(p, y)
+    dg = choose_group(g, "group", group) + choose_member(g, "member", group, y % GROUP)
+    narrow = g[rare] @ p["narrow"]
+    dn = choose_group(narrow, "rare_group", rare_group) + choose_member(narrow, "rare", rare_group, place)
+    d["narrow"] = g[rare].T @ dn
+    dg[rare] += dn @ p["narrow"].T
     dg *= hidden > 0
     d["hidden"] = h.T @ dg
     dh = (dg @ p["hidden"].T).reshape(t["h"].shape)
@@ -185,7 +219,11 @@ def gradients(p: Params, ids: np.ndarray, targets: np.ndarray) -> Params:
 
 
 def fit(windows: np.ndarray, start: Params, rate: float = 0.01, batch: int = 64) -> Params:
-    """Train on windows of ids in one pass (Adam, with a rate that falls to zero)."""
+    """Train on windows of ids in one pass (Adam, with a rate that falls to zero).
+
+    Outputs of rare ids share one scale of steps: with a scale each, the many small steps
+    down between two uses of an id would outweigh the step up.
+    """
     p = {k: v.copy() for k, v in start.items()}
     first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     steps = -(-len(windows) // batch)
@@ -194,7 +232,7 @@ def fit(windows: np.ndarray, start: Params, rate: float = 0.01, batch: int = 64)
         now = rate * min(1.0, 2 - 2 * step / steps)
         for k, g in gradients(p, rows[:, :-1], rows[:, 1:]).items():
             first[k] += 0.1 * (g - first[k])
-            second[k] += 0.01 * (g * g - second[k])
+            second[k] += 0.01 * ((np.mean(g * g) if k.startswith("rare") else g * g) - second[k])
             p[k] += np.float32(now / (1 - 0.9 ** (step + 1))) * first[k] / (
                 np.sqrt(second[k] / np.float32(1 - 0.99 ** (step + 1))) + np.float32(1e-8))
     return p
@@ -263,8 +301,8 @@ def learn(rows: DataFrame, start: Params, places: np.ndarray, window: int) -> Pa
     return {k: x.reshape(start[k].shape) for k, x in zip(start, np.split(flat, ends), strict=True)}
 
 
-def train(docs: DataFrame, tokenizer: str, folder: str | None, window: int) -> tuple[Params, np.ndarray, np.ndarray]:
-    """Parameters, place of every id by frequency and log frequencies within groups, from ``docs``.
+def train(docs: DataFrame, tokenizer: str, folder: str | None, window: int) -> tuple[Params, np.ndarray]:
+    """Parameters and place of every id by frequency, from ``docs``.
 
     The driver gets one count for each id of the tokenizer and one set of parameters,
     whatever the size of the corpus. Without a single full window the model stays at the
@@ -281,10 +319,10 @@ def train(docs: DataFrame, tokenizer: str, folder: str | None, window: int) -> t
     rows = rows.select(F.pmod(F.xxhash64("mark"), F.lit(workers)).alias("worker"), "mark", "ids")
     for part in (rows.where("worker = 0"), rows):
         params = learn(part, params, places, window)
-    return params, places, within
+    return params, places
 
 
-def log_probabilities(p: Params, within: np.ndarray, texts: list[np.ndarray], window: int, context: int) -> np.ndarray:
+def log_probabilities(p: Params, texts: list[np.ndarray], window: int, context: int) -> np.ndarray:
     """Log10 probability of each sequence of ids after its first one.
 
     Windows begin every ``window - context`` ids. From the second window on the first
@@ -305,7 +343,7 @@ def log_probabilities(p: Params, within: np.ndarray, texts: list[np.ndarray], wi
         grid[place < sizes[:, None]] = np.concatenate(part)
         wanted = (place[:-1] >= np.array(skips[k:k + 512])[:, None]) & (place[:-1] < sizes[:, None] - 1)
         hidden = np.maximum(_attend(p, grid[:, :-1])["h"][wanted] @ p["hidden"], 0)
-        total = _outputs(p, hidden, grid[:, 1:][wanted], within)
+        total = _outputs(p, hidden, grid[:, 1:][wanted])
         out += np.bincount(np.array(owners[k:k + 512])[np.nonzero(wanted)[0]], total, len(texts))
     return out / np.log(10)
 
@@ -319,7 +357,7 @@ def _words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-          tokenizer: str = "byte_bpe_50k.tiktoken", folder: str | None = None, window: int = 32, context: int = 4,
+          tokenizer: str = "byte_bpe_50k.tiktoken", folder: str | None = None, window: int = 32, context: int = 16,
           block_chars: int = 6_000_000) -> DataFrame:
     """Score every text by word frequency and by the attention model; only documents not ``held_out`` teach.
 
@@ -330,7 +368,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                        held_out.alias("held_out"))
-    params, places, within = train(docs.where(~F.col("held_out")), tokenizer, folder, window)
+    params, places = train(docs.where(~F.col("held_out")), tokenizer, folder, window)
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(chars // block_chars + 1)).cast("int"))
 
@@ -365,7 +403,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         base = np.bincount(owner, np.log10((n + 0.5) / scale), len(sizes)) + np.log10((end + 0.5) / scale)
         subwords = Subwords(tokenizer, folder)
         own = np.concatenate([log_probabilities(
-            params, within, [places[subwords(t.as_py())] for t in rows["text"][k:k + 200]], window, context)
+            params, [places[subwords(t.as_py())] for t in rows["text"][k:k + 200]], window, context)
             for k in range(0, len(sizes), 200)])
         return pa.table([rows["doc_id"], pa.array(sizes + 1), pa.array(
             np.bincount(owner, n > 0, len(sizes)).astype(np.int64) + int(end > 0)),
