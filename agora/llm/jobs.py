@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import attention, bpe, neighbours, packing, quality, repeats, secrets, simhash, templates, toxicity
+from agora.llm import (attention, bpe, licenses, neighbours, packing, quality, repeats, reversed_search, secrets,
+                       simhash, templates, toxicity)
 from agora.llm.words import read_documents
 
 
@@ -88,3 +89,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     scored = attention.score(read_documents(spark, folder), held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that fit the words of each benchmark item best."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text")
+    return reversed_search.search(read_documents(spark, folder), items, k=10)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or carries."""
+    return licenses.summary(licenses.scan(read_documents(spark, folder)))

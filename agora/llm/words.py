@@ -14,6 +14,15 @@ from pyspark.sql.types import StructType
 BLANKS = r"[\x20\x09-\x0D]+"
 ROWS = 500
 
+# A term is a run of ASCII letters, digits and characters beyond ASCII. In UTF-8 these are
+# the bytes kept here; all others become spaces. Only A-Z are lower-cased.
+_TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+
+
+def terms(text: bytes) -> list[bytes]:
+    """Lower-case terms of a UTF-8 text, in order, without the marks between them."""
+    return text.translate(_TERM_BYTES).split()
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a snapshot folder: document id and whole text."""
