@@ -130,7 +130,7 @@ class WordTokens(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.cache_size:
             self.clear()
-        if word[-1:] in _MARKS and word[:-1].isalpha():
+        if word[-1:] in _MARKS and word[:-1].isalpha() and word[:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and not word.islower() and word.isalpha():
             ids = self[word.lower()]
