@@ -123,6 +123,27 @@ def room_history(messages: DataFrame, users: DataFrame) -> DataFrame:
                             "content", "sent_at"))
 
 
+def open_rooms(actions: DataFrame) -> DataFrame:
+    """The room that each user last wrote to: ``(requester_id, room_id)``."""
+    return (log_rows(actions, "send_message").select("seq", F.col("user_id").alias("requester_id"),
+                                                     leading_int("room_ref").alias("room_id"))
+            .where("requester_id IS NOT NULL AND room_id IS NOT NULL")
+            .groupBy("requester_id").agg(F.max_by("room_id", "seq").alias("room_id")))
+
+
+def member_room_history(requests: DataFrame, members: DataFrame, messages: DataFrame, users: DataFrame) -> DataFrame:
+    """Messages of the asked rooms, oldest first, only for requesters who are members.
+
+    requests: (requester_id, room_id). A request that comes twice is answered once, and one
+    by somebody outside the room gives no rows. Only asked rooms are numbered.
+    """
+    granted = requests.distinct().join(_memberships(members).withColumnRenamed("user_id", "requester_id"),
+                                       ["requester_id", "room_id"], "left_semi")
+    asked = messages.join(granted.select("room_id").distinct(), "room_id", "left_semi")
+    return granted.join(room_history(asked, users), "room_id").select(
+        "requester_id", "room_id", "position", "message_id", "sender_id", "username", "content", "sent_at")
+
+
 def log_rows(actions: DataFrame, *kinds: str) -> DataFrame:
     """Rows of the request log with the given actions, one per seq."""
     return actions.where(F.col("action").isin(*kinds)).dropDuplicates(["seq"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.text import leading_int
-from agora.operators import changes, chat, content, feed, graph, vectors
+from agora.operators import changes, chat, chat_replay, content, faces, feed, graph, vectors
 from agora.operators.ids import assign_ids
 from agora.operators.inference import answer_questions as answer_prompts
 from agora.operators.inference import embed_texts
@@ -109,6 +109,28 @@ def room_history(spark: SparkSession, base: str) -> DataFrame:
     return chat.room_history(t.chat_messages, t.users)
 
 
+def member_room_history(spark: SparkSession, base: str) -> DataFrame:
+    """What users see of the room they last wrote to: its history, if they are members."""
+    t = Tables(spark, base)
+    return chat.member_room_history(chat.open_rooms(t.user_actions), t.chat_members, t.chat_messages, t.users)
+
+
+def replay_chat_requests(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Memberships after all invitations, acceptances and departures of the log, in order.
+
+    Writes the chat tables that the replay leaves, the invites still pending and the
+    rejected requests.
+    """
+    t = Tables(spark, base)
+    done = chat_replay.replay_chat_requests(t.user_actions, t.users, t.chat_rooms, t.chat_members)
+    write_table(done.rooms, "chat_rooms", target)
+    write_table(t.chat_messages.join(done.deleted, "room_id", "left_anti").select(t.chat_messages.columns),
+                "chat_messages", target)
+    write_table(done.pending, "chat_invites", target)
+    write_table(done.rejected, "chat_rejections", target)
+    return write_table(done.members, "chat_members", target)
+
+
 def presence(spark: SparkSession, base: str) -> DataFrame:
     """Online users after the socket log, maintained by the streaming job."""
     return jobs.presence_stream(spark, base)
@@ -392,3 +414,9 @@ def answer_questions(spark: SparkSession, base: str) -> DataFrame:
     """Every chat-bot question answered from its filled prompt by the default
     text model (``ExtractiveAnswerer``): ``(question_id, question, answer, error)``."""
     return answer_prompts(retrieval_context(spark, base), keep=["question"])
+
+
+def detect_faces(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Faces in the pictures of actors and in selfies, with a vector each, written as ``detected_faces``."""
+    t = Tables(spark, base)
+    return write_table(faces.detect_faces(t.actors, t.users, t.photo_objects), "detected_faces", target)
