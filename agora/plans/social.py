@@ -18,7 +18,7 @@ from agora.operators.inference import answer_questions as answer_prompts
 from agora.operators.inference import embed_texts
 from agora.operators.inference import retrieval_context as fill_prompts
 from agora.operators.adsorption import adsorption
-from agora.sources.sinks import result_location, write_table
+from agora.sources.sinks import fresh_location, write_table
 from agora.sources.tables import Tables
 from agora.streaming import jobs
 from agora.streaming.posts import bluesky_posts, federated_posts, publish_posts
@@ -327,7 +327,7 @@ def actors_in_years(spark: SparkSession, base: str) -> DataFrame:
 
 def export_posts_tsv(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Write the post table as tab-separated files with a header; return it read back."""
-    path = result_location(spark, "posts_tsv", target)
+    path = fresh_location(spark, "posts_tsv", target)
     content.write_tsv(Tables(spark, base).posts, path)
     return content.read_tsv(spark, path, trim=False)
 

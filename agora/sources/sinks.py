@@ -24,10 +24,21 @@ def result_location(spark: SparkSession, name: str, target: str | None = None) -
     return f"{_strip_scheme(warehouse).rstrip('/')}/{name}"
 
 
+def fresh_location(spark: SparkSession, name: str, target: str | None = None) -> str:
+    """A folder of table ``name`` that no run has used yet."""
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return f"{result_location(spark, name, target)}-{run}"
+
+
 def write_table(df: DataFrame, name: str, target: str | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and return it re-read."""
     spark = df.sparkSession
-    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    path = f"{result_location(spark, name, target)}-{run}"
+    path = fresh_location(spark, name, target)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

@@ -93,8 +93,11 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = load_table(self.spark, self.base, name)
+            self._cache[name] = self._load(name)
         return self._cache[name]
 
+    def _load(self, name: str) -> DataFrame:
+        return load_table(self.spark, self.base, name)
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
