@@ -149,8 +149,8 @@ def log_rows(actions: DataFrame, *kinds: str) -> DataFrame:
     return actions.where(F.col("action").isin(*kinds)).dropDuplicates(["seq"])
 
 
-def presence(actions: DataFrame) -> DataFrame:
-    """Users online after the last connect/disconnect event: ``(user_id, socket_id)``.
+def open_connects(actions: DataFrame) -> DataFrame:
+    """Last connect of every user online after the last event: ``(user_id, seq, socket_id)``.
 
     A connect sets the user's socket; a disconnect of socket s takes offline
     whoever holds s. So a user is online on the socket of their last connect
@@ -161,11 +161,15 @@ def presence(actions: DataFrame) -> DataFrame:
                      & F.col("socket_id").isNotNull())
               .groupBy("user_id")
               .agg(F.max_by(F.struct("seq", "socket_id"), "seq").alias("c"))
-              .select("user_id", F.col("c.seq").alias("cseq"), F.col("c.socket_id").alias("socket_id")))
+              .select("user_id", "c.seq", "c.socket_id"))
     disc = (ev.where((F.col("action") == "disconnect") & F.col("socket_id").isNotNull())
-              .select(F.col("socket_id").alias("dsock"), F.col("seq").alias("dseq")))
-    closed = conn.join(disc, (conn.socket_id == disc.dsock) & (disc.dseq > conn.cseq), "left_semi")
-    return conn.join(closed.select("user_id"), "user_id", "left_anti").select("user_id", "socket_id")
+              .groupBy(F.col("socket_id").alias("dsock")).agg(F.max("seq").alias("dseq")))
+    return conn.join(disc, (conn.socket_id == disc.dsock) & (disc.dseq > conn.seq), "left_anti")
+
+
+def presence(actions: DataFrame) -> DataFrame:
+    """Users online after the last connect/disconnect event: ``(user_id, socket_id)``."""
+    return open_connects(actions).select("user_id", "socket_id")
 
 
 def presence_at(actions: DataFrame, probes: DataFrame, buckets: int = 1024) -> DataFrame:
@@ -326,3 +330,12 @@ def mark_group_rooms(rooms: DataFrame, pending: DataFrame) -> DataFrame:
                  .select("room_id", "room_name",
                          F.when(F.col("invited"), F.lit(True)).otherwise(F.col("is_group_chat"))
                          .alias("is_group_chat")))
+
+
+def notify_receivers(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """Invites whose receiver is online at the invite, with the sender's name and the receiver's socket."""
+    inv = invites(actions).where(F.col("sender_id").isNotNull() & F.col("receiver_id").isNotNull())
+    online = presence_at(actions, inv.select("seq", F.col("receiver_id").alias("user_id")))
+    names = users.select(F.col("user_id").alias("sender_id"), F.col("username").alias("sender_name"))
+    return (inv.join(online.select("seq", "socket_id"), "seq").join(names, "sender_id", "left")
+               .select("seq", "sender_id", "sender_name", "receiver_id", "socket_id", "room_id"))

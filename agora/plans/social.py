@@ -212,13 +212,7 @@ def leave_rooms(spark: SparkSession, base: str, target: str | None = None) -> Da
 
 def invite_notifications(spark: SparkSession, base: str) -> DataFrame:
     """Invites whose receiver is online at the invite, with sender name and socket."""
-    t = Tables(spark, base)
-    inv = (chat.invites(t.user_actions)
-           .where(F.col("sender_id").isNotNull() & F.col("receiver_id").isNotNull()))
-    online = chat.presence_at(t.user_actions, inv.select("seq", F.col("receiver_id").alias("user_id")))
-    names = t.users.select(F.col("user_id").alias("sender_id"), F.col("username").alias("sender_name"))
-    return (inv.join(online.select("seq", "socket_id"), "seq").join(names, "sender_id", "left")
-               .select("seq", "sender_id", "sender_name", "receiver_id", "socket_id", "room_id"))
+    return jobs.notification_stream(spark, base)
 
 
 # Change logs ------------------------------------------------------------------

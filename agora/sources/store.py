@@ -53,6 +53,7 @@ class Changes(StoredTables):
     def put(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table, which ``df`` may be made from."""
         self.paths[name] = [self._write(name, df)]
+        self.marks = {mark: n for mark, n in self.marks.items() if not mark.startswith(f"{name}.")}
         return self[name]
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -61,6 +62,16 @@ class Changes(StoredTables):
         self.paths[name] = [*self.paths.get(name, []), path]
         return self.spark.read.parquet(path)
 
+    def largest(self, name: str, column: str) -> int:
+        """Largest value of an id column, or 0. It is kept as a mark, so only folders added since are read."""
+        top, folders = f"{name}.{column}", f"{name}.{column} folders"
+        done = self.marks.get(folders, 0)
+        for path in self.paths.get(name, [])[done:]:
+            value = self.spark.read.parquet(path).agg(F.max(column)).first()[0]
+            done += 1
+            self.marks |= {top: max(self.marks.get(top, 0), value or 0), folders: done}
+        return self.marks.get(top, 0)
+
     def commit(self) -> None:
         """Make the changes the current version. Refuses if another job has done so since this one began.
 

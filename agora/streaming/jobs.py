@@ -1,40 +1,42 @@
-"""Structured Streaming jobs: post ingestion, chat message store, presence and
+"""Structured Streaming jobs: incoming posts, chat messages, presence, notifications and
 newest message per room.
 
-Sources are file streams over the stored topic and socket logs (the same code
-accepts a Kafka source of the same columns). Sinks are idempotent: each
-micro-batch drops keys already stored before appending, so a restart from the
-checkpoint neither loses nor repeats rows. Stateful parts use streaming
-aggregations, whose state lives in the checkpoint's state store.
+Sources are file streams over the stored topic and socket logs (the same code accepts a
+Kafka source of the same columns). All jobs write to a table store. What a micro-batch
+changes becomes current together with the batch's number, so a batch that is run again
+after a crash, wherever it broke off, neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.text import leading_int
+from agora.operators import chat
 from agora.operators.changes import ensure_users
 from agora.operators.ids import assign_ids
-from agora.session import ensure_checkpoint_dir
+from agora.operators.iterate import cut_lineage
 from agora.sources.sinks import result_location
-from agora.sources.tables import SCHEMAS, load_table
+from agora.sources.store import Changes, TableStore
+from agora.sources.tables import SCHEMAS
 from agora.streaming.posts import incoming_posts
 
+Step = Callable[[Changes, DataFrame], None]
+RECORD = ["topic", "kafka_partition", "kafka_offset"]
+APPLIED = "socket events applied"
+
 
 def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Stream the Parquet files of table ``name`` in folder ``base``.
 
-    Files named ``<name>.parquet`` or ``<name>*.parquet`` are the table; new
-    files that arrive later are picked up by the next trigger.
+    Files or folders named ``<name>*.parquet`` are the table; those that
+    arrive later are picked up by the next trigger.
     """
-    return (spark.readStream.schema(SCHEMAS[name])
-                 .option("pathGlobFilter", f"{name}*.parquet")
-                 .option("recursiveFileLookup", "false")
-                 .parquet(base))
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{base.rstrip('/')}/{name}*.parquet")
 
 
 def read_post_stream(spark: SparkSession, bootstrap_servers: str,
@@ -52,79 +54,67 @@ def read_post_stream(spark: SparkSession, bootstrap_servers: str,
                       F.col("value").cast("string").alias("value"))
 
 
-def scoped(name: str, base: str) -> str:
-    """Name of a job's output or state tied to one source folder, so that jobs
-    reading different snapshots never share a stream checkpoint or sink."""
-    return f"{name}-{hashlib.sha1(base.rstrip('/').encode()).hexdigest()[:12]}"
-
-
-def checkpoint_location(spark: SparkSession, job: str, checkpoint: str | None) -> str:
-    """Where a job keeps its progress: by default one place for each pair of input and output,
-    so that a new output folder starts from the first record."""
-    if checkpoint:
-        return checkpoint
-    return os.path.join(ensure_checkpoint_dir(spark), "streams", job)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
+def open_store(spark: SparkSession, base: str, store: str | None) -> TableStore:
+    """The tables in folder ``store``; by default those that belong to the snapshot folder ``base``."""
+    name = f"social_tables-{hashlib.sha1(base.rstrip('/').encode()).hexdigest()[:12]}"
+    return TableStore.open(spark, store or result_location(spark, name), base)
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
 
+def run_stream(rows: DataFrame, store: TableStore, job: str, step: Step, mode: str = "append") -> None:
+    """Apply ``step`` to every micro-batch of ``rows`` that has arrived, once each.
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    The stream's own progress lies in the store's folder, so that the two belong together.
+    """
+    mark = f"{job} batch"
 
+    def batch(df: DataFrame, batch_id: int) -> None:
+        t = store.begin()
+        if t.marks.get(mark, -1) < batch_id:
+            step(t, df)
+            t.marks[mark] = batch_id
+            t.commit()
 
-STORED_POST = ("topic string, kafka_partition int, kafka_offset bigint, post_id bigint, "
-               "user_id bigint, image_url string, text_content string, hashtags string, source string")
+    (rows.writeStream.outputMode(mode).foreachBatch(batch).option("checkpointLocation", f"{store.root}/streams/{job}")
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def ingest_post_stream(spark: SparkSession, base: str, target: str | None = None,
-                       checkpoint: str | None = None) -> DataFrame:
-    """Read both post topics from the earliest record, normalise, drop echoes and
-    malformed records (quarantined with a reason), and append the posts under
-    the source accounts, creating a missing account once."""
-    out = result_location(spark, scoped("ingested_posts", base), target)
-    quarantine = result_location(spark, scoped("post_stream_quarantine", base), target)
-    created = result_location(spark, scoped("source_accounts", base), target)
-    users = load_table(spark, base, "users")
-    posts = load_table(spark, base, "posts")
+def unseen(t: Changes, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Rows whose key is not in table ``name`` yet.
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        good, bad = incoming_posts(df)
-        stored = _stored(spark, out, STORED_POST)
-        keys = ["topic", "kafka_partition", "kafka_offset"]
-        fresh = good.join(stored.select(*keys), keys, "left_anti").persist()
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        accounts = _stored(spark, created, "user_id bigint, username string")
-        new, known = ensure_users(users.select("user_id", "username").unionByName(accounts),
-                                  fresh.select(F.col("source").alias("username")))
-        if not new.isEmpty():
-            new.write.mode("append").parquet(created)
-        top_post = (posts.select("post_id").unionByName(stored.select("post_id"))
-                    .agg(F.max("post_id")).first()[0] or 0)
-        ordered = fresh.withColumn("_k", F.concat_ws("/", "topic", F.lpad(
-            F.col("kafka_partition").cast("string"), 10, "0"), F.lpad(
-            F.col("kafka_offset").cast("string"), 20, "0")))
-        rows = (assign_ids(ordered, "_k", top_post, "post_id")
-                .join(known.withColumnRenamed("username", "source"), "source")
-                .select(*keys, "post_id", "user_id", "image_url", "text_content",
-                        F.lit(None).cast("string").alias("hashtags"), "source"))
-        rows.write.mode("append").parquet(out)
-        fresh.unpersist()
-
-    _run(table_stream(spark, base, "post_stream").writeStream.foreachBatch(batch),
-         checkpoint_location(spark, scoped("ingest_post_stream", f"{base} {out}"), checkpoint))
-    return _stored(spark, out, STORED_POST)
+    The last key column rises over the stream. Only stored rows in the range of the new
+    ones are read; Spark skips the files of all earlier batches by their statistics.
+    """
+    if name not in t.paths:
+        return rows
+    low, high = rows.agg(F.min(key[-1]), F.max(key[-1])).first()
+    return rows.join(t[name].where(F.col(key[-1]).between(low, high)).select(key), key, "left_anti")
+
+
+def add_posts(t: Changes, records: DataFrame) -> None:
+    """Append incoming posts to ``posts``, new source accounts to ``users``, and what is not a post to ``rejected_records``."""
+    good, bad = incoming_posts(records)
+    t.append("rejected_records", bad)
+    fresh = cut_lineage(unseen(t, "incoming_posts", good, RECORD))
+    created, accounts = ensure_users(t.users, fresh.select(F.col("source").alias("username")), t.largest("users", "user_id"))
+    t.append("users", created)
+    ordered = fresh.withColumn("_k", F.struct(*RECORD))
+    stored = t.append("incoming_posts", assign_ids(ordered, "_k", t.largest("posts", "post_id"), "post_id")
+                      .join(accounts.withColumnRenamed("username", "source"), "source")
+                      .select(*RECORD, "post_id", "user_id", "image_url", "text_content",
+                              F.lit(None).cast("string").alias("hashtags"), "source"))
+    t.append("posts", stored)
+
+
+def ingest_post_stream(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Read both post topics from the earliest record and append the posts to the post table.
+
+    Posts belong to the account of their source, which is created if there is none. Echoes
+    of our own posts and malformed records are kept apart with a reason. Returns the stored
+    posts with the records they came from.
+    """
+    tables = open_store(spark, base, store)
+    run_stream(table_stream(spark, base, "post_stream"), tables, "posts", add_posts)
+    return tables.current().incoming_posts
 
 
 def chat_messages(actions: DataFrame, users: DataFrame, dedupe: bool = True):
@@ -144,86 +134,87 @@ def chat_messages(actions: DataFrame, users: DataFrame, dedupe: bool = True):
     return good, bad
 
 
-STORED_MESSAGE = ("seq bigint, room_id bigint, sender_id bigint, username string, "
-                  "content string, sent_at timestamp")
+def add_messages(t: Changes, actions: DataFrame) -> None:
+    """Append socket messages to ``chat_messages``, and those without a room to ``rejected_messages``."""
+    good, bad = chat_messages(actions, t.users)
+    t.append("rejected_messages", bad)
+    fresh = unseen(t, "socket_messages", good, ["seq"])
+    stored = t.append("socket_messages", assign_ids(fresh, "seq", t.largest("chat_messages", "message_id"), "message_id"))
+    t.append("chat_messages", stored)
 
 
-def store_chat_messages(spark: SparkSession, base: str, target: str | None = None,
-                        checkpoint: str | None = None) -> DataFrame:
-    """Store socket-sent chat messages, idempotently by seq."""
-    out = result_location(spark, scoped("stored_messages", base), target)
-    quarantine = result_location(spark, scoped("message_quarantine", base), target)
-    users = load_table(spark, base, "users")
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        good, bad = chat_messages(df, users)
-        stored = _stored(spark, out, STORED_MESSAGE)
-        good.join(stored.select("seq"), "seq", "left_anti").write.mode("append").parquet(out)
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-
-    _run(table_stream(spark, base, "user_actions").writeStream.foreachBatch(batch),
-         checkpoint_location(spark, scoped("store_chat_messages", f"{base} {out}"), checkpoint))
-    return _stored(spark, out, STORED_MESSAGE)
+def store_chat_messages(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Append chat messages sent over sockets to the message table; returns them with the sender's name."""
+    tables = open_store(spark, base, store)
+    run_stream(table_stream(spark, base, "user_actions"), tables, "messages", add_messages)
+    return tables.current().socket_messages.select("seq", "room_id", "sender_id", "username", "content", "sent_at")
 
 
-def presence_state(events: DataFrame) -> DataFrame:
-    """Streaming-capable presence state, one row per user and per socket.
+def follow_sockets(slack: int) -> Step:
+    """Apply socket events and invites in the order of ``seq``, whatever order they arrive in.
 
-    For users: the last connect (seq, socket). For sockets: the last
-    disconnect seq. A user is online when no disconnect of their socket is
-    later than their last connect, which needs only these two maxima.
+    Events wait in ``waiting_events`` until the newest one is ``slack`` further on, so that
+    those which arrive late can still take their place. What is applied leaves one row in
+    ``open_sockets`` for every user online; closed sockets leave nothing, so the state does
+    not grow with the log. An event that comes later than that counts as delivered again.
     """
-    ev = events.where(F.col("action").isin("connect", "disconnect"))
-    conn = (ev.where((F.col("action") == "connect") & F.col("user_id").isNotNull()
-                     & F.col("socket_id").isNotNull())
-              .select(F.lit("u").alias("kind"), F.col("user_id").cast("string").alias("key"),
-                      "seq", "socket_id"))
-    disc = (ev.where((F.col("action") == "disconnect") & F.col("socket_id").isNotNull())
-              .select(F.lit("s").alias("kind"), F.col("socket_id").alias("key"), "seq", "socket_id"))
-    return (conn.unionByName(disc).groupBy("kind", "key")
-                .agg(F.max_by("socket_id", "seq").alias("socket_id"), F.max("seq").alias("seq")))
-
-
-def online_from_state(state: DataFrame) -> DataFrame:
-    users = state.where(F.col("kind") == "u").select(
-        F.col("key").cast("bigint").alias("user_id"), "socket_id", F.col("seq").alias("cseq"))
-    socks = state.where(F.col("kind") == "s").select(F.col("key").alias("socket_id"),
-                                                     F.col("seq").alias("dseq"))
-    return (users.join(socks, "socket_id", "left")
-                 .where(F.col("dseq").isNull() | (F.col("dseq") < F.col("cseq")))
-                 .select("user_id", "socket_id"))
-
-
-def presence_stream(spark: SparkSession, base: str, target: str | None = None,
-                    checkpoint: str | None = None) -> DataFrame:
-    """Maintain the ``online_users`` table from the socket log stream."""
-    out = result_location(spark, scoped("online_users", base), target)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        online_from_state(df).write.mode("overwrite").parquet(out)
-
-    state = presence_state(table_stream(spark, base, "user_actions"))
-    _run(state.writeStream.outputMode("complete").foreachBatch(batch),
-         checkpoint_location(spark, scoped("presence", f"{base} {out}"), checkpoint))
-    return _stored(spark, out, "user_id bigint, socket_id string")
+    def step(t: Changes, actions: DataFrame) -> None:
+        applied = t.marks.get(APPLIED, -1)
+        new = (chat.log_rows(actions, "connect", "disconnect", "send_invite", "invite_to_group")
+               .where(F.col("seq") > applied)
+               .select("seq", "action", "user_id", "socket_id", "target_id", "room_ref"))
+        waiting = cut_lineage((t.waiting_events.unionByName(new) if "waiting_events" in t.paths else new)
+                              .dropDuplicates(["seq"]))
+        due = (waiting.agg(F.max("seq")).first()[0] or 0) - slack
+        if due > applied:
+            known = _with_open_sockets(t, waiting.where(F.col("seq") <= due))
+            t.append("invite_notifications", chat.notify_receivers(known, t.users))
+            t.put("open_sockets", chat.open_connects(known))
+            t.marks[APPLIED] = due
+            waiting = waiting.where(F.col("seq") > due)
+        t.put("waiting_events", waiting)
+        t.put("online_users", chat.presence(_with_open_sockets(t, waiting)))
+    return step
+
+
+def _with_open_sockets(t: Changes, events: DataFrame) -> DataFrame:
+    """Events after the connects that are still in force."""
+    if "open_sockets" not in t.paths:
+        return events
+    return events.unionByName(t.open_sockets.withColumn("action", F.lit("connect")), allowMissingColumns=True)
+
+
+def _run_sockets(spark: SparkSession, base: str, store: str | None, slack: int):
+    tables = open_store(spark, base, store)
+    run_stream(table_stream(spark, base, "user_actions"), tables, "sockets", follow_sockets(slack))
+    return tables.current()
+
+
+def presence_stream(spark: SparkSession, base: str, store: str | None = None, slack: int = 1_000_000) -> DataFrame:
+    """Maintain the ``online_users`` table from the socket log stream. See ``follow_sockets`` for ``slack``."""
+    return _run_sockets(spark, base, store, slack).online_users
+
+
+def notification_stream(spark: SparkSession, base: str, store: str | None = None, slack: int = 1_000_000) -> DataFrame:
+    """Notifications of invites to receivers who are online at the invite.
+
+    Those of waiting invites, which a late event could still change, are computed when the
+    result is read.
+    """
+    t = _run_sockets(spark, base, store, slack)
+    waiting = chat.notify_receivers(_with_open_sockets(t, t.waiting_events), t.users)
+    return t.invite_notifications.unionByName(waiting) if "invite_notifications" in t.paths else waiting
 
 
-def latest_messages_stream(spark: SparkSession, base: str, target: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
+def latest_messages_stream(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Keep each room's newest stored message (latest time, then seq) current."""
-    out = result_location(spark, scoped("room_latest", base), target)
-    users = load_table(spark, base, "users")
+    tables = open_store(spark, base, store)
     # Redelivered copies are identical, so the newest-message state absorbs
     # them without a de-duplication state.
-    good, _ = chat_messages(table_stream(spark, base, "user_actions"), users, dedupe=False)
+    good, _ = chat_messages(table_stream(spark, base, "user_actions"), tables.current().users, dedupe=False)
     latest = (good.groupBy("room_id")
                   .agg(F.max_by(F.struct("seq", "sender_id", "username", "content", "sent_at"),
                                 F.struct("sent_at", "seq")).alias("m"))
                   .select("room_id", "m.*"))
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out)
-
-    _run(latest.writeStream.outputMode("complete").foreachBatch(batch),
-         checkpoint_location(spark, scoped("latest_messages", f"{base} {out}"), checkpoint))
-    return _stored(spark, out, "room_id bigint, " + STORED_MESSAGE.replace("room_id bigint, ", ""))
+    run_stream(latest, tables, "latest_messages", lambda t, rooms: t.put("room_latest", rooms), "complete")
+    return tables.current().room_latest
