@@ -34,7 +34,7 @@ from agora.operators.iterate import cut_lineage
 GROUP = 32
 COMMON = GROUP ** 2  # frequent ids
 WIDTH, HIDDEN, NARROW = 32, 64, 8
-WORKER_WINDOWS = 20_000
+WORKER_WINDOWS = 80_000
 SLICE = 4096
 SCORES = ("doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 Params = dict[str, np.ndarray]
@@ -218,7 +218,7 @@ def gradients(p: Params, ids: np.ndarray, targets: np.ndarray) -> Params:
     return d
 
 
-def fit(windows: np.ndarray, start: Params, rate: float = 0.01, batch: int = 64) -> Params:
+def fit(windows: np.ndarray, start: Params, rate: float = 0.01, batch: int = 256) -> Params:
     """Train on windows of ids in one pass (Adam, with a rate that falls to zero).
 
     Outputs of rare ids share one scale of steps: with a scale each, the many small steps
@@ -243,7 +243,8 @@ def windows_and_counts(docs: DataFrame, tokenizer: str, folder: str | None, wind
 
     The texts of a task make one stream of ids. Each window of ``window`` + 1 begins with the
     last id of the one before, so that every id is predicted; the last window reaches back
-    as far as it needs to be full. Windows are stored in the smallest type that holds every id.
+    as far as it needs to be full. A row holds the windows of up to 200 texts, in the smallest
+    type that holds every id.
     """
     names = ["mark", "ids", "id", "n"]
 
@@ -255,8 +256,8 @@ def windows_and_counts(docs: DataFrame, tokenizer: str, folder: str | None, wind
 
         def cut(starts: np.ndarray) -> pa.RecordBatch:
             grid = stream[starts[:, None] + np.arange(window + 1)]
-            return pa.record_batch([pa.array(mark + np.arange(len(grid))), pa.array([r.tobytes() for r in grid], pa.binary()),
-                                    pa.nulls(len(grid), pa.int64()), pa.nulls(len(grid), pa.int64())], names)
+            return pa.record_batch([pa.array([mark]), pa.array([grid.tobytes()], pa.binary()),
+                                    pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], names)
 
         for whole in batches:
             for k in range(0, whole.num_rows, 200):
@@ -268,7 +269,7 @@ def windows_and_counts(docs: DataFrame, tokenizer: str, folder: str | None, wind
                 starts = np.arange(at, len(stream) - window, window)
                 yield cut(starts)
                 at += window * len(starts)
-                mark += len(starts)
+                mark += 1
         if at + 1 < len(stream) and len(stream) > window:
             yield cut(np.array([len(stream) - window - 1]))
         seen = np.flatnonzero(counts)
@@ -315,7 +316,8 @@ def train(docs: DataFrame, tokenizer: str, folder: str | None, window: int) -> t
     places, groups, within = numbered(counts)
     params = initial_params(window, groups, within)
     rows = stored.where("mark is not null")
-    workers = rows.count() // WORKER_WINDOWS + 1
+    size = (window + 1) * np.min_scalar_type(len(places) - 1).itemsize
+    workers = (rows.agg(F.sum(F.length("ids"))).first()[0] or 0) // size // WORKER_WINDOWS + 1
     rows = rows.select(F.pmod(F.xxhash64("mark"), F.lit(workers)).alias("worker"), "mark", "ids")
     for part in (rows.where("worker = 0"), rows):
         params = learn(part, params, places, window)
@@ -358,7 +360,7 @@ def _words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
           tokenizer: str = "byte_bpe_50k.tiktoken", folder: str | None = None, window: int = 32, context: int = 16,
-          block_chars: int = 6_000_000) -> DataFrame:
+          block_chars: int = 20_000_000) -> DataFrame:
     """Score every text by word frequency and by the attention model; only documents not ``held_out`` teach.
 
     Words count in lower case, each text ends with one end token, and a word never seen in
