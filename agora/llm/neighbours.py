@@ -1,10 +1,10 @@
 """Approximate nearest neighbours by inner product: NN-descent and greedy graph search.
 
-Vectors are dealt to shards of bounded size. Each shard gets a neighbour graph: rough
-first lists from random cuts of the space, then rounds in which a Spark join brings every
-vector the neighbours of its neighbours and it keeps the best. A query walks each shard's
-graph from its best entry points, always to the best vertex not yet visited, and the
-shards' answers are merged.
+Vectors are dealt to shards of bounded size by the part of the space they lie in. Each
+shard gets a neighbour graph: rough first lists from random cuts of the space, then rounds
+in which a Spark join brings every vector the neighbours of its neighbours and it keeps the
+best. A query goes to the shards whose parts fit it best. It walks their graphs from its
+best entry points, always to the best vertex not yet visited, and the answers are merged.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from agora.operators.iterate import cut_lineage
 
 SHARD = 32_000
-GRAPH = "shard int, node bigint, near array<bigint>"
+MAX_CELLS = 1024  # parts of the space; with more vectors a part has several shards
+CELL_SAMPLE = 16  # vectors for each part that the parts are found from
+GRAPH = "shard string, node bigint, near array<bigint>"
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -42,6 +44,67 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.where(np.take_along_axis(scores, top, 1) > -np.inf, np.take_along_axis(ids, top, 1), -1)
 
 
+def find_centres(sample: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
+    """Centres of ``cells`` parts of the space, moved a few times to the mean of the sample vectors nearest to them."""
+    centres = sample[:cells].astype(np.float32)
+    for _ in range(rounds):
+        near = np.argmax(sample @ centres.T - (centres ** 2).sum(axis=1) / 2, axis=1)
+        for c in np.unique(near):
+            centres[c] = sample[near == c].mean(axis=0)
+    return centres
+
+
+def with_cells(df: DataFrame, centres: dict[int, np.ndarray], count: int = 1, by_product: bool = False) -> DataFrame:
+    """Rows with a ``vector``, once for each of the ``count`` cells of the vector's ``width`` that are nearest to it.
+
+    ``by_product`` takes the cells with the largest inner product instead. Widths without
+    centres have one cell.
+    """
+    sent = df.sparkSession.sparkContext.broadcast(centres)
+
+    def run(batches):
+        for batch in batches:
+            vectors, cells = batch["vector"], [[0]] * batch.num_rows
+            widths = vectors.value_lengths().to_numpy()
+            for width in np.unique(widths):
+                own = sent.value.get(int(width))
+                if own is not None:
+                    rows = np.flatnonzero(widths == width)
+                    fit = _matrix(pa.chunked_array([vectors.take(pa.array(rows))])) @ own.T
+                    fit = fit if by_product else fit - (own ** 2).sum(axis=1) / 2
+                    for row, best in zip(rows, np.argsort(-fit, axis=1, kind="stable")[:, :count].tolist(), strict=True):
+                        cells[row] = best
+            yield pa.record_batch([*batch.columns, pa.array(cells, pa.list_(pa.int32()))], [*batch.schema.names, "cells"])
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
+    return (df.mapInArrow(run, f"{schema}, cells array<int>")
+            .select(*df.columns, F.size("vector").alias("width"), F.explode("cells").alias("cell")))
+
+
+def deal(nodes: DataFrame, queries: DataFrame, shard_size: int, probes: int) -> tuple[DataFrame, DataFrame]:
+    """``nodes`` and ``queries`` by ``shard``: every node in one, every query in those of its ``probes`` best cells.
+
+    Only vectors of equal width share a shard. The driver gets ``CELL_SAMPLE`` vectors for
+    each cell, and one row for each width.
+    """
+    counts = {r.w: r["count"] for r in nodes.groupBy(F.size("vector").alias("w")).count().collect()}
+    cells = {w: min(MAX_CELLS, -(-n // shard_size)) for w, n in counts.items() if n > shard_size}
+    centres = {}
+    for width, n in cells.items():
+        sample = (nodes.where(F.size("vector") == width).orderBy(F.xxhash64("node"), "node").limit(n * CELL_SAMPLE)
+                  .select("vector").toArrow())
+        centres[width] = find_centres(_matrix(sample["vector"]), n)
+    placed = cut_lineage(with_cells(nodes, centres))
+    key = ["width", "cell"]
+    # At most one row for each cell.
+    parts = cut_lineage(placed.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / shard_size).cast("int").alias("parts")))
+    shard = F.concat_ws(".", *key, "part").alias("shard")
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    asked = with_cells(queries, centres, probes, by_product=True).join(F.broadcast(parts), key)
+    return (placed.join(F.broadcast(parts), key).withColumn("part", part).select(shard, *nodes.columns),
+            asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(shard, *queries.columns))
+
+
 def first_lists(vectors: np.ndarray, k: int, cuts: int = 8, chunk: int = 64) -> np.ndarray:
     """Rough neighbour lists (positions): the best within chunks of vectors on the same side of random planes."""
     n, width = vectors.shape
@@ -104,7 +167,7 @@ def build_graph(vectors: DataFrame, k: int = 20, rounds: int = 3, pieces: int =
         near = offers["near"].combine_chunks()
         who, found = improved(rows["node"].to_numpy(), _matrix(rows["vector"]), offers["node"].to_numpy(),
                               near.value_lengths().to_numpy(), near.flatten().to_numpy(), k)
-        shard = pa.array(np.full(len(who), rows["shard"][0].as_py(), np.int32))
+        shard = pa.array([rows["shard"][0].as_py()] * len(who), pa.string())
         return pa.table([shard, pa.array(who), _lists(found)], ["shard", "node", "near"])
 
     graph = cut_lineage(vectors.groupBy("shard").applyInArrow(start, GRAPH))
@@ -158,19 +221,20 @@ def walk(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: n
 
 
 def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = 256,
-           entry_share: int = 8, block: int = 512) -> DataFrame:
-    """(``query_id``, ``node``, ``score``): the ``k`` best nodes of each shard for every query.
+           entry_share: int = 8, block: int = 1024) -> DataFrame:
+    """(``query_id``, ``node``, ``score``): the ``k`` best nodes of each shard for the queries that go there.
 
-    ``queries`` has ``query_id``, ``own`` (the node that holds the query's vector) and
-    ``vector``. One vector in ``entry_share`` of a shard is a possible entry point; each
-    query starts at the nearest of them and at its own node.
+    ``queries`` has ``shard``, ``query_id``, ``own`` (the node that holds the query's vector)
+    and ``vector``. One vector in ``entry_share`` of a shard is a possible entry point; each
+    query starts at the nearest of them and at its own node. A shard is sent out once for
+    every ``block`` of its queries.
     """
-    blocks = max(1, -(-queries.count() // block))
-    shards = [r.shard for r in vectors.select("shard").distinct().collect()]
-    stored = (vectors.join(graph, ["shard", "node"], "left")
-              .withColumn("block", F.explode(F.array(*map(F.lit, range(blocks))))))
-    asked = (queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-             .withColumn("shard", F.explode(F.array(*map(F.lit, shards)))))
+    # One row for each shard.
+    blocks = F.broadcast(queries.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")))
+    stored = (vectors.join(graph, ["shard", "node"], "left").join(blocks, "shard")
+              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
+    asked = (queries.join(blocks, "shard")
+             .withColumn("block", F.pmod(F.xxhash64("query_id"), F.col("blocks")).cast("int")).drop("blocks"))
 
     def answer(rows: pa.Table, asked: pa.Table) -> pa.Table:
         rows = rows.sort_by("node")
@@ -203,13 +267,14 @@ def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 20
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-            k: int = 20, shard_size: int = SHARD) -> DataFrame:
+            k: int = 20, shard_size: int = SHARD, probes: int = 8) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query: (``query_id``, ``rank``, ``vec_id``, ``score``).
 
-    ``queries`` are rows of ``vectors``. The query's own row is no answer; ties go to the
-    smaller id. Vectors that are null, zero, of another width than most, or hold null or
+    ``queries`` are rows of ``vectors``. The query's own row is no answer, nor are vectors of
+    another width; ties go to the smaller id. Vectors that are null, zero, or hold null or
     non-finite values take no part. Equal vectors are one node of the graph, of which at
-    most ``k + 1`` ids can ever be answers.
+    most ``k + 1`` ids can ever be answers. A query searches the ``probes`` parts of the space
+    that fit it best, of about ``shard_size`` vectors each.
     """
     def clean(df: DataFrame) -> DataFrame:
         v = F.col(vector_col).cast("array<float>")
@@ -217,21 +282,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
         return (df.where(good & F.exists(v, lambda x: x != 0))
                 .select(F.col(id_col).cast("bigint").alias("vec_id"), v.alias("vector")).distinct())
 
-    valid = clean(vectors)
-    widths = valid.groupBy(F.size("vector").alias("w")).count().orderBy(F.desc("count"), "w").limit(1).collect()
-    if not widths:
-        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    width = widths[0].w
     same = Window.partitionBy("vector").orderBy("vec_id")
-    copies = cut_lineage(valid.where(F.size("vector") == width).withColumn("r", F.row_number().over(same))
+    copies = cut_lineage(clean(vectors).withColumn("r", F.row_number().over(same))
                          .where(F.col("r") <= k + 1).withColumn("node", F.first("vec_id").over(same)))
-    nodes = copies.where("r = 1")
-    shards = max(1, -(-nodes.count() // shard_size))
-    placed = cut_lineage(nodes.select(F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"),
-                                      "node", "vector"))
-    asked = (clean(queries).where(F.size("vector") == width).withColumnRenamed("vec_id", "query_id")
-             .join(nodes.select("vector", F.col("node").alias("own")), "vector"))
-    found = search(build_graph(placed), placed, cut_lineage(asked.select("query_id", "own", "vector")), k)
+    nodes = copies.where("r = 1").select("node", "vector")
+    asked = (clean(queries).withColumnRenamed("vec_id", "query_id")
+             .join(nodes.select("vector", F.col("node").alias("own")), "vector").select("query_id", "own", "vector"))
+    placed, asked = map(cut_lineage, deal(nodes, asked, shard_size, probes))
+    found = search(build_graph(placed), placed, asked, k)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.join(copies.select("node", "vec_id"), "node").where("vec_id <> query_id")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
