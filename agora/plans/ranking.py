@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from agora.operators import adsorption as ads
 from agora.operators import graph
 from agora.operators import tags
+from agora.operators.backtest import backtest
 from agora.sources.sinks import write_table
 from agora.sources.tables import Tables
 
@@ -73,6 +74,15 @@ def post_weights_pruned(spark: SparkSession, base: str, min_weight: float = 1e-4
     return ads.adsorption(t.users, t.posts, t.likes, min_weight=min_weight)
 
 
+def backtest_post_weights(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Where the posts that users newly like in the log stood in their rankings before it.
+
+    The weights are those of the tables as they are, and are written as ``post_weights``.
+    """
+    t = Tables(spark, base)
+    return backtest(post_weights(spark, base, target), t.users, t.posts, t.likes, t.user_actions)
+
+
 def refresh_rankings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Recompute ranks, post weights and suggestions from one snapshot.
 

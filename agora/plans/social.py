@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.text import leading_int
-from agora.operators import changes, chat, chat_replay, content, faces, feed, graph, vectors
+from agora.operators import changes, chat, chat_replay, content, faces, feed, graph, missed, vectors
 from agora.operators.ids import assign_ids
 from agora.operators.inference import answer_questions as answer_prompts
 from agora.operators.inference import embed_texts
 from agora.operators.inference import retrieval_context as fill_prompts
 from agora.operators.adsorption import adsorption
+from agora.operators.site_search import site_entries
+from agora.operators.site_search import site_search as search_entries
 from agora.sources.sinks import fresh_location, write_table
 from agora.sources.tables import Tables
 from agora.streaming import jobs
@@ -131,6 +133,13 @@ def replay_chat_requests(spark: SparkSession, base: str, target: str | None = No
     return write_table(done.members, "chat_members", target)
 
 
+def missed_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Digest for every user: what was written in each of their rooms while they were offline."""
+    t = Tables(spark, base)
+    messages, _ = jobs.chat_messages(t.user_actions, t.users)
+    return missed.missed_messages(messages, t.chat_members, t.user_actions)
+
+
 def presence(spark: SparkSession, base: str) -> DataFrame:
     """Online users after the socket log, maintained by the streaming job."""
     return jobs.presence_stream(spark, base)
@@ -315,6 +324,13 @@ def clean_actor_catalog(spark: SparkSession, base: str) -> DataFrame:
     return content.clean_actor_catalog(Tables(spark, base).actors)
 
 
+def site_search(spark: SparkSession, base: str) -> DataFrame:
+    """For every question asked, the four actors, posts or users that fit it best."""
+    t = Tables(spark, base)
+    questions = chat.log_rows(t.user_actions, "ask").select("seq", F.col("body").alias("text"))
+    return search_entries(questions, site_entries(t.actors, t.posts, t.users))
+
+
 def actors_in_years(spark: SparkSession, base: str) -> DataFrame:
     return content.actors_in_years(Tables(spark, base).actors)
 
