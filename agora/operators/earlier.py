@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.operators.iterate import cut_lineage
+
 
 def with_earlier(df: DataFrame, keys: Sequence[str], order: str, piece: Column, last: Sequence[str] = (),
                  total: Sequence[str] = ()) -> DataFrame:
@@ -17,10 +19,10 @@ def with_earlier(df: DataFrame, keys: Sequence[str], order: str, piece: Column,
 
     ``piece`` must never decrease along ``order``. Each piece of a key is sorted on its own
     and then takes up what the key's earlier pieces leave, so a key that holds a large
-    share of all rows is dealt over many tasks.
+    share of all rows is dealt over many tasks. The rows are stored first, as both passes read them.
     """
     columns = [*last, *total]
-    cut = df.withColumn("_piece", piece)
+    cut = cut_lineage(df.withColumn("_piece", piece))
     left = cut.groupBy(*keys, "_piece").agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in last],
         *[F.sum(c).alias(c) for c in total])

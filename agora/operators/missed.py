@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from agora.operators.chat import log_rows
 from agora.operators.earlier import with_earlier
+from agora.operators.iterate import cut_lineage
 
 # Bounds before the first and behind the last entry of the log.
 START, END = -(1 << 60), 1 << 60
@@ -68,7 +69,7 @@ def missed_messages(messages: DataFrame, members: DataFrame, actions: DataFrame)
              .join(offline_spans(actions), "user_id", "left")
              .select("room_id", "user_id", F.coalesce("begin", F.lit(START)).alias("begin"),
                      F.coalesce("end", F.lit(END)).alias("end")))
-    spans = _without_own(spans, messages)
+    spans = cut_lineage(_without_own(spans, messages))
     # A span holds the messages between its bounds: those before its end less those up to its begin.
     ends = spans.where(F.col("end") < END).select(
         "room_id", "user_id", "begin", F.lit(1).alias("sign"), (2 * F.col("end") - 1).alias("at"))
