@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.text import four_digit_year, is_blank, strip_prefix, ws_trim
 from agora.operators.changes import BARRED_FROM_POSTS
 from agora.operators.chat import log_rows
+from agora.operators.text_index import contains_all
 
 PROFILE_COLUMNS = ["user_id", "username", "hashtags", "linked_nconst", "profile_photo",
                    "selfie_photo", "first_name", "last_name", "birthday", "email", "affiliation"]
@@ -38,72 +38,17 @@ def profile_lookup(users: DataFrame, actions: DataFrame) -> DataFrame:
     return rq.join(u, "k").select("seq", *PROFILE_COLUMNS)
 
 
-# Largest number of searches compiled into one broadcast automaton and index.
-MAX_SEARCH_VOCABULARY = 2_000_000
-
-
-def _scan_searches(posts: DataFrame, searches: DataFrame) -> DataFrame | None:
-    """``(seq, post_id)`` matches, scanning each post once for anchor words.
-
-    Each search is anchored on its longest word (the rarest in practice). The
-    distinct anchors form one Aho-Corasick automaton; a post found to contain
-    an anchor is checked for the other words of the searches using it, inside
-    the same task. Both the automaton and the search index are broadcast, so
-    None is returned (and a join is used instead) when the searches exceed
-    ``MAX_SEARCH_VOCABULARY``.
-    """
-    try:
-        import ahocorasick
-    except ImportError:
-        return None
-    if searches.count() > MAX_SEARCH_VOCABULARY:
-        return None
-    index: dict[str, list] = {}
-    for row in searches.collect():
-        words = sorted(row["words"], key=lambda w: (-len(w), w))
-        index.setdefault(words[0], []).append((row["seq"], words[1:]))
-    automaton = ahocorasick.Automaton()
-    for anchor in index:
-        automaton.add_word(anchor, anchor)
-    automaton.make_automaton()
-    sc = posts.sparkSession.sparkContext
-    auto_bc, index_bc = sc.broadcast(automaton), sc.broadcast(index)
-
-    def scan(batches):
-        auto, idx = auto_bc.value, index_bc.value
-        for b in batches:
-            seqs, ids = [], []
-            for pid, text in zip(b["post_id"], b["text_content"]):
-                if not isinstance(text, str) or not text:
-                    continue
-                for anchor in {a for _, a in auto.iter(text)}:
-                    for seq, rest in idx[anchor]:
-                        if all(w in text for w in rest):
-                            seqs.append(seq)
-                            ids.append(pid)
-            yield pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"),
-                                "post_id": pd.Series(ids, dtype="int64")})
-
-    return posts.select("post_id", "text_content").mapInPandas(scan, "seq bigint, post_id bigint")
-
-
 def search_posts(posts: DataFrame, actions: DataFrame) -> DataFrame:
     """``(seq, post_id)`` for posts whose text contains every searched word.
 
-    Words are matched as case-sensitive substrings (not tokens). Posts are
-    scanned once each against all searches (see ``_scan_searches``); without
-    the automaton library, or for very many searches, the searches are
-    joined to the posts with the substring test as the join condition.
+    Words are matched as case-sensitive substrings (not tokens), see ``contains_all``.
     """
-    s = (log_rows(actions, "search")
-         .select("seq", F.array_distinct(F.filter(
-             F.split(F.coalesce("body", F.lit("")), r"(?U)\s+"), lambda w: w != "")).alias("words"))
-         .where(F.size("words") > 0))
-    found = _scan_searches(posts, s)
-    if found is not None:
-        return found
-    cond = F.forall(F.col("words"), lambda w: F.col("text_content").contains(w))
-    return posts.select("post_id", "text_content").join(s, cond).select("seq", "post_id")
+    searches = (log_rows(actions, "search")
+                .select("seq", F.array_distinct(F.filter(
+                    F.split(F.coalesce("body", F.lit("")), r"(?U)\s+"), lambda w: w != "")).alias("words"))
+                .where(F.size("words") > 0))
+    texts = posts.select(F.col("post_id").alias("id"), F.col("text_content").alias("text"))
+    return contains_all(texts, searches).withColumnRenamed("id", "post_id")
 
 
 def clean_actor_catalog(actors: DataFrame) -> DataFrame:
