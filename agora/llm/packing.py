@@ -140,7 +140,7 @@ class WordTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _MARKS = frozenset(".,;:!?")
