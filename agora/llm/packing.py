@@ -125,6 +125,7 @@ class WordTokens(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.cache_size = cache_size
 
     def __missing__(self, word: str) -> bytes:
@@ -132,8 +133,11 @@ class WordTokens(dict):
             self.clear()
         if word[-1:] in _MARKS and word[:-1].isalpha() and word[:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and not word.islower() and word.isalpha():
-            ids = self[word.lower()]
+        elif word.isascii() and word.isalpha():
+            if not word.islower():
+                ids = self[word.lower()]
+            else:  # nothing to normalise or to split
+                ids = np.array([t.id for t in self.model.tokenize(word)], np.uint32).tobytes()
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
         self[word] = ids
