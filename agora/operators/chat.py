@@ -92,7 +92,13 @@ def latest_messages(messages: DataFrame, users: DataFrame) -> DataFrame:
 
 def inboxes(rooms: DataFrame, members: DataFrame, messages: DataFrame,
             users: DataFrame) -> DataFrame:
-    """Every membership's inbox row: room info, other members and newest message."""
+    """Every membership's inbox row: room info, other members and newest message.
+
+    A room of n members gives n rows that each name the other n - 1, so the result grows
+    with the square of a room's size. Rosters are built once a room and joined last: no
+    shuffle before the output carries them. A room's roster must fit one row, which
+    some ten million members do.
+    """
     names = users.select("user_id", "username")
     m = members.join(rooms.select("room_id"), "room_id", "left_semi").select("room_id", "user_id")
     roster = (m.join(names, "user_id", "left")
@@ -103,7 +109,7 @@ def inboxes(rooms: DataFrame, members: DataFrame, messages: DataFrame,
         .alias("last_message"))
     info = rooms.select("room_id", "room_name",
                         F.coalesce("is_group_chat", F.lit(False)).alias("is_group_chat"))
-    return (m.join(info, "room_id").join(roster, "room_id").join(last, "room_id", "left")
+    return (m.join(info.join(last, "room_id", "left"), "room_id").join(roster, "room_id")
              .select("user_id", "room_id", "room_name", "is_group_chat",
                      F.filter("all_members", lambda x: x["user_id"] != F.col("user_id"))
                      .alias("members"), "last_message"))

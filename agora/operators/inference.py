@@ -12,8 +12,10 @@ hashing of word tokens, L2-normalised) used when no other model is supplied;
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -127,13 +129,15 @@ _SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 
 
 class ExtractiveAnswerer:
-    """Answers a filled prompt with the context sentence sharing most words with the question.
+    """Answers a filled prompt with the context sentence that fits the question best.
 
     A small self-contained answering model for when no generative model is
     supplied. It reads the context and the question back out of prompts made
-    from ``template``; ties go to the earlier sentence, and a question sharing
-    no word with the context gets an empty answer. A prompt that is missing or
-    does not follow the template is an error for that row.
+    from ``template``. Each word of the question that a sentence shares counts
+    log(1 + sentences / sentences with that word), so a name outweighs several
+    words that stand everywhere; ties go to the earlier sentence, and a question
+    sharing no word with the context gets an empty answer. A prompt that is
+    missing or does not follow the template is an error for that row.
     """
 
     def __init__(self, template: str = PROMPT_TEMPLATE):
@@ -156,12 +160,12 @@ class ExtractiveAnswerer:
                 raise ValueError("prompt is missing")
             context, question = self._parts(prompt)
             asked = set(_TOKEN.findall(question.lower()))
-            best, score = "", 0
-            for sentence in _SENTENCE.findall(context):
-                shared = len(asked & set(_TOKEN.findall(sentence.lower())))
-                if shared > score:
-                    best, score = sentence.strip(), shared
-            out.append(best)
+            sentences = _SENTENCE.findall(context)
+            shared = [asked & set(_TOKEN.findall(s.lower())) for s in sentences]
+            found = Counter(word for words in shared for word in words)
+            fits = [math.fsum(math.log1p(len(sentences) / found[w]) for w in words) for words in shared]
+            best = max(fits, default=0)
+            out.append(sentences[fits.index(best)].strip() if best else "")
         return out
 
 
