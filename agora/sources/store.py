@@ -15,12 +15,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.sources.sinks import fresh_location, path_exists
+from agora.sources.sinks import fresh_location, path_exists, publish
 from agora.sources.tables import SCHEMAS, Tables, conform, table_path
 
 _MANIFEST = "version bigint, tables map<string,array<string>>, marks map<string,bigint>"
 
 
+class TablesChanged(RuntimeError):
+    """Another job has committed since this one began."""
+
+
+def _publish(spark: SparkSession, root: str, version: int, tables: dict[str, list[str]], marks: dict[str, int]) -> bool:
+    """Make a manifest the given version; False if there is one already."""
+    draft = fresh_location(spark, "draft", root)
+    spark.createDataFrame([(version, tables, marks)], _MANIFEST).coalesce(1).write.json(draft)
+    return publish(spark, draft, _version_path(root, version))
+
+
+def _version_path(root: str, version: int) -> str:
+    return f"{root}/versions/{version:012d}"
+
+
 class StoredTables(Tables):
     """The tables of one version, by name."""
 
@@ -73,18 +88,14 @@ class Changes(StoredTables):
         return self.marks.get(top, 0)
 
     def commit(self) -> None:
-        """Make the changes the current version. Refuses if another job has done so since this one began.
+        """Make the changes the current version.
 
-        One job at a time should write to a store: two that commit within the same moment
-        are not told apart.
+        Raises ``TablesChanged`` if another job has committed since this one began, however
+        close together the two are. Then nothing is changed, and the job can run again.
         """
-        if TableStore(self.spark, self.base).current().version != self.version:
-            raise RuntimeError("the tables have changed since this job began; run it again")
+        if not _publish(self.spark, self.base, self.version + 1, self.paths, self.marks):
+            raise TablesChanged("the tables have changed since this job began; run it again")
         self.version += 1
-        row = [(self.version, self.paths, self.marks)]
-        # A single file, which appears whole or not at all.
-        (self.spark.createDataFrame(row, _MANIFEST).coalesce(1)
-         .write.json(fresh_location(self.spark, f"versions/{self.version:012d}", self.base)))
 
 
 class TableStore:
@@ -97,10 +108,9 @@ class TableStore:
     def open(cls, spark: SparkSession, root: str, base: str) -> TableStore:
         """The store in ``root``; a new one starts with the tables of the snapshot folder ``base``, which stay there."""
         store = cls(spark, root)
-        if not path_exists(spark, f"{store.root}/versions"):
+        if not path_exists(spark, _version_path(store.root, 0)):
             given = {name: [table_path(base, name)] for name in SCHEMAS if path_exists(spark, table_path(base, name))}
-            (spark.createDataFrame([(0, given, {})], _MANIFEST).coalesce(1)
-             .write.json(fresh_location(spark, f"versions/{0:012d}", store.root)))
+            _publish(spark, store.root, 0, given, {})  # or another job has just done so
         return store
 
     def _latest(self) -> tuple[int, dict[str, list[str]], dict[str, int]]:

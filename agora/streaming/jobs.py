@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from agora.operators.changes import ensure_users
 from agora.operators.ids import assign_ids
 from agora.operators.iterate import cut_lineage
 from agora.sources.sinks import result_location
-from agora.sources.store import Changes, TableStore
+from agora.sources.store import Changes, TableStore, TablesChanged
 from agora.sources.tables import SCHEMAS
 from agora.streaming.posts import incoming_posts
 
@@ -64,15 +65,16 @@ def run_stream(rows: DataFrame, store: TableStore, job: str, step: Step, mode: s
     """Apply ``step`` to every micro-batch of ``rows`` that has arrived, once each.
 
     The stream's own progress lies in the store's folder, so that the two belong together.
+    A batch during which another job has changed the tables is applied again to the new ones.
     """
     mark = f"{job} batch"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        t = store.begin()
-        if t.marks.get(mark, -1) < batch_id:
+        while (t := store.begin()).marks.get(mark, -1) < batch_id:
             step(t, df)
             t.marks[mark] = batch_id
-            t.commit()
+            with suppress(TablesChanged):
+                t.commit()
 
     (rows.writeStream.outputMode(mode).foreachBatch(batch).option("checkpointLocation", f"{store.root}/streams/{job}")
      .trigger(availableNow=True).start().awaitTermination())

@@ -5,6 +5,7 @@ import json
 import os
 import shutil
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -153,3 +154,13 @@ def test_sockets_and_invites_that_arrive_out_of_order(spark, store, slack):
     assert rows(current.online_users) == rows(chat.presence(everything))
     if slack == 40:
         assert current.waiting_events.count() <= 40 and current.open_sockets.count() <= 12
+
+
+def test_jobs_that_write_to_one_store_at_once_lose_nothing(spark, sf001, store):
+    work = [jobs.ingest_post_stream, jobs.store_chat_messages, jobs.presence_stream]
+    with ThreadPoolExecutor(len(work)) as pool:
+        together = [*pool.map(lambda job: rows(job(spark, sf001, store=store)), work)]
+    alone = tempfile.mkdtemp(prefix="agora-store-")
+    apart = [rows(job(spark, sf001, store=alone)) for job in work]
+    assert [len(t) for t in together] == [len(a) for a in apart]
+    assert together[1:] == apart[1:]
