@@ -1,8 +1,9 @@
-"""Substring dedup with prefix-partitioned suffix trees.
+"""Substring dedup by suffixes sorted in parts.
 
 A passage is repeated if a window of ``length`` words occurs earlier in the corpus. A
 suffix tree of all texts would show it: suffixes that share a window lie below one
-internal node at least ``length`` words deep. The tree is built in parts:
+internal node at least ``length`` words deep. No tree is stored; sorted suffixes give
+these nodes, one part of the corpus at a time:
 
 1. Every window contains an anchor, its ``PREFIX``-word sequence with the smallest hash.
    Equal windows have equal anchors, so only anchors that occur twice need a look.
