@@ -363,3 +363,33 @@ def test_accept_invites_joins_rooms_in_log_order(spark, tmp_path):
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     got = social.accept_invites(spark, str(tmp_path), target=f"{tmp_path}/out")
     assert sorted(map(tuple, got.collect())) == [(2, 1, 2, 11, True), (4, 1, 2, 10, False)]
+
+
+def test_pairs_with_several_common_tags_or_an_own_post_come_once(spark):
+    users = spark.createDataFrame([(1, "a, B,c"), (2, "c"), (3, None), (1, "d")], "user_id bigint, hashtags string")
+    posts = spark.createDataFrame([(10, 1, "b,A", "local"), (11, 2, "C,x,a", "local"), (12, 3, "d", "FederatedPosts")],
+                                  "post_id bigint, user_id bigint, hashtags string, source string")
+    matches = tags.tag_matches(users, posts).collect()
+    assert sorted(map(tuple, matches)) == [(1, 10), (1, 11), (1, 12), (2, 11)]
+    seen = feed.visible_posts(users, posts, friends(spark, [(2, 1), (2, 3)])).collect()
+    assert sorted(map(tuple, seen)) == [(1, 10), (1, 11), (1, 12), (2, 11), (2, 12), (3, 11), (3, 12)]
+
+
+def test_pairs_of_a_tag_are_dealt_to_a_fixed_number_of_tasks(spark):
+    """Spark merges small partitions; two short tables can still make very many pairs."""
+    many = spark.range(600).select(F.col("id").alias("user_id"), F.concat(F.lit("t"), F.col("id") % 50).alias("hashtags"))
+    pairs = tags.tag_matches(many, many.withColumnRenamed("user_id", "post_id"))
+    parts = pairs.select(F.spark_partition_id().alias("part")).distinct().count()
+    assert pairs.count() == 600 * 12 and parts > 4
+
+
+def test_suggestions_count_every_path(spark):
+    rows = [(f, u) for u in range(12) for f in range(12) if (u * f + f) % 5 == 1] + [(1, 0), (None, 3)]
+    plain = graph.friend_recommendations(friends(spark, rows)).collect()
+    edges = [(u, f) for f, u in rows if f is not None]
+    want = {}
+    for u, m in edges:
+        for v, c in edges:
+            if m == v and c != u and (u, c) not in edges:
+                want[u, c] = want.get((u, c), 0) + 1
+    assert {(r.user_id, r.recommendation): r.strength for r in plain} == want and len(plain) == len(want)
