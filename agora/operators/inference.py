@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.operators.iterate import cut_lineage
+from agora.operators.pairs import small_side
 from agora.operators.vectors import knn
 
 _TOKEN = re.compile(r"\w+", re.UNICODE)
@@ -104,11 +106,13 @@ def retrieval_context(questions: DataFrame, documents: DataFrame, k: int = 4,
     """
     q_vec = embed_texts(questions, "question_id", "question", model_factory)
     d_vec = embed_texts(documents, "doc_id", "text", model_factory).persist()
-    hits = knn(q_vec.where(F.col("embedding").isNotNull())
+    hits = cut_lineage(knn(q_vec.where(F.col("embedding").isNotNull())
                     .select(F.col("question_id").alias("query_id"), "embedding"),
                d_vec.where(F.col("embedding").isNotNull())
-                    .select(F.col("doc_id").alias("id"), "embedding"), k)
-    docs = (hits.join(documents.select(F.col("doc_id").alias("id"), "text"), "id")
+                    .select(F.col("doc_id").alias("id"), "embedding"), k))
+    d_vec.unpersist()
+    # Texts stay where they are until one is found; only found ones travel to their questions.
+    docs = (documents.select(F.col("doc_id").alias("id"), "text").join(small_side(hits), "id")
                 .groupBy(F.col("query_id").alias("question_id"))
                 .agg(F.sort_array(F.collect_list(F.struct("rank", "id", "text"))).alias("docs")))
     ctx = docs.select("question_id",
