@@ -3,9 +3,10 @@
 import contextlib
 import io
 
+import numpy as np
 import pytest
 
-from agora.operators import inference
+from agora.operators import inference, vectors
 
 
 @pytest.fixture
@@ -32,3 +33,10 @@ def test_texts_of_documents_wait_for_their_questions(spark, plain_joins):
     documents = spark.createDataFrame([(i, f"fox {i}") for i in range(9)], "doc_id bigint, text string")
     steps = plan(inference.retrieval_context(questions, documents))
     assert "BroadcastHashJoin [id#" in steps and "SortMergeJoin [id#" not in steps
+
+
+def test_vectors_keep_their_precision_on_the_way_to_clusters(spark):
+    vec = spark.createDataFrame([(1, [0.0, 1.0]), (2, [4.0, 4.0])], "id bigint, embedding array<float>")
+    near = vectors._nearest_centres(vec, np.array([[4.0, 4.0], [0.0, 0.0]]), 2)
+    assert near.schema["embedding"].dataType.simpleString() == "array<float>"
+    assert sorted((r.id, r.r, r.cluster, r.cd) for r in near.collect()) == [(1, 1, 1, 1.0), (1, 2, 0, 25.0), (2, 1, 0, 0.0), (2, 2, 1, 32.0)]
