@@ -4,9 +4,10 @@ import contextlib
 import io
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from agora.operators import inference, vectors
+from agora.operators import graph, inference, vectors
 
 
 @pytest.fixture
@@ -40,3 +41,11 @@ def test_vectors_keep_their_precision_on_the_way_to_clusters(spark):
     near = vectors._nearest_centres(vec, np.array([[4.0, 4.0], [0.0, 0.0]]), 2)
     assert near.schema["embedding"].dataType.simpleString() == "array<float>"
     assert sorted((r.id, r.r, r.cluster, r.cd) for r in near.collect()) == [(1, 1, 1, 1.0), (1, 2, 0, 25.0), (2, 1, 0, 0.0), (2, 2, 1, 32.0)]
+
+
+def test_suggestions_leave_a_task_in_steps(monkeypatch):
+    monkeypatch.setattr(graph, "STEP_PATHS", 2)
+    edges = pa.table({"user_id": [1, 2, 3], "mid": [9, 9, 9], "n": [1, 1, 1]})
+    onward = pa.table({"via": [9, 9], "other": [4, 5], "times": [1, 2]})
+    steps = [part.num_rows for part in graph._count_paths(edges, onward)]
+    assert steps == [2, 2, 2]
