@@ -6,8 +6,9 @@ import io
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from agora.operators import graph, inference, vectors
+from agora.operators import chat, graph, inference, vectors
 
 
 @pytest.fixture
@@ -49,3 +50,12 @@ def test_suggestions_leave_a_task_in_steps(monkeypatch):
     onward = pa.table({"via": [9, 9], "other": [4, 5], "times": [1, 2]})
     steps = [part.num_rows for part in graph._count_paths(edges, onward)]
     assert steps == [2, 2, 2]
+
+
+def test_messages_wait_for_those_who_ask(spark, plain_joins):
+    ask = spark.createDataFrame([(1, 5)], "requester_id bigint, room_id bigint")
+    members = spark.createDataFrame([(5, 1)], "room_id bigint, user_id bigint")
+    messages = spark.createDataFrame([(1, 5, 1, "hi")], "message_id bigint, room_id bigint, sender_id bigint, content string")
+    users = spark.createDataFrame([(1, "ann")], "user_id bigint, username string")
+    shown = chat.member_room_history(ask, members, messages.withColumn("sent_at", F.current_timestamp()), users)
+    assert shown.count() == 1 and "BroadcastHashJoin [room_id#" in plan(shown)
