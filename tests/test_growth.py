@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from agora.operators import chat, graph, inference, vectors
+from agora.operators import chat, feed, graph, inference, vectors
 
 
 @pytest.fixture
@@ -59,3 +59,8 @@ def test_messages_wait_for_those_who_ask(spark, plain_joins):
     users = spark.createDataFrame([(1, "ann")], "user_id bigint, username string")
     shown = chat.member_room_history(ask, members, messages.withColumn("sent_at", F.current_timestamp()), users)
     assert shown.count() == 1 and "BroadcastHashJoin [room_id#" in plan(shown)
+
+
+def test_comments_that_answer_none_do_not_meet_in_one_task(spark, plain_joins):
+    comments = spark.range(0, 1000, 1, 4).selectExpr("id comment_id", "1L post_id", "-1L parent_id")
+    assert feed._with_parent_post(comments).select(F.spark_partition_id()).distinct().count() == 4
