@@ -1,8 +1,8 @@
 """Batch model inference over DataFrames, and text retrieval built on it.
 
 ``run_model`` applies a caller-supplied model to one text column. The model is
-built once per task from ``model_factory`` and called on Arrow batches; when a
-batch call fails, its rows are retried one by one so that a single bad input
+built once per task from ``model_factory`` and called on up to ``MODEL_ROWS`` rows; when a
+call fails, its rows are retried one by one so that a single bad input
 yields an error on its own row and never stops the rest.
 
 ``HashingEmbedder`` is a small self-contained text model (signed feature
@@ -27,6 +27,9 @@ from agora.operators.iterate import cut_lineage
 from agora.operators.pairs import small_side
 from agora.operators.vectors import knn
 
+# Rows that a model gets at a time, so that a task's memory doesn't grow with its rows.
+MODEL_ROWS = 256
+
 _TOKEN = re.compile(r"\w+", re.UNICODE)
 
 
@@ -59,7 +62,7 @@ def run_model(df: DataFrame, input_col: str, model_factory: Callable[[], Callabl
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
-        for b in batches:
+        for b in (whole.iloc[at:at + MODEL_ROWS] for whole in batches for at in range(0, len(whole), MODEL_ROWS)):
             texts = b[input_col].tolist()
             results: list = [None] * len(texts)
             errors: list = [None] * len(texts)

@@ -64,3 +64,9 @@ def test_messages_wait_for_those_who_ask(spark, plain_joins):
 def test_comments_that_answer_none_do_not_meet_in_one_task(spark, plain_joins):
     comments = spark.range(0, 1000, 1, 4).selectExpr("id comment_id", "1L post_id", "-1L parent_id")
     assert feed._with_parent_post(comments).select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_a_model_gets_a_bounded_number_of_rows(spark):
+    texts = spark.range(0, 2000, 1, 1).selectExpr("id", "'x' text")
+    sizes = inference.run_model(texts, "text", lambda: lambda rows: [len(rows)] * len(rows), "n", "bigint", ["id"])
+    assert sizes.agg(F.max("n")).first()[0] <= 256
