@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from agora.operators import chat, feed, graph, inference, vectors
+from agora.operators import chat, feed, graph, inference, text_index, vectors
 
 
 @pytest.fixture
@@ -44,6 +44,13 @@ def test_vectors_keep_their_precision_on_the_way_to_clusters(spark):
     assert sorted((r.id, r.r, r.cluster, r.cd) for r in near.collect()) == [(1, 1, 1, 1.0), (1, 2, 0, 25.0), (2, 1, 0, 0.0), (2, 2, 1, 32.0)]
 
 
+def test_finds_do_not_travel(spark):
+    texts = spark.createDataFrame([(i, f"fox {i}") for i in range(9)], "id bigint, text string")
+    searches = spark.createDataFrame([(1, ["fox"]), (2, ["x 1", "fo"])], "seq bigint, words array<string>")
+    found = text_index.contains_all(texts, searches)
+    assert "Join" not in plan(found) and found.count() == 10
+
+
 def test_suggestions_leave_a_task_in_steps(monkeypatch):
     monkeypatch.setattr(graph, "STEP_PATHS", 2)
     edges = pa.table({"user_id": [1, 2, 3], "mid": [9, 9, 9], "n": [1, 1, 1]})
