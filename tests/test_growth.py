@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from agora.operators import chat, feed, graph, inference, text_index, vectors
+from agora.operators import chat, feed, graph, inference, site_search, text_index, vectors
 
 
 @pytest.fixture
@@ -51,6 +51,14 @@ def test_finds_do_not_travel(spark):
     assert "Join" not in plan(found) and found.count() == 10
 
 
+def test_only_a_few_scores_are_sorted():
+    scores = np.random.default_rng(3).integers(0, 50, 5000) / 49
+    best = np.argsort(-np.round(scores, 9), kind="stable")
+    for k in (1, 4, 90):
+        assert site_search._highest(scores, k)[0].tolist() == best[:k].tolist()
+    assert site_search._highest(np.array([0.0, 0.5, 1e-12]), 4)[0].tolist() == [1]
+
+
 def test_suggestions_leave_a_task_in_steps(monkeypatch):
     monkeypatch.setattr(graph, "STEP_PATHS", 2)
     edges = pa.table({"user_id": [1, 2, 3], "mid": [9, 9, 9], "n": [1, 1, 1]})
