@@ -4,11 +4,12 @@ import contextlib
 import io
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from agora.operators import chat, feed, graph, inference, site_search, text_index, vectors
+from agora.operators import adsorption, chat, feed, graph, inference, site_search, text_index, vectors
 
 
 @pytest.fixture
@@ -59,6 +60,16 @@ def test_only_a_few_scores_are_sorted():
     assert site_search._highest(np.array([0.0, 0.5, 1e-12]), 4)[0].tolist() == [1]
 
 
+def test_small_labels_are_dropped_without_working_out_posts_in_each_round(monkeypatch):
+    edges = np.array([0, 0]), np.array([0, 1]), np.array([0.5, 0.5])
+    g = adsorption._Graph(np.array([1, 2]), np.array(["a"], object), edges, (edges[1], edges[0], edges[2]),
+                          np.array([0.4, 0.4]), np.array([0.3]), 4)
+    seeds = pd.DataFrame({"kind": ["p", "p", "t"], "node": ["1", "2", "a"], "label": [7, 8, 7], "w": [0.4, 0.4, 0.3]})
+    block = adsorption._Block(g, seeds, 1e-4)
+    monkeypatch.setattr(adsorption._Block, "post_labels", None)
+    assert [tags.sum().round(9) for tags in block.tag_labels(3)] == [0, 1, 1, 1]
+
+
 def test_suggestions_leave_a_task_in_steps(monkeypatch):
     monkeypatch.setattr(graph, "STEP_PATHS", 2)
     edges = pa.table({"user_id": [1, 2, 3], "mid": [9, 9, 9], "n": [1, 1, 1]})
