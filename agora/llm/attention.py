@@ -12,7 +12,8 @@ scored in windows that overlap: the first ids of a window only give context, so
 counts once.
 
 The frequency score needs the count of every word. Documents are dealt to blocks of a few
-million characters; only a block's distinct words travel, and return with their totals.
+million characters; only a block's distinct words travel, packed by ranges of their hash, and
+their totals return in the same order.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +38,13 @@ COMMON = GROUP ** 2  # frequent ids
 WIDTH, HIDDEN, NARROW = 32, 64, 8
 WORKER_WINDOWS = 80_000
 SLICE = 4096
-SCORES = ("doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+BATCH = 256  # windows scored at a time
 Params = dict[str, np.ndarray]
 
+# Freed at once: from then on the allocator keeps freed memory for the next arrays. Otherwise
+# each of the many short-lived ones would get fresh pages, a quarter of the time of training.
+np.empty(31 << 20, np.uint8)
+
 
 @lru_cache
 def _encoding(path: str):
@@ -59,12 +65,54 @@ class Subwords:
     def __init__(self, name: str, folder: str | None):
         self.encoding = _encoding(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
         self.end = self.encoding.n_vocab
+        self.begins = np.array([self.encoding.decode_single_token_bytes(i)[:1] == b" " for i in range(self.end)])
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = b" ".join((text or "").encode().lower().split()).decode()
         ids = self.encoding.encode_to_numpy(f" {words}") if words else []
         return np.concatenate([[self.end], ids, [self.end]]).astype(np.int32)
 
+    def stream(self, texts: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each with its end, in one array, and where every text begins there.
+
+        Each distinct word is looked up once: no id reaches over a blank.
+        """
+        ids = self.encoding.encode_to_numpy("".join(f" {w}" for w in texts.words)).astype(np.int32)
+        first = np.flatnonzero(self.begins[ids])
+        ids, first = np.append(ids, self.end), np.append(first, len(ids))
+        size = np.diff(first, append=len(ids))
+        ends = np.cumsum(texts.sizes)
+        word = np.insert(texts.place, ends, len(texts.words))
+        n = size[word]
+        at = np.cumsum(n)
+        begin = np.append(0, at[ends + np.arange(len(ends))])
+        return ids[np.repeat(first[word] - at + n, n) + np.arange(begin[-1])], begin
+
+
+class Vocabulary:
+    """Distinct words of several texts in lower case, sorted by ``hash``.
+
+    ``place`` numbers the words of all texts in order, ``sizes`` counts those of every text.
+    """
+
+    def __init__(self, texts: pa.ChunkedArray | pa.Array):
+        parts = [Words([(t.as_py() or "").encode().lower() for t in texts[k:k + 200]]) for k in range(0, len(texts), 200)]
+        self.sizes = np.concatenate([np.diff(w.first) for w in parts])
+        self.hash, sample, self.place = np.unique(np.concatenate([w.hash.view(np.int64) for w in parts]),
+                                                  return_index=True, return_inverse=True)
+        self._parts, self._sample = parts, sample
+
+    @property
+    def words(self) -> list[str]:
+        bounds = np.cumsum([0, *(len(w.hash) for w in self._parts)])
+        part = np.searchsorted(bounds, self._sample, "right") - 1
+        out = np.empty(len(part), object)
+        for i, w in enumerate(self._parts):
+            own = np.flatnonzero(part == i)
+            at = self._sample[own] - bounds[i]
+            out[own] = [w.data[a:b].decode() for a, b in zip(w.start[at].tolist(), w.end[at].tolist(), strict=True)]
+        return out.tolist()
+
 
 def numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Place of every id by frequency, and the log frequencies by place: of groups and within them."""
@@ -104,17 +152,25 @@ def _inputs(ids: np.ndarray) -> np.ndarray:
     return np.where(ids < COMMON, ids, COMMON + ids % COMMON)
 
 
-def _attend(p: Params, ids: np.ndarray) -> dict[str, np.ndarray]:
-    """Masked self-attention over a batch of windows of ids."""
+def _attend(p: Params, ids: np.ndarray, skip: int = 0) -> dict[str, np.ndarray]:
+    """Masked self-attention over a batch of windows of ids; the first ``skip`` places are only attended to."""
     size = ids.shape[1]
-    x = p["embed"][_inputs(ids)] + p["place"][:size]
-    flat = x.reshape(-1, WIDTH)
-    q, k, v = ((flat @ p[name]).reshape(x.shape) for name in ("query", "key", "value"))
-    a = q @ (k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5))
+    used, place = _inputs(ids), p["place"][:size]
+    x = p["embed"].take(used[:, skip:], axis=0)
+    x += place[skip:]
+    # There are fewer different ids than places in a batch, so ids are projected and not places.
+    q, k, v = ((p["embed"] @ p[name]).take(used[:, first:], axis=0)
+               for name, first in (("query", skip), ("key", 0), ("value", 0)))
+    q += place[skip:] @ p["query"]
+    k += place @ p["key"]
+    v += place @ p["value"]
+    q *= np.float32(WIDTH ** -0.5)
+    a = q @ k.transpose(0, 2, 1)
     np.exp(np.minimum(a, 60, out=a), out=a)
-    a *= np.tri(size, dtype=np.float32)
+    a *= np.tri(size, dtype=np.float32)[skip:]
     a /= a @ np.ones((size, 1), np.float32)
-    return {"x": x, "q": q, "k": k, "v": v, "a": a, "h": x + a @ v}
+    seen = a @ v
+    return {"used": used, "x": x, "q": q, "k": k, "v": v, "a": a, "seen": seen, "h": x + seen}
 
 
 def _choose(z: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,95 +182,113 @@ def _choose(z: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return picked - np.log(total[:, 0]), total
 
 
-def _members(weights: np.ndarray, biases: np.ndarray, g: np.ndarray, group: np.ndarray):
-    """Outputs within the group of each row of ``g``; rows beyond the last group have none.
+def _by_group(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of the targets by group, their groups in this order, and the bounds of the groups; rare ones come last."""
+    group = np.minimum(targets // GROUP, GROUP).astype(np.uint8)
+    order = np.argsort(group, kind="stable")
+    return order, group[order], np.append(0, np.cumsum(np.bincount(group, minlength=GROUP + 1)))
 
-    Returns the rows sorted by group, the bounds of the groups, what the outputs see, and the outputs.
-    """
-    bounds = np.append(0, np.cumsum(np.bincount(group, minlength=len(weights) + 1)[:len(weights)]))
-    rows = np.argsort(group, kind="stable")[:bounds[-1]]
-    own = g[rows]
-    z = np.empty((len(rows), weights.shape[2]), g.dtype)
+
+def _members(weights: np.ndarray, biases: np.ndarray, g: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Outputs within the group of each row of ``g``, which is sorted by group."""
+    z = np.empty((bounds[-1], weights.shape[2]), g.dtype)
     for c in np.flatnonzero(np.diff(bounds)):
-        a, b = bounds[c:c + 2]
-        np.matmul(own[a:b], weights[c], out=z[a:b])
-        z[a:b] += biases[c]
-    return rows, bounds, own, z
+        own = slice(bounds[c], bounds[c + 1])
+        np.matmul(g[own], weights[c], out=z[own])
+        z[own] += biases[c]
+    return z
 
 
-def _paths(p: Params, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Group of every target; which targets are rare, their groups and their places in these."""
-    group = np.minimum(targets // GROUP, GROUP).astype(np.uint8)
-    rare = np.flatnonzero(group == GROUP)
-    rare_group, place = np.divmod(targets[rare] - COMMON, len(p["rare"]))
-    return group, rare, rare_group.astype(np.uint16), place
+def _rare(p: Params, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Order of rare targets by group, their groups and places in these in this order, and the bounds of the groups."""
+    side = len(p["rare"])
+    group, place = np.divmod(targets - COMMON, side)
+    order = np.argsort(group, kind="stable")
+    return order, group[order], place[order], np.append(0, np.cumsum(np.bincount(group, minlength=side)))
 
 
-def _outputs(p: Params, g: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def _outputs(p: Params, h: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log probability of each target."""
-    group, rare, rare_group, place = _paths(p, targets)
-    total, _ = _choose(g @ p["group"] + p["group_bias"], group)
-    rows, _, _, z = _members(p["member"], p["member_bias"], g, group)
-    total[rows] += _choose(z, targets[rows] % GROUP)[0]
-    narrow = g[rare] @ p["narrow"]
-    total[rare] += _choose(narrow @ p["rare_group"] + p["rare_group_bias"], rare_group)[0]
-    rows, _, _, z = _members(p["rare"], p["rare_bias"], narrow, rare_group)
-    total[rare[rows]] += _choose(z, place[rows])[0]
-    return total
+    order, group, bounds = _by_group(targets)
+    g, y = h.take(order, axis=0) @ p["hidden"], targets[order]
+    np.maximum(g, 0, out=g)
+    z = g @ p["group"]
+    z += p["group_bias"]
+    total, _ = _choose(z, group)
+    n = bounds[GROUP]
+    total[:n] += _choose(_members(p["member"], p["member_bias"], g, bounds[:-1]), y[:n] % GROUP)[0]
+    if n < len(y):
+        rare, group, place, bounds = _rare(p, y[n:])
+        narrow = g[n:][rare] @ p["narrow"]
+        total[n + rare] += (_choose(narrow @ p["rare_group"] + p["rare_group_bias"], group)[0]
+                            + _choose(_members(p["rare"], p["rare_bias"], narrow, bounds), place)[0])
+    out = np.empty_like(total)
+    out[order] = total
+    return out
 
 
 def gradients(p: Params, ids: np.ndarray, targets: np.ndarray) -> Params:
     """Gradient of the mean log probability of the targets."""
     t = _attend(p, ids)
-    h, y = t["h"].reshape(-1, WIDTH), targets.ravel()
-    hidden = h @ p["hidden"]
-    g = np.maximum(hidden, 0)
+    order, group, bounds = _by_group(targets.ravel())
+    h, y = t["h"].reshape(-1, WIDTH).take(order, axis=0), targets.ravel()[order]
+    g = h @ p["hidden"]
+    np.maximum(g, 0, out=g)
     d = {name: np.zeros_like(p[name]) for name in ("embed", "place", "member", "member_bias", "rare", "rare_bias")}
 
     def error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         _, total = _choose(logits, chosen)
-        logits /= total
-        logits[np.arange(len(logits)), chosen] -= 1
-        logits *= np.float32(-1 / len(y))
+        logits *= np.float32(-1 / len(y)) / total
+        logits[np.arange(len(logits)), chosen] += np.float32(1 / len(y))
         return logits
 
     def choose_group(g: np.ndarray, name: str, group: np.ndarray) -> np.ndarray:
-        e = error(g @ p[name] + p[f"{name}_bias"], group)
-        d[name], d[f"{name}_bias"] = g.T @ e, e.sum(axis=0)
+        z = g @ p[name]
+        z += p[f"{name}_bias"]
+        e = error(z, group)
+        d[name], d[f"{name}_bias"] = g.T @ e, np.ones(len(e), np.float32) @ e
         return e @ p[name].T
 
-    def choose_member(g: np.ndarray, name: str, group: np.ndarray, place: np.ndarray) -> np.ndarray:
-        rows, bounds, own, z = _members(p[name], p[f"{name}_bias"], g, group)
-        e = error(z, place[rows])
-        back = np.zeros_like(g)
+    def choose_member(g: np.ndarray, name: str, bounds: np.ndarray, place: np.ndarray) -> np.ndarray:
+        e = error(_members(p[name], p[f"{name}_bias"], g, bounds), place)
+        back = np.empty((len(e), g.shape[1]), g.dtype)
         for c in np.flatnonzero(np.diff(bounds)):
-            a, b = bounds[c:c + 2]
-            d[name][c], d[f"{name}_bias"][c] = own[a:b].T @ e[a:b], e[a:b].sum(axis=0)
-            back[rows[a:b]] = e[a:b] @ p[name][c].T
+            own = slice(bounds[c], bounds[c + 1])
+            np.matmul(g[own].T, e[own], out=d[name][c])
+            d[f"{name}_bias"][c] = e[own].sum(axis=0)
+            np.matmul(e[own], p[name][c].T, out=back[own])
         return back
 
-    group, rare, rare_group, place = _paths(p, y)
-    dg = choose_group(g, "group", group) + choose_member(g, "member", group, y % GROUP)
-    narrow = g[rare] @ p["narrow"]
-    dn = choose_group(narrow, "rare_group", rare_group) + choose_member(narrow, "rare", rare_group, place)
-    d["narrow"] = g[rare].T @ dn
-    dg[rare] += dn @ p["narrow"].T
-    dg *= hidden > 0
+    n = bounds[GROUP]
+    dg = choose_group(g, "group", group)
+    dg[:n] += choose_member(g, "member", bounds[:-1], y[:n] % GROUP)
+    rare, group, place, bounds = _rare(p, y[n:])
+    seen = g[n:][rare]
+    narrow = seen @ p["narrow"]
+    dn = choose_group(narrow, "rare_group", group) + choose_member(narrow, "rare", bounds, place)
+    d["narrow"] = seen.T @ dn
+    dg[n + rare] += dn @ p["narrow"].T
+    dg *= g > 0
     d["hidden"] = h.T @ dg
-    dh = (dg @ p["hidden"].T).reshape(t["h"].shape)
-    da = dh @ t["v"].transpose(0, 2, 1)
-    ds = t["a"] * (da - (da * t["a"]).sum(axis=2, keepdims=True)) * np.float32(WIDTH ** -0.5)
-    parts = {"query": ds @ t["k"], "key": ds.transpose(0, 2, 1) @ t["q"], "value": t["a"].transpose(0, 2, 1) @ dh}
+    dh = np.empty_like(t["h"])
+    dh.reshape(-1, WIDTH)[order] = dg @ p["hidden"].T
+    ds = dh @ t["v"].transpose(0, 2, 1)
+    ds -= np.einsum("ijk,ijk->ij", dh, t["seen"])[:, :, None]
+    ds *= t["a"]
     dx = dh.reshape(-1, WIDTH).copy()
-    for name, part in parts.items():
+    x = t["x"].reshape(-1, WIDTH)
+    scale = np.float32(WIDTH ** -0.5)
+    for name, part in (("query", ds @ (t["k"] * scale)), ("key", ds.transpose(0, 2, 1) @ t["q"]),
+                       ("value", t["a"].transpose(0, 2, 1) @ dh)):
         part = part.reshape(-1, WIDTH)
-        d[name] = t["x"].reshape(-1, WIDTH).T @ part
+        d[name] = x.T @ part
         dx += part @ p[name].T
     d["place"][:ids.shape[1]] = dx.reshape(t["x"].shape).sum(axis=0)
-    used = _inputs(ids).ravel()
+    used = t["used"].ravel().astype(np.uint16)
     order = np.argsort(used, kind="stable")
-    which, first = np.unique(used[order], return_index=True)
-    d["embed"][which] = np.add.reduceat(dx[order], first, axis=0)
+    used = used[order]
+    first = np.flatnonzero(np.append(True, used[1:] != used[:-1]))
+    d["embed"][used[first]] = np.add.reduceat(dx.take(order, axis=0), first, axis=0)
     return d
 
 
@@ -225,16 +299,20 @@ def fit(windows: np.ndarray, start: Params, rate: float = 0.01, batch: int = 256
     down between two uses of an id would outweigh the step up.
     """
     p = {k: v.copy() for k, v in start.items()}
-    first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
+    first = {k: np.zeros_like(v) for k, v in p.items()}
+    second = {k: np.zeros(() if k.startswith("rare") else v.shape, np.float32) for k, v in p.items()}
     steps = -(-len(windows) // batch)
     for step in range(steps):
         rows = windows[step * batch:(step + 1) * batch]
-        now = rate * min(1.0, 2 - 2 * step / steps)
+        now = rate * min(1.0, 2 - 2 * step / steps) / (1 - 0.9 ** (step + 1))
         for k, g in gradients(p, rows[:, :-1], rows[:, 1:]).items():
-            first[k] += 0.1 * (g - first[k])
-            second[k] += 0.01 * ((np.mean(g * g) if k.startswith("rare") else g * g) - second[k])
-            p[k] += np.float32(now / (1 - 0.9 ** (step + 1))) * first[k] / (
-                np.sqrt(second[k] / np.float32(1 - 0.99 ** (step + 1))) + np.float32(1e-8))
+            square = np.float32(np.vdot(g, g) / g.size) if k.startswith("rare") else g * g
+            second[k] += np.float32(0.01) * (square - second[k])
+            first[k] *= np.float32(0.9)
+            g *= np.float32(0.1)
+            first[k] += g
+            size = np.float32(now) / (np.sqrt(second[k] / np.float32(1 - 0.99 ** (step + 1))) + np.float32(1e-8))
+            p[k] += np.multiply(first[k], size, out=g)
     return p
 
 
@@ -260,16 +338,17 @@ def windows_and_counts(docs: DataFrame, tokenizer: str, folder: str | None, wind
                                     pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], names)
 
         for whole in batches:
-            for k in range(0, whole.num_rows, 200):
-                ids = np.concatenate([subwords(t.as_py())[1:] for t in whole["text"][k:k + 200]])
-                counts += np.bincount(ids, minlength=len(counts))
-                # What is cut already stays for one window, in case the last one reaches back.
-                stream = np.concatenate([stream[max(0, at - window):], ids.astype(stream.dtype)])
-                at = min(at, window)
-                starts = np.arange(at, len(stream) - window, window)
-                yield cut(starts)
-                at += window * len(starts)
-                mark += 1
+            for k in range(0, whole.num_rows, 1000):
+                every, begin = subwords.stream(Vocabulary(whole["text"][k:k + 1000]))
+                counts += np.bincount(every, minlength=len(counts))
+                for ids in np.split(every.astype(stream.dtype), begin[200:-1:200]):
+                    # What is cut already stays for one window, in case the last one reaches back.
+                    stream = np.concatenate([stream[max(0, at - window):], ids])
+                    at = min(at, window)
+                    starts = np.arange(at, len(stream) - window, window)
+                    yield cut(starts)
+                    at += window * len(starts)
+                    mark += 1
         if at + 1 < len(stream) and len(stream) > window:
             yield cut(np.array([len(stream) - window - 1]))
         seen = np.flatnonzero(counts)
@@ -330,34 +409,26 @@ def log_probabilities(p: Params, texts: list[np.ndarray], window: int, context:
     Windows begin every ``window - context`` ids. From the second window on the first
     ``context`` places are only attended to.
     """
-    rows, owners, skips = [], [], []
-    for i, ids in enumerate(texts):
-        for at in range(0, max(1, len(ids) - 1 - context), window - context):
-            rows.append(ids[at:at + window + 1])
-            owners.append(i)
-            skips.append(context if at else 0)
+    ids = np.concatenate(texts)
+    sizes = np.array([len(t) for t in texts])
+    begin, left = np.cumsum(sizes) - sizes, sizes - 1
+    more = np.maximum(0, -(-(left - context) // (window - context)) - 1)
+    owner = np.repeat(np.arange(len(texts)), more)
+    at = (np.arange(len(owner)) - np.repeat(np.cumsum(more) - more, more) + 1) * (window - context)
     out = np.zeros(len(texts))
-    for k in range(0, len(rows), 512):
-        part = rows[k:k + 512]
-        sizes = np.array([len(r) for r in part])
-        grid = np.zeros((len(part), sizes.max()), np.int32)
-        place = np.arange(grid.shape[1])
-        grid[place < sizes[:, None]] = np.concatenate(part)
-        wanted = (place[:-1] >= np.array(skips[k:k + 512])[:, None]) & (place[:-1] < sizes[:, None] - 1)
-        hidden = np.maximum(_attend(p, grid[:, :-1])["h"][wanted] @ p["hidden"], 0)
-        total = _outputs(p, hidden, grid[:, 1:][wanted])
-        out += np.bincount(np.array(owners[k:k + 512])[np.nonzero(wanted)[0]], total, len(texts))
+    for skip, owners, starts, n in ((0, np.arange(len(texts)), begin, np.minimum(left, window)),
+                                    (context, owner, begin[owner] + at, np.minimum(left[owner] - at, window))):
+        for k in range(0, len(owners), BATCH):
+            part = slice(k, k + BATCH)
+            place = np.arange(n[part].max() + 1)
+            # What follows a text's last id is never attended to from within the text.
+            grid = ids[np.minimum(starts[part, None] + place, len(ids) - 1)]
+            wanted = place[skip:-1] < n[part, None]
+            total = _outputs(p, _attend(p, grid[:, :-1], skip)["h"][wanted], grid[:, skip + 1:][wanted])
+            out += np.bincount(np.repeat(owners[part], wanted.sum(axis=1)), total, len(texts))
     return out / np.log(10)
 
 
-def _words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a block and their numbers by text. Hash zero is the end."""
-    parts = [Words([(t.as_py() or "").encode().lower() for t in rows["text"][k:k + 200]])
-             for k in range(0, rows.num_rows, 200)]
-    return (np.concatenate([w.hash.view(np.int64) for w in parts]),
-            np.concatenate([np.diff(w.first) for w in parts]))
-
-
 def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
           tokenizer: str = "byte_bpe_50k.tiktoken", folder: str | None = None, window: int = 32, context: int = 16,
           block_chars: int = 20_000_000) -> DataFrame:
@@ -371,46 +442,61 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                        held_out.alias("held_out"))
     params, places = train(docs.where(~F.col("held_out")), tokenizer, folder, window)
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(chars // block_chars + 1)).cast("int"))
+    chars, n_docs = docs.agg(F.sum(F.length("text")), F.count_if(~F.col("held_out"))).first()
+    n_blocks = (chars or 0) // block_chars + 1
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
 
     def count(rows: pa.Table) -> pa.Table:
-        words, sizes = _words(rows)
-        teach = ~rows["held_out"].to_numpy()
-        every, place = np.unique(words, return_inverse=True)
-        n = np.bincount(place, np.repeat(teach, sizes), len(every)).astype(np.int64)
-        return pa.table([pa.array(np.full(len(every) + 1, rows["block"][0].as_py(), np.int32)),
-                         pa.array(np.append(every, 0)), pa.array(np.append(n, teach.sum()))], ["block", "word", "n"])
-
-    words = cut_lineage(blocks.groupBy("block").applyInArrow(count, "block int, word bigint, n bigint"))
-    totals = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
-    n_train, n_distinct = (x or 0 for x in totals.agg(F.sum("n"), F.count(F.lit(1))).first())
-    known = words.select("block", "word").join(totals, "word")
-
-    def judge(rows: pa.Table, known: pa.Table) -> pa.Table:
-        if not rows.num_rows:
-            return empty
-        hashes, sizes = _words(rows)
-        order = np.argsort(known["word"].to_numpy())
-        vocabulary = np.append(known["word"].to_numpy()[order], np.iinfo(np.int64).max)
-        counts = np.append(known["n"].to_numpy()[order], 0)
-
-        def seen(x: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(vocabulary, x)
-            return np.where(vocabulary[at] == x, counts[at], 0)
-
-        n, end = seen(hashes), seen(np.zeros(1, np.int64))[0]
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        scale = n_train + 0.5 * (n_distinct + 1)
-        base = np.bincount(owner, np.log10((n + 0.5) / scale), len(sizes)) + np.log10((end + 0.5) / scale)
-        subwords = Subwords(tokenizer, folder)
+        """The block's distinct words and how often they teach, in as many parts by hash as there are blocks."""
+        texts = Vocabulary(rows["text"])
+        teach = np.repeat(~rows["held_out"].to_numpy(), texts.sizes)
+        n = np.bincount(texts.place, teach, len(texts.hash)).astype(np.int32)
+        part = ((texts.hash >> 32) + (1 << 31)) * n_blocks >> 32
+        parts, first = np.unique(part, return_index=True)
+        bounds = [*first.tolist(), len(part)]
+        block = np.full(len(parts), rows["block"][0].as_py(), np.int32)
+        return pa.table([pa.array(block), pa.array(parts.astype(np.int32)),
+                         *(pa.array([x[a:b].tobytes() for a, b in pairwise(bounds)], pa.binary())
+                           for x in (texts.hash, n))], ["block", "part", "words", "n"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        """Totals over all blocks, for the words of each; and how many words there are in training."""
+        words = np.frombuffer(b"".join(rows["words"].to_pylist()), np.int64)
+        n = np.frombuffer(b"".join(rows["n"].to_pylist()), np.int32)
+        _, place = np.unique(words, return_inverse=True)
+        totals = np.bincount(place, n).astype(np.int64)
+        ends = np.cumsum([len(w.as_py()) // 8 for w in rows["words"]])
+        first = np.arange(rows.num_rows) == 0
+        own = pa.array([x.tobytes() for x in np.split(totals[place], ends[:-1])], pa.binary())
+        return pa.table([rows["block"], rows["part"], own, pa.array(first * totals.sum()),
+                         pa.array(first * np.count_nonzero(totals))],
+                        ["block", "part", "totals", "n_train", "n_distinct"])
+
+    # One query: the texts are sent to their blocks once, for counting and for scoring.
+    totals = (blocks.groupBy("block").applyInArrow(count, "block int, part int, words binary, n binary")
+              .groupBy("part").applyInArrow(
+                  add_up, "block int, part int, totals binary, n_train bigint, n_distinct bigint"))
+
+    def judge(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        texts = Vocabulary(rows["text"])
+        n = np.frombuffer(b"".join(totals.sort_by("part")["totals"].to_pylist()), np.int64)
+        owner = np.repeat(np.arange(len(texts.sizes)), texts.sizes)
+        base = np.bincount(owner, np.log10(n + 0.5)[texts.place], len(texts.sizes)) + np.log10(n_docs + 0.5)
+        known = np.bincount(owner, (n > 0)[texts.place], len(texts.sizes)).astype(np.int64) + int(n_docs > 0)
+        ids, begin = Subwords(tokenizer, folder).stream(texts)
+        # Each text begins with the end of the one before.
+        ids = places[np.append(ids[-1:], ids)]
         own = np.concatenate([log_probabilities(
-            params, [places[subwords(t.as_py())] for t in rows["text"][k:k + 200]], window, context)
-            for k in range(0, len(sizes), 200)])
-        return pa.table([rows["doc_id"], pa.array(sizes + 1), pa.array(
-            np.bincount(owner, n > 0, len(sizes)).astype(np.int64) + int(end > 0)),
-            pa.array(np.full(len(sizes), n_train, np.int64)), pa.array(base), pa.array(own)], names)
-
-    names = [c.split()[0] for c in SCORES.split(", ")]
-    empty = pa.table([pa.array([], pa.int64())] * 4 + [pa.array([], pa.float64())] * 2, names)
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(judge, SCORES)
+            params, [ids[a:b + 1] for a, b in pairwise(begin[k:k + 201])], window, context)
+            for k in range(0, len(texts.sizes), 200)])
+        return pa.table([rows["doc_id"], pa.array(texts.sizes + 1), pa.array(known), pa.array(base), pa.array(own)],
+                        ["doc_id", "n_tokens", "n_known", "base", "score"])
+
+    judged = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+        judge, "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double")
+    corpus = totals.agg((F.coalesce(F.sum("n_train"), F.lit(0)) + n_docs).alias("train_tokens"),
+                        (F.coalesce(F.sum("n_distinct"), F.lit(0)) + int(n_docs > 0)).alias("n_distinct"))
+    scale = F.col("train_tokens") + 0.5 * (F.col("n_distinct") + 1)
+    base = F.col("base") - F.col("n_tokens") * F.log10(scale)
+    return judged.crossJoin(F.broadcast(corpus)).select(
+        "doc_id", "n_tokens", "n_known", "train_tokens", base.alias("base_score"), "score")
