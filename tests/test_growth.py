@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from agora.operators import chat, feed, graph, inference, site_search, text_index, vectors
+from agora.operators import adsorption, chat, feed, graph, inference, site_search, text_index, vectors
 
 
 @pytest.fixture
@@ -85,3 +85,22 @@ def test_a_model_gets_a_bounded_number_of_rows(spark):
     texts = spark.range(0, 2000, 1, 1).selectExpr("id", "'x' text")
     sizes = inference.run_model(texts, "text", lambda: lambda rows: [len(rows)] * len(rows), "n", "bigint", ["id"])
     assert sizes.agg(F.max("n")).first()[0] <= 256
+
+
+def test_settled_posts_are_not_compared_round_by_round(spark, monkeypatch, tmp_path):
+    passes = str(tmp_path / "passes")
+
+    class Block(adsorption._Block):
+        def post_labels(self, tags, r):
+            with open(passes, "a") as file:
+                file.write(".")
+            return super().post_labels(tags, r)
+
+    monkeypatch.setattr(adsorption, "_Block", Block)
+    users = spark.sql("SELECT 1L user_id, 'sea' hashtags")
+    posts = spark.sql("SELECT id + 6 post_id, id user_id, 'sea' hashtags FROM range(1, 3)")
+    likes = spark.sql("SELECT 1L user_id, 7L post_id")
+    weights = adsorption.adsorption(users, posts, likes, method="label").collect()
+    assert {r.post_id for r in weights} == {7, 8}
+    with open(passes) as file:
+        assert len(file.read()) < 16
